@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from plaudit.functions.labels import sentiment_name
 from plaudit.models.frozen import FrozenModel
+from plaudit.operators.joins import restrict_to
 from plaudit.sources.stored import KeyedTable
 
 SCORED_REVIEWS = (
@@ -54,8 +55,8 @@ def revisions(stored: DataFrame, edits: DataFrame, model: FrozenModel) -> DataFr
     newest = F.expr("max_by(struct(business_id, stars, text, edit_id, edited_at, removed), (edited_at, edit_id))")
     latest = edits.groupBy("review_id").agg(newest.alias("edit")).select("review_id", "edit.*")
     # Any edit overrides an unedited review, so those rows, the bulk of the table, are not even read.
-    edited = stored.where("edit_id IS NOT NULL").selectExpr("review_id", "struct(*) AS replaced")
-    winners = latest.join(edited, "review_id", "left").where(
+    edited = restrict_to(stored.where("edit_id IS NOT NULL"), edits.select("review_id").distinct())
+    winners = latest.join(edited.selectExpr("review_id", "struct(*) AS replaced"), "review_id", "left").where(
         "replaced IS NULL OR (edited_at, edit_id) > (replaced.edited_at, replaced.edit_id)"
     )
     scored = model.score(winners.withColumn("text", F.expr("if(removed, NULL, text)")))

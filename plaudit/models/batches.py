@@ -39,12 +39,15 @@ def sum_vectors(texts: pa.Array, terms: pa.Array, by_dimension: np.ndarray) -> t
     """Per text, how many of its words are ``terms`` and the sum of their columns of ``by_dimension``."""
     words = split_words(texts)
     found = pc.index_in(words.flatten(), value_set=terms)
-    text_no = pc.list_parent_indices(words).filter(found.is_valid()).to_numpy()
     term_no = found.drop_null().to_numpy().astype(np.intp)
-    totals = np.empty((len(texts), len(by_dimension)))
+    n_known = np.bincount(pc.list_parent_indices(words).filter(found.is_valid()), minlength=len(texts))
+    filled = np.flatnonzero(n_known)
+    starts = (np.cumsum(n_known) - n_known)[filled]
+    totals = np.zeros((len(texts), len(by_dimension)))
+    # One dimension at a time keeps memory at a few numbers per word, however wide the vectors are.
     for dimension, values in enumerate(by_dimension):
-        totals[:, dimension] = np.bincount(text_no, values.take(term_no), len(texts))
-    return np.bincount(text_no, minlength=len(texts)), totals
+        totals[filled, dimension] = np.add.reduceat(values.take(term_no), starts)
+    return n_known, totals
 
 
 def mean_vectors(n_known: np.ndarray, totals: np.ndarray) -> np.ndarray:
@@ -57,7 +60,7 @@ def to_matrix(vectors: pa.Array, n_columns: int) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), n_columns)
 
 
-def to_struct(columns: dict[str, np.ndarray]) -> pa.Array:
+def to_struct(columns: dict[str, np.ndarray], is_null: pa.Array) -> pa.Array:
     """Named arrays as Arrow structs; a matrix gives a list per row."""
 
     def convert(values: np.ndarray) -> pa.Array:
@@ -66,7 +69,7 @@ def to_struct(columns: dict[str, np.ndarray]) -> pa.Array:
         offsets = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
         return pa.ListArray.from_arrays(offsets, values.ravel())
 
-    return pa.StructArray.from_arrays([convert(values) for values in columns.values()], list(columns))
+    return pa.StructArray.from_arrays([convert(values) for values in columns.values()], list(columns), mask=is_null)
 
 
 @dataclass(frozen=True)

@@ -32,8 +32,7 @@ def embed(reviews: DataFrame, word_vectors: DataFrame, max_broadcast_bytes: int
     pooled = TermVectors(word_vectors, max_broadcast_bytes).pool(
         reviews, F.col("text"), finish, "n_known int, embedding array<double>", "_pooled"
     )
-    results = {name: F.expr(f"if(text IS NULL, NULL, _pooled.{name})") for name in ("n_known", "embedding")}
-    return pooled.withColumns(results).drop("_pooled")
+    return pooled.select("*", "_pooled.*").drop("_pooled")
 
 
 def classify_sentiment(rows: DataFrame, log_odds: Column, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -89,8 +88,7 @@ class FrozenModel:
             return {"log_odds": np.asarray(head(mean_vectors(n_known, totals)), dtype=np.float64)}
 
         pooled = self._vectors.pool(reviews, F.col("text"), finish, "log_odds double", "_pooled")
-        log_odds = F.expr("if(text IS NULL, NULL, _pooled.log_odds)")
-        return classify_sentiment(pooled, log_odds, self.threshold).drop("_pooled")
+        return classify_sentiment(pooled, F.col("_pooled.log_odds"), self.threshold).drop("_pooled")
 
 
 def _project(word_vectors: DataFrame, weights: np.ndarray) -> DataFrame:

@@ -31,11 +31,15 @@ class OnnxEncoder:
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._text_tokens_per_window = window - self._tokenizer.num_special_tokens_to_add(False)
+        self._window = window
         self._windows_per_run = windows_per_run
 
     def __call__(self, texts: list[str]) -> np.ndarray:
-        windows = [(text_no, ids) for text_no, text in enumerate(texts) for ids in self._windows(text)]
+        windows = [
+            (text_no, part.ids)
+            for text_no, whole in enumerate(self._tokenizer.encode_batch_fast(texts))
+            for part in ([whole] if len(whole) <= self._window else self._cut(texts[text_no]))
+        ]
         # Windows of similar length run together, so that little is spent on padding.
         windows.sort(key=lambda window: len(window[1]))
         text_no, ids = zip(*windows)
@@ -47,11 +51,12 @@ class OnnxEncoder:
         np.add.at(totals, list(text_no), vectors * lengths[:, None])
         return totals / np.bincount(text_no, lengths)[:, None]
 
-    def _windows(self, text: str) -> list[list[int]]:
+    def _cut(self, text: str) -> list:
+        """A long text as consecutive encodings that each fit the window with their special tokens."""
         encoding = self._tokenizer.encode(text, add_special_tokens=False)
-        encoding.truncate(self._text_tokens_per_window)
+        encoding.truncate(self._window - self._tokenizer.num_special_tokens_to_add(False))
         encoding = self._tokenizer.post_process(encoding)
-        return [part.ids for part in (encoding, *encoding.overflowing)]
+        return [encoding, *encoding.overflowing]
 
     def _run(self, windows: tuple[list[int], ...]) -> np.ndarray:
         lengths = np.array([len(window) for window in windows])

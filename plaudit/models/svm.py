@@ -8,19 +8,28 @@ from itertools import product
 from statistics import fmean
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml import Transformer
-from pyspark.ml.classification import LinearSVC, LinearSVCModel
+from pyspark.ml.classification import LinearSVC, LinearSVCModel, LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.functions.metrics import weighted_f1
 from plaudit.models.fitting import fit_partitions, fit_side_by_side
-from plaudit.operators.sampling import fold_number, require_all_classes
+from plaudit.operators.sampling import class_sizes, fold_number, require_all_classes
 from plaudit.session import materialize
 
 DEFAULT_TOLERANCE = 1e-6
 
+# The ``k`` of ``optimal_weights``.
+HINGE_SHARPNESS = 100.0
+
+# MLlib multiplies bounds by standard deviations, which can be 0, so infinity will not do.
+_NO_BOUND = 1e12
+
 
 class Setting(NamedTuple):
     """An L2 penalty on standardized features and an iteration limit."""
@@ -77,6 +86,36 @@ def train_svm(
     return TrainingSet(examples).fit(setting, tolerance)
 
 
+def optimal_weights(examples: DataFrame, reg_param: float = Setting().reg_param) -> tuple[np.ndarray, float]:
+    """The weights and intercept at the minimum of the objective that ``train_svm`` approaches.
+
+    ``LinearSVC`` stalls at the hinge's kink, above the minimum. That does not hurt its predictions, but it
+    matters when the weights themselves are read. Here the hinge is replaced by the smooth
+    ``log(1 + exp(k * (1 - y * margin))) / k``, which exceeds it by at most ``log(2) / k`` (Zhang, Jin, Yang
+    and Hauptmann, ICML 2003). That is a logistic regression on ``k`` times the margin, with ``y`` as an
+    extra feature whose weight is held at ``-k``.
+    """
+    sizes = class_sizes(examples)
+    require_all_classes(sizes)
+    n_features = examples.select("features").first().features.size
+    lower, upper = (
+        Matrices.dense(1, n_features + 1, [limit] * n_features + [-HINGE_SHARPNESS])
+        for limit in (-_NO_BOUND, _NO_BOUND)
+    )
+    regression = LogisticRegression(
+        featuresCol="extended",
+        regParam=reg_param / HINGE_SHARPNESS,
+        maxIter=1000,
+        tol=1e-4,
+        lowerBoundsOnCoefficients=lower,
+        upperBoundsOnCoefficients=upper,
+    )
+    signed = examples.selectExpr("label", "features", "2 * label - 1 AS y")
+    extended = VectorAssembler(inputCols=["features", "y"], outputCol="extended").transform(signed)
+    model = regression.fit(extended.coalesce(fit_partitions(examples, sum(sizes))))
+    return model.coefficients.toArray()[:-1] / HINGE_SHARPNESS, model.intercept / HINGE_SHARPNESS
+
+
 def predict(rows: DataFrame, model: Transformer) -> DataFrame:
     """Add ``margin`` and ``prediction``, 1 above 0, from an SVM or a pipeline that ends in one."""
     margin = vector_to_array(F.col("rawPrediction"))[1]

@@ -41,13 +41,13 @@ class TermVectors:
             self._broadcast = context.broadcast((local["term"].combine_chunks(), by_dimension))
 
     def pool(self, rows: DataFrame, text: Column, finish: Finish, result_type: str, output: str) -> DataFrame:
-        """Add the struct ``output``: what ``finish`` makes of each text's sums. Null text has no words."""
+        """Add the struct ``output``: what ``finish`` makes of each text's sums, or null for null text."""
         if self._broadcast is None:
             return self._pool_by_join(rows, text, finish, result_type, output)
         lookup = self._broadcast
 
         def pool_texts(texts: pa.Array) -> pa.Array:
-            return to_struct(finish(*sum_vectors(texts, *lookup.value)))
+            return to_struct(finish(*sum_vectors(texts, *lookup.value)), texts.is_null())
 
         return rows.withColumn(output, _evaluated_once(pool_texts, result_type)(text))
 
@@ -66,11 +66,13 @@ class TermVectors:
             .agg(F.count("*").alias("_n_known"), F.expr(f"array({totals}) AS _totals"))
         )
 
-        def finish_sums(n_known: pa.Array, totals: pa.Array) -> pa.Array:
-            return to_struct(finish(n_known.to_numpy(), to_matrix(totals, n_dimensions)))
+        def finish_sums(n_known: pa.Array, totals: pa.Array, is_null: pa.Array) -> pa.Array:
+            return to_struct(finish(n_known.to_numpy(), to_matrix(totals, n_dimensions)), is_null)
 
         result = _evaluated_once(finish_sums, result_type)(
-            F.expr("coalesce(_n_known, 0)"), F.expr(f"coalesce(_totals, array_repeat(0D, {n_dimensions}))")
+            F.expr("coalesce(_n_known, 0)"),
+            F.expr(f"coalesce(_totals, array_repeat(0D, {n_dimensions}))"),
+            text.isNull(),
         )
         return numbered.join(sums, "_row", "left").withColumn(output, result).drop("_row", "_n_known", "_totals")
 

@@ -29,5 +29,5 @@ def predict_from_weights(
     weights = term_weights.join(stop_words.selectExpr("word AS term"), "term", "left_anti")
     vectors = TermVectors(weights.selectExpr("term", "array(weight) AS vector"), max_broadcast_bytes)
     pooled = vectors.pool(reviews, expand_contractions(F.lower("text")), finish, "margin double", "_pooled")
-    margin = F.expr("if(text IS NULL, NULL, _pooled.margin)")
+    margin = F.col("_pooled.margin")
     return pooled.withColumns({"margin": margin, "prediction": (margin > 0).cast("int")}).drop("_pooled")

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, NumericType, StringType, StructField
 
+from plaudit.session import materialize
+
 MAX_BROADCAST_BYTES = 64 << 20
 
 # A table of at most this many rows is fetched without being measured first.
@@ -47,7 +49,10 @@ def collect_within(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> pa
 def lookup_join(
     facts: DataFrame, dimension: DataFrame, key: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
-    """An inner join that broadcasts the dimension if its measured size allows, and is salted otherwise."""
+    """An inner join that broadcasts the dimension if its measured size allows, and is salted otherwise.
+
+    Measuring reads the dimension, so materialize one that is costly to compute.
+    """
     if measure_bytes(dimension) <= max_broadcast_bytes:
         return facts.join(F.broadcast(dimension), key)
     return salted_join(facts, dimension, key)
@@ -59,10 +64,24 @@ def salted_join(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     The salt is the number of the partition that a fact comes from. Unlike a hash of its columns that
     also spreads identical rows, and unlike a random number it is the same when a task is run again.
     """
-    frequent = facts.groupBy(key).count().orderBy(F.desc("count"), key).take(SALTED_KEYS)
-    is_hot = F.col(key).isin([row[key] for row in frequent])
+    facts = facts.where(F.col(key).isNotNull())
     n_partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_salts = F.when(is_hot, n_partitions).otherwise(1)
-    salted = facts.where(F.col(key).isNotNull()).withColumn("_salt", F.spark_partition_id() % n_salts)
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(copies.hint("merge"), [key, "_salt"]).drop("_salt")
+    most_frequent = facts.groupBy(key).count().orderBy(F.desc("count"), key).limit(SALTED_KEYS)
+    hot = F.broadcast(materialize(most_frequent.select(key, F.lit(n_partitions).alias("_salts"))))
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        return rows.join(hot, key, "left").withColumn("_salt", F.expr(salt)).drop("_salts")
+
+    spread = salted(facts, "spark_partition_id() % coalesce(_salts, 1)")
+    copies = salted(dimension, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    return spread.join(copies.hint("merge"), [key, "_salt"]).drop("_salt")
+
+
+def restrict_to(table: DataFrame, keys: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """The rows of ``table`` that equal a row of ``keys`` in its columns, with null equal to null.
+
+    If the keys' measured size allows they are broadcast, and the table is filtered without a shuffle.
+    """
+    same_key = F.expr(" AND ".join(f"stored.`{name}` <=> wanted.`{name}`" for name in keys.columns))
+    strategy = "broadcast" if measure_bytes(keys) <= max_broadcast_bytes else "merge"
+    return table.alias("stored").join(keys.hint(strategy).alias("wanted"), same_key, "left_semi")

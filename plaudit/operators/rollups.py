@@ -20,6 +20,7 @@ from plaudit.operators.cleaning import with_text
 from plaudit.operators.joins import lookup_join
 from plaudit.operators.profiling import category_list
 from plaudit.operators.ranking import top_per_group
+from plaudit.session import materialize
 
 N_SCORED = " + ".join(SENTIMENTS)
 
@@ -146,15 +147,15 @@ def sampled_state_shares(
     expected number of places, rounded up or down at random.
     """
     scorable = with_text(reviews)
-    copies = scorable.groupBy("review_id", "business_id").agg(F.count("*").alias("copies"))
-    states = businesses.select("business_id", "state", F.to_json(F.struct("state")).alias("state_key"))
-    per_business = scorable.groupBy("business_id").count().join(states, "business_id")
-    totals = per_business.groupBy("state_key").agg(F.sum("count").alias("n_reviews"))
-    sizes = lookup_join(states, totals, "state_key").drop("state_key")
+    # In a struct, a null state joins like any other.
+    located = attach_business(scorable.select("review_id", "business_id"), businesses, ["struct(state) AS region"])
+    ids = materialize(located.groupBy("review_id", "region").agg(F.count("*").alias("copies")))
+    totals = materialize(ids.groupBy("region").agg(F.sum("copies").alias("n_reviews")))
 
     expected = F.expr(f"copies * least(1, {per_state} / n_reviews)")
     places = F.least("copies", F.floor(expected + uniform("review_id", "state sample")))
-    drawn = lookup_join(copies, sizes, "business_id").withColumn("places", places).where("places > 0")
-    sample = scorable.select("review_id", "text").join(drawn, "review_id").distinct()
+    drawn = lookup_join(ids, totals, "region").withColumn("places", places).where("places > 0")
+    sample = lookup_join(scorable.select("review_id", "text"), drawn, "review_id").distinct()
     shares = (f"sum(if(sentiment = '{name}', places, 0)) / sum(places) AS {name}_share" for name in SENTIMENTS)
-    return score(sample).groupBy("state", "n_reviews").agg(F.sum("places").alias("n_sampled"), *map(F.expr, shares))
+    by_state = score(sample).groupBy("region.state", "n_reviews")
+    return by_state.agg(F.sum("places").alias("n_sampled"), *map(F.expr, shares))

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from plaudit.functions.dates import utc_date
 from plaudit.functions.text import raw_words
 from plaudit.operators.cleaning import with_text
+from plaudit.operators.joins import lookup_join
 from plaudit.operators.ranking import running_totals, top_per_group
 from plaudit.operators.sampling import class_sizes
+from plaudit.session import materialize
 
 # The tasks' sketches are merged in this many groups before the groups are merged into one.
 SKETCH_MERGE_GROUPS = 256
@@ -82,8 +84,9 @@ def approx_frequent_terms(rows: DataFrame, min_share: float = 0.001) -> DataFram
         .groupBy((F.spark_partition_id() % SKETCH_MERGE_GROUPS).alias("merge_group"))
         .agg(F.expr(f"approx_top_k_accumulate(term, {tracked}) AS sketch"), F.count("*").alias("n_tokens"))
     )
-    merged = sketches.selectExpr(
-        f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n_tokens) AS total_tokens"
+    # With a constant key there is no row, rather than an error, when there are no sketches to combine.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n_tokens").alias("total_tokens")
     )
     estimates = merged.selectExpr(
         f"inline(approx_top_k_estimate(sketch, {reported})) AS (term, occurrences)", "total_tokens"
@@ -113,9 +116,9 @@ def complaint_terms(examples: DataFrame, k: int = 5) -> DataFrame:
     The IDF comes from the reviews of both labels, so words that everybody uses do not come first.
     """
     idf = F.log((examples.count() + 1) / (F.count("*") + 1))
-    weights = explode_distinct_terms(examples).groupBy("term").agg(idf.alias("idf"))
+    weights = materialize(explode_distinct_terms(examples).groupBy("term").agg(idf.alias("idf")))
     complaints = term_occurrences(examples.where("label = 0"), "business_id")
-    scored = complaints.join(weights, "term").withColumn("score", F.expr("occurrences * idf"))
+    scored = lookup_join(complaints, weights, "term").withColumn("score", F.expr("occurrences * idf"))
     return top_per_group(scored, ["business_id"], [F.desc("score"), "term"], k).select(
         "business_id", "rank_no", "term", "occurrences", "score"
     )

@@ -12,7 +12,7 @@ from plaudit.functions.labels import binary_label, three_class_label
 from plaudit.jobs.training import read_training_table, write_training_table
 from plaudit.operators import sampling
 from plaudit.operators.cleaning import usable_for_training
-from plaudit.plans.shared_sql import EXPANDED_TEXT, USABLE, tokens_of
+from plaudit.plans.shared_sql import EXPANDED_TEXT, IS_RATING, USABLE, tokens_of
 from plaudit.session import scratch_path
 from plaudit.sources.tables import read_spread, read_stop_words, read_table
 
@@ -30,11 +30,9 @@ def star_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-STAR_LABELS_SQL = """
-SELECT review_id, stars,
-       CASE WHEN stars BETWEEN 1 AND 3 THEN 0 WHEN stars BETWEEN 1 AND 5 THEN 1 END AS binary_label,
-       CASE WHEN stars BETWEEN 1 AND 2 THEN 0 WHEN stars BETWEEN 1 AND 3.5 THEN 1
-            WHEN stars BETWEEN 1 AND 5 THEN 2 END AS three_class_label
+STAR_LABELS_SQL = f"""
+SELECT review_id, stars, if({IS_RATING}, if(stars <= 3, 0, 1), NULL) AS binary_label,
+       if({IS_RATING}, if(stars <= 2, 0, if(stars <= 3.5, 1, 2)), NULL) AS three_class_label
 FROM reviews
 """
 

@@ -8,7 +8,7 @@ from plaudit.models.frozen import FrozenModel
 from plaudit.operators import rollups
 from plaudit.operators.cleaning import drop_incomplete
 from plaudit.plans.inputs import scored_reviews
-from plaudit.plans.shared_sql import ANNOTATED, POSTED_DAY, SCORED, SCORED_TOP_TEN, TALLIES, TOP_TEN
+from plaudit.plans.shared_sql import ANNOTATED, IS_RATING, POSTED_DAY, SCORED, SCORED_TOP_TEN, TALLIES, TOP_TEN
 from plaudit.sources.tables import read_table
 
 
@@ -82,10 +82,11 @@ def business_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BUSINESS_SENTIMENT_SUMMARY_SQL = f"""
 WITH {SCORED}
-SELECT business_id, name AS business_name, businesses.stars AS listed_stars, {TALLIES},
+SELECT business_id, business_name, listed_stars, {TALLIES},
        (positive - negative) / nullif(count(sentiment), 0) AS net_sentiment,
-       avg(scored.stars) FILTER (scored.stars BETWEEN 1 AND 5) AS mean_stars
-FROM businesses LEFT JOIN scored USING (business_id) GROUP BY business_id, name, businesses.stars
+       avg(stars) FILTER {IS_RATING} AS mean_stars
+FROM (SELECT business_id, name AS business_name, stars AS listed_stars FROM businesses)
+LEFT JOIN scored USING (business_id) GROUP BY business_id, business_name, listed_stars
 """
 
 

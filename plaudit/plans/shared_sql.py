@@ -11,11 +11,10 @@ EXPANDED_TEXT = """
 
 CLEAN_WORDS = f"regexp_extract_all({EXPANDED_TEXT}, '[a-z]+')"
 
-TRUE_CLASS = """
-    CASE WHEN stars BETWEEN 1 AND 2 THEN 'negative'
-         WHEN stars BETWEEN 1 AND 3.5 THEN 'neutral'
-         WHEN stars BETWEEN 1 AND 5 THEN 'positive' END
-"""
+# Parquet statistics leave NaN out, and DuckDB would go by them if only the range were tested.
+IS_RATING = "(NOT isnan(stars) AND stars BETWEEN 1 AND 5)"
+
+TRUE_CLASS = f"if({IS_RATING}, if(stars <= 2, 'negative', if(stars <= 3.5, 'neutral', 'positive')), NULL)"
 
 TALLIES = """
     count(*) FILTER (sentiment = 'negative') AS negative,

@@ -11,7 +11,7 @@ from plaudit.functions.labels import SENTIMENTS, binary_label, three_class_label
 from plaudit.jobs.training import classify_with_saved, retrain_head, save_classifier
 from plaudit.models import studies
 from plaudit.models.experiments import evaluate_held_out, run_experiment, split_examples
-from plaudit.models.svm import train_svm
+from plaudit.models.svm import optimal_weights
 from plaudit.models.text_features import CountFeatures, ReviewTokenizer, TfidfFeatures
 from plaudit.operators.cleaning import usable_for_training
 from plaudit.operators.sampling import TRAIN_TEST, TRAIN_VALIDATION_TEST
@@ -53,9 +53,8 @@ def svm_fit_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight of each hash bucket in one SVM on all usable reviews; bucket -1 holds the intercept."""
     tfidf = TfidfFeatures()
     prepared = materialize(tfidf.prepare(labelled_tokens(spark, data_dir).select("label", "tokens")))
-    model = train_svm(tfidf.fit(prepared).transform(prepared))
-    weights = [model.intercept, *model.coefficients.toArray().tolist()]
-    return small_table(spark, enumerate(weights, start=-1), "bucket int, weight double")
+    weights, intercept = optimal_weights(tfidf.fit(prepared).transform(prepared))
+    return small_table(spark, enumerate([intercept, *weights.tolist()], start=-1), "bucket int, weight double")
 
 
 def saved_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

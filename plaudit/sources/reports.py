@@ -37,5 +37,5 @@ def write_report(report: DataFrame, path: str) -> None:
 
 
 def read_report(spark: SparkSession, path: str, schema: str = METRICS) -> DataFrame:
-    """A file that ``write_report`` wrote."""
-    return spark.read.csv(path, schema=schema, header=True, escape='"', multiLine=True)
+    """A file that ``write_report`` wrote. An empty field is null, and ``""`` is the empty string."""
+    return spark.read.csv(path, schema=schema, header=True, escape='"', multiLine=True, nullValue="\0")

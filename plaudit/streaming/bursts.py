@@ -14,6 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from plaudit.functions.dates import is_over_hours_after, utc_date
 from plaudit.models.frozen import FrozenModel
 from plaudit.operators.cleaning import drop_incomplete
+from plaudit.operators.joins import restrict_to
+from plaudit.session import cached
 from plaudit.sources.stored import DELETED, KeyedTable
 from plaudit.streaming.runner import first_deliveries, start_writing
 
@@ -40,27 +42,27 @@ def start_tracking(
     complaints = scored.where("sentiment = 'negative'").select("review_id", "business_id", "posted_at")
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        table.merge(number, run_changes(table.read(), batch))
+        with cached(_daily_spans(batch)) as days:
+            table.merge(number, _run_changes(restrict_to(table.read(), days.select("business_id")), days))
 
     return start_writing(first_deliveries(complaints), write_batch, table, "update", interval)
 
 
-def run_changes(runs: DataFrame, complaints: DataFrame) -> DataFrame:
-    """The runs that new complaints start or extend, and those that they absorb, marked ``DELETED``.
-
-    Complaints of one day are always in one run and are merged first. The windows therefore see at most
-    two rows per business and calendar day, however many reviews a business gets.
-    """
-    days = complaints.groupBy("business_id", utc_date("posted_at")).agg(
+def _daily_spans(complaints: DataFrame) -> DataFrame:
+    """Complaints of one day always share a run, so even the busiest business needs only a row per day."""
+    days = complaints.groupBy("business_id", utc_date("posted_at").alias("day")).agg(
         F.min("posted_at").alias("first_at"), F.max("posted_at").alias("last_at"), F.count("*").alias("n_reviews")
     )
-    days = days.select(*runs.columns, F.lit(True).alias("is_new"))
-    nearby = runs.join(days, "business_id", "left_semi").withColumn("is_new", F.lit(False))
+    return days.drop("day")
+
 
+def _run_changes(runs: DataFrame, days: DataFrame) -> DataFrame:
+    """The runs that new daily spans start or extend, and those that they absorb, marked ``DELETED``."""
+    spans = runs.withColumn("is_new", F.lit(False)).unionByName(days.withColumn("is_new", F.lit(True)))
     in_order = Window.partitionBy("business_id").orderBy("first_at", "is_new")
     reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens_run = F.coalesce(is_over_hours_after("first_at", reached, MAX_GAP_HOURS), F.lit(True))
-    spans = days.unionByName(nearby).withColumn("opens_run", opens_run)
+    spans = spans.withColumn("opens_run", opens_run)
     spans = spans.withColumn("run_start", F.max(F.expr("if(opens_run, first_at, NULL)")).over(in_order))
 
     run = Window.partitionBy("business_id", "run_start")

@@ -16,7 +16,7 @@ from plaudit.models.frozen import FrozenModel
 from plaudit.operators.cleaning import labelled, with_text
 from plaudit.operators.rollups import business_tallies, state_sentiment_counts, top_businesses
 from plaudit.sources.stored import KeyedTable
-from plaudit.streaming.runner import add_counts, first_deliveries, start_writing
+from plaudit.streaming.runner import add_up, first_deliveries, start_writing
 
 LATE_AFTER_HOURS = 24
 
@@ -68,7 +68,8 @@ def start_states(
     scored = model.score(with_text(reviews).where("business_id IS NOT NULL"))
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        add_counts(table, number, state_sentiment_counts(business_tallies(batch), businesses), ["n_reviews"])
+        new_counts = state_sentiment_counts(business_tallies(batch), businesses)
+        table.replace(number, add_up(table.read(), new_counts, table.key))
 
     arrivals = first_deliveries(scored.select("review_id", "business_id", "sentiment"))
     return start_writing(arrivals, write_batch, table, "update", interval)

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plaudit.functions.labels import SENTIMENTS
 from plaudit.jobs.edits import revisions, scored_table
 from plaudit.models.frozen import FrozenModel
-from plaudit.session import materialize
-from plaudit.sources.stored import KeyedTable
-from plaudit.streaming.runner import add_counts, start_writing
+from plaudit.operators.joins import restrict_to
+from plaudit.operators.rollups import N_SCORED
+from plaudit.session import cached
+from plaudit.sources.stored import DELETED, KeyedTable
+from plaudit.streaming.runner import add_up, start_writing
 
 
 def counts_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -29,9 +32,11 @@ def start_counting(edits: DataFrame, model: FrozenModel, path: str, interval: st
     counts = counts_table(edits.sparkSession, path)
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        revised = materialize(revisions(versions.read(before=number), batch, model))
-        versions.merge(number, revised)
-        add_counts(counts, number, _corrections(revised), SENTIMENTS)
+        with cached(revisions(versions.read(before=number), batch, model)) as revised:
+            versions.merge(number, revised)
+            corrections = _corrections(revised)
+            totals = add_up(restrict_to(counts.read(), corrections.select(counts.key)), corrections, counts.key)
+            counts.merge(number, totals.withColumn(DELETED, F.expr(f"{N_SCORED} = 0")))
 
     return start_writing(edits, write_batch, counts, "append", interval)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from plaudit.sources.stored import DELETED, KeyedTable, StoredTable
+from plaudit.sources.stored import StoredTable
 
 
 def start_writing(
@@ -49,13 +49,7 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     return sightings.agg(is_new).where("_is_new").drop("_is_new")
 
 
-def add_counts(table: KeyedTable, number: int, amounts: DataFrame, counts: Sequence[str]) -> None:
-    """Add signed amounts to the table's ``counts`` as step ``number``. A key whose counts reach 0 is removed."""
-    stored = table.read().withColumn("_touched", F.lit(False))
-    totals = (
-        stored.unionByName(amounts.withColumn("_touched", F.lit(True)))
-        .groupBy(table.key)
-        .agg(F.max("_touched").alias("_touched"), *(F.sum(name).alias(name) for name in counts))
-    )
-    is_empty = F.expr(" AND ".join(f"{name} = 0" for name in counts))
-    table.merge(number, totals.where("_touched").withColumn(DELETED, is_empty))
+def add_up(stored: DataFrame, amounts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored counts plus a batch's signed amounts, per key."""
+    sums = (F.sum(name).alias(name) for name in stored.columns if name not in key)
+    return stored.unionByName(amounts).groupBy(*key).agg(*sums)

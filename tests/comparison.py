@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 import os
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
 
 import duckdb
 import pyarrow as pa
@@ -57,3 +59,14 @@ def _close(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(left) and math.isnan(right))
     return left == right
+
+
+def as_tuples(rows: DataFrame) -> list[tuple]:
+    """The rows in a fixed order, whatever nulls they hold."""
+    return sorted(map(tuple, rows.collect()), key=repr)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
