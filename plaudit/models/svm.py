@@ -24,8 +24,9 @@ from plaudit.session import materialize
 
 DEFAULT_TOLERANCE = 1e-6
 
-# The ``k`` of ``optimal_weights``.
+# The ``k`` of ``optimal_weights``, and the gain in the objective below which its fit stops.
 HINGE_SHARPNESS = 100.0
+SMOOTH_TOLERANCE = 5e-4
 
 # MLlib multiplies bounds by standard deviations, which can be 0, so infinity will not do.
 _NO_BOUND = 1e12
@@ -106,12 +107,14 @@ def optimal_weights(examples: DataFrame, reg_param: float = Setting().reg_param)
         featuresCol="extended",
         regParam=reg_param / HINGE_SHARPNESS,
         maxIter=1000,
-        tol=1e-4,
+        tol=SMOOTH_TOLERANCE,
         lowerBoundsOnCoefficients=lower,
         upperBoundsOnCoefficients=upper,
     )
     signed = examples.selectExpr("label", "features", "2 * label - 1 AS y")
     extended = VectorAssembler(inputCols=["features", "y"], outputCol="extended").transform(signed)
+    # The assembler names every feature in the column's metadata, which would travel with each task.
+    extended = extended.withMetadata("extended", {})
     model = regression.fit(extended.coalesce(fit_partitions(examples, sum(sizes))))
     return model.coefficients.toArray()[:-1] / HINGE_SHARPNESS, model.intercept / HINGE_SHARPNESS
 
