@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 
@@ -14,14 +15,18 @@ from plaudit.jobs import backfill, edits, ingest, profiling, scoring, training
 from plaudit.models import external, onnx_models
 from plaudit.models.frozen import FrozenModel
 from plaudit.models.heads import HEAD_READERS
+from plaudit.models.solvers import SOLVERS
 from plaudit.models.svm import Search
 from plaudit.models.text_features import CountFeatures, TfidfFeatures
 from plaudit.session import build_session
 from plaudit.sources import records, schemas
+from plaudit.sources.files import Location
 from plaudit.sources.tables import read_stop_words, read_table
 from plaudit.streaming import bursts, dashboards, edit_counts, files
 
 OPTIONS = {
+    "name": dict(help="a function in plaudit.plans, such as terms.polar_terms"),
+    "--data-dir": dict(required=True, help="the folder that holds each table as <name>.parquet"),
     "--reviews": dict(required=True, help="review files"),
     "--businesses": dict(required=True, help="business files"),
     "--edits": dict(required=True, help="files of review edits"),
@@ -46,13 +51,14 @@ OPTIONS = {
     "--penalties": dict(type=float, nargs="+", default=Search.reg_params, help="L2 penalties to try"),
     "--iteration-limits": dict(type=int, nargs="+", default=Search.max_iters, help="iteration limits to try"),
     "--tolerance": dict(type=float, default=Search.tolerance, help="a fit stops once it gains less than this"),
+    "--solver": dict(choices=list(SOLVERS), help="how to fit the SVMs (default: by the number of reviews)"),
     "--interval": dict(help="run until stopped, with a batch this often, e.g. '1 minute' (default: catch up)"),
     "--files-per-batch": dict(type=int, help="the most new files that one batch reads"),
 }
 
 REVIEWS = ("--reviews", "--format", "--review-schema")
 MODEL = ("--model", "--head", "--head-dir", "--threshold")
-SEARCH = ("--vocabulary-size", "--buckets", "--penalties", "--iteration-limits", "--tolerance")
+SEARCH = ("--vocabulary-size", "--buckets", "--penalties", "--iteration-limits", "--tolerance", "--solver")
 ONNX = ("--encoder", "--tokenizer", "--window", "--classifier", "--threshold")
 STREAM = (*MODEL, "--table", "--interval", "--files-per-batch")
 
@@ -75,6 +81,18 @@ def _model(spark: SparkSession, args: Namespace) -> FrozenModel:
     return FrozenModel.load(spark, args.model, args.head, args.head_dir, args.threshold)
 
 
+def _stop_words(spark: SparkSession, args: Namespace) -> list[str]:
+    if args.stop_words:
+        return read_stop_words(spark, args.stop_words)
+    return StopWordsRemover.loadDefaultStopWords("english")
+
+
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run one of the ready-made queries and store its result as Parquet."""
+    Location(spark, args.output).require_absent()
+    pkgutil.resolve_name(f"plaudit.plans.{args.name}")(spark, args.data_dir).write.parquet(args.output)
+
+
 def profile(spark: SparkSession, args: Namespace) -> None:
     """Count rows and businesses, and rank categories and states."""
     profiling.write_profile(_reviews(spark, args), _businesses(spark, args), args.output)
@@ -94,15 +112,16 @@ def annotate(spark: SparkSession, args: Namespace) -> None:
     scoring.store_annotations(annotated, args.output, businesses)
 
 
+def prepare(spark: SparkSession, args: Namespace) -> None:
+    """Store the usable reviews labelled, tokenized and split, for experiments."""
+    training.write_training_table(_reviews(spark, args), _stop_words(spark, args), args.output)
+
+
 def train(spark: SparkSession, args: Namespace) -> None:
     """Tune and test the count and TF-IDF classifiers; save metrics and the TF-IDF model."""
-    if args.stop_words:
-        stop_words = read_stop_words(spark, args.stop_words)
-    else:
-        stop_words = StopWordsRemover.loadDefaultStopWords("english")
     counts, tfidf = CountFeatures(args.vocabulary_size), TfidfFeatures(args.buckets)
-    search = Search(args.penalties, args.iteration_limits, tolerance=args.tolerance)
-    training.train_and_report(_reviews(spark, args), stop_words, args.output, counts, tfidf, search)
+    search = Search(args.penalties, args.iteration_limits, tolerance=args.tolerance, solver=SOLVERS.get(args.solver))
+    training.train_and_report(_reviews(spark, args), _stop_words(spark, args), args.output, counts, tfidf, search)
 
 
 def classify(spark: SparkSession, args: Namespace) -> None:
@@ -181,9 +200,11 @@ def stream_edits(spark: SparkSession, args: Namespace) -> None:
 
 
 COMMANDS = {
+    query: ("name", "--data-dir", "--output"),
     profile: (*REVIEWS, "--businesses", "--output"),
     score: (*REVIEWS, "--businesses", *MODEL, "--output"),
     annotate: (*REVIEWS, *ONNX, "--report-on", "--output"),
+    prepare: (*REVIEWS, "--stop-words", "--output"),
     train: (*REVIEWS, "--stop-words", *SEARCH, "--output"),
     classify: (*REVIEWS, "--saved-model", "--output"),
     retrain_head: (*REVIEWS, "--model", "--output"),

@@ -6,14 +6,19 @@ table remembers it, also for removed reviews, so edits may arrive late, repeated
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.functions.labels import sentiment_name
 from plaudit.models.frozen import FrozenModel
 from plaudit.operators.joins import restrict_to
+from plaudit.session import materialize
 from plaudit.sources.stored import KeyedTable
 
+log = logging.getLogger(__name__)
+
 SCORED_REVIEWS = (
     "review_id string, business_id string, stars double, sentiment string, "
     "edit_id long, edited_at timestamp, removed boolean"
@@ -31,7 +36,7 @@ def current_reviews(table: KeyedTable) -> DataFrame:
 
 
 def load_initial(table: KeyedTable, reviews: DataFrame, model: FrozenModel) -> None:
-    """Fill an empty table with each review once. Scoring comes first, so no text is shuffled."""
+    """Fill a new table with each review once; a started one is left alone. No text is shuffled."""
     scored = model.score(reviews).select("review_id", "business_id", "stars", "prediction").distinct()
     unedited = {
         "sentiment": sentiment_name(F.col("prediction")),
@@ -42,9 +47,14 @@ def load_initial(table: KeyedTable, reviews: DataFrame, model: FrozenModel) -> N
     table.replace(0, scored.withColumns(unedited))
 
 
-def apply_edits(table: KeyedTable, edits: DataFrame, model: FrozenModel) -> None:
-    """Merge a delivery of edits into the table. Only the reviews that change are scored and written."""
-    table.merge(table.next_number, revisions(table.read(), edits, model))
+def apply_edits(table: KeyedTable, edits: DataFrame, model: FrozenModel) -> int:
+    """Merge a delivery of edits into the table. Only the reviews that change are scored, written and counted."""
+    revised = materialize(revisions(table.read(), edits, model))
+    n_changed = revised.count()
+    if n_changed:
+        table.merge(table.next_number, revised)
+    log.info("the edits changed %d reviews", n_changed)
+    return n_changed
 
 
 def revisions(stored: DataFrame, edits: DataFrame, model: FrozenModel) -> DataFrame:

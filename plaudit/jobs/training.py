@@ -9,12 +9,14 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from plaudit.models.batches import LinearHead
-from plaudit.models.experiments import run_experiment, split_examples
+from plaudit.models.experiments import Experiment, run_prepared, split_examples
+from plaudit.models.fitting import fit_side_by_side
 from plaudit.models.frozen import embed
 from plaudit.models.heads import fit_linear_head, linear_head_table
-from plaudit.models.svm import Search, predict, train_svm
-from plaudit.models.text_features import CountFeatures, ReviewTokenizer, TfidfFeatures
+from plaudit.models.svm import Search, Setting, train_svm
+from plaudit.models.text_features import CountFeatures, Features, ReviewTokenizer, TfidfFeatures
 from plaudit.operators.cleaning import drop_incomplete, usable_for_training, with_text
+from plaudit.operators.features import term_hasher
 from plaudit.operators.sampling import undersample
 from plaudit.session import materialize
 from plaudit.sources.files import Location
@@ -61,11 +63,13 @@ def train_and_report(
     spark = reviews.sparkSession
     Location(spark, output).require_absent()
     tokenizer = ReviewTokenizer(stop_words)
-    examples = materialize(split_examples(usable_for_training(reviews), tokenizer))
-    branches = {
-        "cv": run_experiment(examples, counts, balance=False, search=search),
-        "tfidf": run_experiment(examples, tfidf, balance=True, search=search),
-    }
+    examples = split_examples(usable_for_training(reviews), tokenizer)
+    prepared = materialize(term_hasher(tfidf.size).transform(examples))
+
+    def run(features: Features) -> Experiment:
+        return run_prepared(prepared, features, balance=features is tfidf, search=search)
+
+    branches = dict(zip(("cv", "tfidf"), fit_side_by_side(run, (counts, tfidf), spark, prepared.count())))
 
     metrics, evaluation = {}, []
     for branch, experiment in branches.items():
@@ -91,22 +95,26 @@ def save_tfidf_features(
 
 
 def save_classifier(
-    reviews: DataFrame, stop_words: Iterable[str], path: str, tfidf: TfidfFeatures = TfidfFeatures()
+    reviews: DataFrame,
+    stop_words: Iterable[str],
+    path: str,
+    features: Features = TfidfFeatures(),
+    setting: Setting = Setting(),
 ) -> PipelineModel:
-    """Fit the TF-IDF classifier on all usable reviews, undersampled, and save it with its features."""
+    """Fit one SVM on all usable reviews, undersampled, and save it with its features."""
     Location(reviews.sparkSession, path).require_absent()
     tokenizer = ReviewTokenizer(stop_words)
     balanced = undersample(usable_for_training(reviews))
-    prepared = materialize(tfidf.prepare(tokenizer.transform(balanced).select("label", "tokens")))
-    featurizer = tfidf.fit(prepared)
-    model = tfidf.assemble(tokenizer, [featurizer, train_svm(featurizer.transform(prepared))])
+    prepared = materialize(features.prepare(tokenizer.transform(balanced).select("label", "tokens")))
+    featurizer = features.fit(prepared)
+    model = features.assemble(tokenizer, [featurizer, train_svm(featurizer.transform(prepared), setting)])
     model.save(path)
     return model
 
 
 def classify_with_saved(reviews: DataFrame, path: str) -> DataFrame:
     """The reviews that have text, with ``margin`` and ``prediction`` from a saved classifier."""
-    return predict(with_text(reviews), PipelineModel.load(path)).select(*reviews.columns, "margin", "prediction")
+    return PipelineModel.load(path).transform(with_text(reviews)).select(*reviews.columns, "margin", "prediction")
 
 
 def retrain_head(reviews: DataFrame, word_vectors: DataFrame, output: str) -> LinearHead:

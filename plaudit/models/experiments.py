@@ -10,7 +10,7 @@ from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.models.svm import Search, TunedSvm, predict, tune_svm
+from plaudit.models.svm import Search, TunedSvm, tune_svm
 from plaudit.models.text_features import Features, ReviewTokenizer
 from plaudit.operators.evaluation import Scorecard, scorecards
 from plaudit.operators.sampling import (
@@ -53,7 +53,11 @@ def run_experiment(examples: DataFrame, features: Features, balance: bool, searc
     Only train rows shape the features, and only they are undersampled, so the held-out splits keep
     their true class shares. Raises ``EmptyClassError`` if a label has no train rows.
     """
-    prepared = materialize(features.prepare(examples))
+    return run_prepared(materialize(features.prepare(examples)), features, balance, search)
+
+
+def run_prepared(prepared: DataFrame, features: Features, balance: bool, search: Search = Search()) -> Experiment:
+    """``run_experiment`` on examples that are already prepared for the features and cheap to read again."""
     is_train = F.col("split") == "train"
     sizes = class_sizes(prepared.where(is_train))
     require_all_classes(sizes)
@@ -67,7 +71,7 @@ def run_experiment(examples: DataFrame, features: Features, balance: bool, searc
 
     tuned = tune_svm(featurized.where("trained_on"), search, merge_equal=features.repeats_vectors)
     log.info("%s: the best setting is penalty %g with iteration limit %d", features.name, *tuned.best)
-    predictions = predict(featurized, tuned.model).select(
+    predictions = tuned.model.transform(featurized).select(
         "review_id", "label", "split", "trained_on", "margin", "prediction"
     )
     return Experiment(features.name, featurizer, tuned, sizes, predictions)

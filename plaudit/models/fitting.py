@@ -8,31 +8,30 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 
 # With fewer rows a task costs more to start and to merge than to compute; with more, too much to redo.
-MIN_ROWS_PER_TASK = 100_000
+MIN_ROWS_PER_TASK = 200_000
 MAX_ROWS_PER_TASK = 2_000_000
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def fit_partitions(examples: DataFrame, n_rows: int) -> int:
+def fit_partitions(spark: SparkSession, n_rows: int) -> int:
     """How many partitions a fit on this many rows should have: one per core, within the limits above."""
-    cores = examples.sparkSession.sparkContext.defaultParallelism
+    cores = spark.sparkContext.defaultParallelism
     return max(1, min(cores, n_rows // MIN_ROWS_PER_TASK), math.ceil(n_rows / MAX_ROWS_PER_TASK))
 
 
 def fit_side_by_side(
-    fit: Callable[[Item], Result], items: Iterable[Item], examples: DataFrame, n_rows: int
+    fit: Callable[[Item], Result], items: Iterable[Item], spark: SparkSession, n_rows: int
 ) -> list[Result]:
     """Run independent fits on up to ``n_rows`` rows each, as many at a time as fill the cluster.
 
     Each fit caches its own copy of its rows, so large ones run only two at a time.
     """
-    spark = examples.sparkSession
-    at_a_time = max(2, spark.sparkContext.defaultParallelism // fit_partitions(examples, n_rows))
+    at_a_time = max(2, math.ceil(spark.sparkContext.defaultParallelism / fit_partitions(spark, n_rows)))
     with ThreadPoolExecutor(at_a_time) as pool:
         fits = [pool.submit(inheritable_thread_target(spark)(fit), item) for item in items]
         return [finished.result() for finished in fits]

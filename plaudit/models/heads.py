@@ -51,5 +51,6 @@ def fit_linear_head(embedded: DataFrame, max_iter: int = 200) -> LinearHead:
     examples = materialize(embedded.select("label", array_to_vector(F.col("embedding")).alias("features")))
     sizes = class_sizes(examples)
     require_all_classes(sizes)
-    model = LogisticRegression(maxIter=max_iter).fit(examples.coalesce(fit_partitions(examples, sum(sizes))))
+    n_partitions = fit_partitions(examples.sparkSession, sum(sizes))
+    model = LogisticRegression(maxIter=max_iter).fit(examples.coalesce(n_partitions))
     return LinearHead(model.coefficients.toArray(), model.intercept)

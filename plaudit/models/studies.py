@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -11,7 +10,9 @@ from pyspark.sql import functions as F
 
 from plaudit.functions.metrics import binary_outcomes, weighted_f1
 from plaudit.models.fitting import fit_side_by_side
-from plaudit.models.svm import merge_equal_examples, predict, train_svm
+from plaudit.models.linear import LinearModel
+from plaudit.models.solvers import solver_for
+from plaudit.models.svm import merge_equal_examples, train_svm
 from plaudit.models.text_features import CountFeatures, Features, TfidfFeatures
 from plaudit.operators.sampling import class_sizes, in_balanced_sample, in_sample, require_all_classes
 from plaudit.session import materialize
@@ -33,7 +34,7 @@ def _featurize(examples: DataFrame, features: Features, n_classes: int = 2) -> t
 def train_and_predict(examples: DataFrame, features: Features = TfidfFeatures()) -> DataFrame:
     """Fit one SVM on the train split, and add ``margin`` and ``prediction`` to all examples."""
     featurized, _ = _featurize(examples, features)
-    return predict(featurized, train_svm(featurized.where(TRAIN)))
+    return train_svm(featurized.where(TRAIN)).transform(featurized)
 
 
 def one_versus_rest(examples: DataFrame, n_classes: int, features: Features = TfidfFeatures()) -> DataFrame:
@@ -43,13 +44,11 @@ def one_versus_rest(examples: DataFrame, n_classes: int, features: Features = Tf
     """
     featurized, sizes = _featurize(examples, features, n_classes)
 
-    def fit(label: int):
+    def fit(label: int) -> LinearModel:
         return train_svm(featurized.where(TRAIN).withColumn("label", F.expr(f"CAST(label = {label} AS int)")))
 
-    scored = featurized.withColumn("margins", F.array().cast("array<double>"))
-    for model in fit_side_by_side(fit, range(n_classes), featurized, sum(sizes)):
-        scored = predict(scored, model).withColumn("margins", F.expr("margins || array(margin)"))
-        scored = scored.drop("margin", "prediction")
+    models = fit_side_by_side(fit, range(n_classes), examples.sparkSession, sum(sizes))
+    scored = featurized.withColumn("margins", F.array(*(model.margin() for model in models)))
     return scored.withColumn("prediction", F.expr("CAST(array_position(margins, array_max(margins)) - 1 AS int)"))
 
 
@@ -57,23 +56,25 @@ def compare_features(examples: DataFrame, candidates: Sequence[Features] = COMPA
     """The test outcomes of each kind of features, with and without undersampling the train split."""
     tokenized = materialize(examples)
     sizes = class_sizes(tokenized.where(TRAIN))
-    is_balanced = in_balanced_sample(sizes)
+    is_balanced, solver = in_balanced_sample(sizes), solver_for(sum(sizes))
 
     def featurize(features: Features) -> DataFrame:
         prepared = features.prepare(tokenized)
-        return features.fit(prepared.where(TRAIN)).transform(prepared)
+        vectors = features.fit(prepared.where(TRAIN)).transform(prepared)
+        return materialize(vectors.select("review_id", "label", "split", "features"))
 
-    featurized = dict(zip(candidates, fit_side_by_side(featurize, candidates, tokenized, sum(sizes))))
+    featurized = dict(zip(candidates, fit_side_by_side(featurize, candidates, examples.sparkSession, sum(sizes))))
 
     def run(trial: tuple[Features, bool]) -> tuple:
         features, balanced = trial
         train = featurized[features].where(TRAIN)
         train = train.where(is_balanced) if balanced else train
-        model = train_svm(materialize(merge_equal_examples(train)) if features.repeats_vectors else train)
+        train = materialize(merge_equal_examples(train)) if features.repeats_vectors else train
+        model = train_svm(train, solver=solver)
         outcomes = model.transform(featurized[features].where(TEST)).agg(*binary_outcomes(), weighted_f1(2))
         return (features.name, balanced, *outcomes.first())
 
-    rows = fit_side_by_side(run, product(candidates, (False, True)), tokenized, sum(sizes))
+    rows = fit_side_by_side(run, product(candidates, (False, True)), examples.sparkSession, sum(sizes))
     schema = "features string, balanced boolean, tp long, fp long, fn long, tn long, f1_score double"
     return small_table(examples.sparkSession, rows, schema)
 
@@ -83,19 +84,20 @@ def learning_curve(
 ) -> DataFrame:
     """Train and test F1 of models fitted on nested samples of the train split."""
     prepared = materialize(features.prepare(examples))
+    n_examples = prepared.where(TRAIN).count()
 
     def run(percentage: int) -> tuple:
         train = prepared.where(TRAIN).where(in_sample(percentage / 100))
         require_all_classes(class_sizes(train))
         featurizer = features.fit(train)
-        model = train_svm(featurizer.transform(train))
+        model = train_svm(featurizer.transform(train), solver=solver_for(n_examples))
         (n_train, train_f1), (n_test, test_f1) = (
             model.transform(featurizer.transform(rows)).agg(F.count("*"), weighted_f1(2)).first()
             for rows in (train, prepared.where(TEST))
         )
         return percentage, n_train, n_test, train_f1, test_f1
 
-    rows = fit_side_by_side(run, percentages, prepared, prepared.count())
+    rows = fit_side_by_side(run, percentages, examples.sparkSession, n_examples)
     schema = "train_pct int, n_train long, n_test long, train_f1 double, test_f1 double"
     return small_table(examples.sparkSession, rows, schema)
 
@@ -107,17 +109,18 @@ def validate_out_of_time(examples: DataFrame, features: Features = TfidfFeatures
     """
     prepared = materialize(features.prepare(examples))
     sizes = prepared.groupBy("year", "label").count().collect()
+    n_examples = sum(row["count"] for row in sizes)
     years = sorted({row.year for row in sizes})
     testable = [year for year in years if {row.label for row in sizes if row.year < year} == {0, 1}]
 
     def run(year: int) -> tuple:
         earlier = prepared.where(F.col("year") < year)
         featurizer = features.fit(earlier)
-        model = train_svm(featurizer.transform(earlier))
+        model = train_svm(featurizer.transform(earlier), solver=solver_for(n_examples))
         predictions = model.transform(featurizer.transform(prepared.where(F.col("year") == year)))
         tp, fp, fn, tn, f1 = predictions.agg(*binary_outcomes(), weighted_f1(2)).first()
         return year, sum(row["count"] for row in sizes if row.year < year), tp + fn, fp + tn, tp, tn, f1
 
-    rows = fit_side_by_side(run, testable, prepared, sum(row["count"] for row in sizes))
+    rows = fit_side_by_side(run, testable, examples.sparkSession, n_examples)
     schema = "test_year int, n_train long, n_positive long, n_negative long, tp long, tn long, f1_score double"
     return small_table(examples.sparkSession, rows, schema)

@@ -1,4 +1,4 @@
-"""Training, tuning and applying MLlib's linear SVM on rows with ``label`` and ``features``."""
+"""Training and tuning linear SVMs on rows with ``label`` and ``features``."""
 
 from __future__ import annotations
 
@@ -8,29 +8,18 @@ from itertools import product
 from statistics import fmean
 from typing import NamedTuple
 
-import numpy as np
-from pyspark.ml import Transformer
-from pyspark.ml.classification import LinearSVC, LinearSVCModel, LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Matrices
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.functions.metrics import weighted_f1
 from plaudit.models.fitting import fit_partitions, fit_side_by_side
-from plaudit.operators.sampling import class_sizes, fold_number, require_all_classes
+from plaudit.models.linear import LinearModel
+from plaudit.models.solvers import Solver, solver_for
+from plaudit.operators.sampling import fold_number, require_all_classes
 from plaudit.session import materialize
 
 DEFAULT_TOLERANCE = 1e-6
 
-# The ``k`` of ``optimal_weights``, and the gain in the objective below which its fit stops.
-HINGE_SHARPNESS = 100.0
-SMOOTH_TOLERANCE = 5e-4
-
-# MLlib multiplies bounds by standard deviations, which can be 0, so infinity will not do.
-_NO_BOUND = 1e12
-
 
 class Setting(NamedTuple):
     """An L2 penalty on standardized features and an iteration limit."""
@@ -41,12 +30,16 @@ class Setting(NamedTuple):
 
 @dataclass(frozen=True)
 class Search:
-    """A cross-validated search over all pairs of penalty and iteration limit."""
+    """A cross-validated search over all pairs of penalty and iteration limit.
+
+    Without a ``solver``, the number of examples decides.
+    """
 
     reg_params: Sequence[float] = (0.01, 0.1)
     max_iters: Sequence[int] = (10, 100, 1000)
     n_folds: int = 3
     tolerance: float = DEFAULT_TOLERANCE
+    solver: Solver | None = None
 
 
 @dataclass(frozen=True)
@@ -55,75 +48,39 @@ class TunedSvm:
 
     fold_f1: dict[Setting, list[float]]
     best: Setting
-    model: LinearSVCModel
+    model: LinearModel
 
 
-class TrainingSet:
+class _TrainingSet:
     """Rows to fit SVMs on. An optional ``copies`` column says how many equal examples a row stands for."""
 
     def __init__(self, examples: DataFrame):
-        if "copies" not in examples.columns:
-            examples = examples.withColumn("copies", F.lit(1))
-        n_rows, squares, *sizes = examples.selectExpr(
+        examples = _with_copies(examples).select("label", "features", "copies")
+        self.n_rows, squares, *sizes = examples.selectExpr(
             "count(*)",
             "sum(pow(copies, 2))",
             *(f"coalesce(sum(if(label = {label}, copies, 0)), 0)" for label in (0, 1)),
         ).first()
         require_all_classes(sizes)
-        self._examples = examples.select("label", "features", "copies").coalesce(fit_partitions(examples, n_rows))
+        self.n_examples = sum(sizes)
+        self._examples = examples.coalesce(fit_partitions(examples.sparkSession, self.n_rows))
         # MLlib's variance takes weights for reliabilities. This factor restores the penalty for counts.
-        self._penalty_scale = (sum(sizes) - squares / sum(sizes)) / (sum(sizes) - 1)
+        self._penalty_scale = (self.n_examples - squares / self.n_examples) / (self.n_examples - 1)
 
-    def fit(self, setting: Setting, tolerance: float) -> LinearSVCModel:
-        penalty = setting.reg_param * self._penalty_scale
-        svm = LinearSVC(regParam=penalty, maxIter=setting.max_iter, tol=tolerance, weightCol="copies")
-        return svm.fit(self._examples)
+    def fit(self, setting: Setting, tolerance: float, solver: Solver) -> tuple[LinearModel, int]:
+        return solver(self._examples, setting.reg_param * self._penalty_scale, setting.max_iter, tolerance)
 
 
 def train_svm(
-    examples: DataFrame, setting: Setting = Setting(), tolerance: float = DEFAULT_TOLERANCE
-) -> LinearSVCModel:
+    examples: DataFrame,
+    setting: Setting = Setting(),
+    tolerance: float = DEFAULT_TOLERANCE,
+    solver: Solver | None = None,
+) -> LinearModel:
     """Fit a hinge-loss SVM with an intercept. Raises ``EmptyClassError`` if a label has no rows."""
-    return TrainingSet(examples).fit(setting, tolerance)
-
-
-def optimal_weights(examples: DataFrame, reg_param: float = Setting().reg_param) -> tuple[np.ndarray, float]:
-    """The weights and intercept at the minimum of the objective that ``train_svm`` approaches.
-
-    ``LinearSVC`` stalls at the hinge's kink, above the minimum. That does not hurt its predictions, but it
-    matters when the weights themselves are read. Here the hinge is replaced by the smooth
-    ``log(1 + exp(k * (1 - y * margin))) / k``, which exceeds it by at most ``log(2) / k`` (Zhang, Jin, Yang
-    and Hauptmann, ICML 2003). That is a logistic regression on ``k`` times the margin, with ``y`` as an
-    extra feature whose weight is held at ``-k``.
-    """
-    sizes = class_sizes(examples)
-    require_all_classes(sizes)
-    n_features = examples.select("features").first().features.size
-    lower, upper = (
-        Matrices.dense(1, n_features + 1, [limit] * n_features + [-HINGE_SHARPNESS])
-        for limit in (-_NO_BOUND, _NO_BOUND)
-    )
-    regression = LogisticRegression(
-        featuresCol="extended",
-        regParam=reg_param / HINGE_SHARPNESS,
-        maxIter=1000,
-        tol=SMOOTH_TOLERANCE,
-        lowerBoundsOnCoefficients=lower,
-        upperBoundsOnCoefficients=upper,
-    )
-    signed = examples.selectExpr("label", "features", "2 * label - 1 AS y")
-    extended = VectorAssembler(inputCols=["features", "y"], outputCol="extended").transform(signed)
-    # The assembler names every feature in the column's metadata, which would travel with each task.
-    extended = extended.withMetadata("extended", {})
-    model = regression.fit(extended.coalesce(fit_partitions(examples, sum(sizes))))
-    return model.coefficients.toArray()[:-1] / HINGE_SHARPNESS, model.intercept / HINGE_SHARPNESS
-
-
-def predict(rows: DataFrame, model: Transformer) -> DataFrame:
-    """Add ``margin`` and ``prediction``, 1 above 0, from an SVM or a pipeline that ends in one."""
-    margin = vector_to_array(F.col("rawPrediction"))[1]
-    scored = model.transform(rows).drop("prediction").withColumn("margin", margin).drop("rawPrediction")
-    return scored.withColumn("prediction", F.expr("CAST(margin > 0 AS int)"))
+    training_set = _TrainingSet(examples)
+    model, _ = training_set.fit(setting, tolerance, solver or solver_for(training_set.n_examples))
+    return model
 
 
 def merge_equal_examples(examples: DataFrame, *by: str) -> DataFrame:
@@ -131,34 +88,41 @@ def merge_equal_examples(examples: DataFrame, *by: str) -> DataFrame:
     return examples.groupBy(*by, "label", "features").agg(F.count("*").alias("copies"))
 
 
+def _with_copies(examples: DataFrame) -> DataFrame:
+    return examples if "copies" in examples.columns else examples.withColumn("copies", F.lit(1))
+
+
 def tune_svm(examples: DataFrame, search: Search = Search(), merge_equal: bool = False) -> TunedSvm:
     """Cross-validate every setting on folds drawn by ``review_id``, then refit the best on all rows.
 
     The highest mean weighted F1 wins; ties go to the lower iteration limit, then the lower penalty.
-    ``merge_equal`` applies ``merge_equal_examples`` first.
+    ``merge_equal`` applies ``merge_equal_examples`` first. Unlike MLlib's ``CrossValidator`` this keeps
+    each fold's score, works on the folds side by side and does not repeat fits that end the same.
     """
     folds = examples.select(fold_number(search.n_folds).alias("fold"), "label", "features")
-    folds = materialize(merge_equal_examples(folds, "fold") if merge_equal else folds.withColumn("copies", F.lit(1)))
-    training_sets = [TrainingSet(folds.where(f"fold != {fold}")) for fold in range(search.n_folds)]
+    folds = materialize(merge_equal_examples(folds, "fold") if merge_equal else _with_copies(folds))
+    all_folds = _TrainingSet(folds)
+    other_folds = [_TrainingSet(folds.where(f"fold != {fold}")) for fold in range(search.n_folds)]
+    solver = search.solver or solver_for(all_folds.n_examples)
 
     def score_limits(trial: tuple[float, int]) -> dict[int, float]:
         reg_param, fold = trial
-        scores, steps_taken, f1 = {}, None, None
+        scores, n_iterations, f1 = {}, None, None
         for max_iter in sorted(search.max_iters, reverse=True):
             # A fit that converged within a lower limit is also that limit's fit.
-            if steps_taken is None or steps_taken > max_iter:
-                model = training_sets[fold].fit(Setting(reg_param, max_iter), search.tolerance)
-                steps_taken = model.summary().totalIterations
+            if n_iterations is None or n_iterations > max_iter:
+                model, n_iterations = other_folds[fold].fit(Setting(reg_param, max_iter), search.tolerance, solver)
                 held_out = model.transform(folds.where(f"fold = {fold}"))
                 f1 = held_out.agg(weighted_f1(2, "copies")).first()[0] or 0.0
             scores[max_iter] = f1
         return scores
 
     trials = list(product(search.reg_params, range(search.n_folds)))
-    scores = dict(zip(trials, fit_side_by_side(score_limits, trials, folds, folds.count())))
+    scores = dict(zip(trials, fit_side_by_side(score_limits, trials, folds.sparkSession, other_folds[0].n_rows)))
     fold_f1 = {
         Setting(reg_param, max_iter): [scores[reg_param, fold][max_iter] for fold in range(search.n_folds)]
         for reg_param, max_iter in product(search.reg_params, search.max_iters)
     }
     best = min(fold_f1, key=lambda setting: (-fmean(fold_f1[setting]), setting.max_iter, setting.reg_param))
-    return TunedSvm(fold_f1, best, train_svm(folds, best, search.tolerance))
+    model, _ = all_folds.fit(best, search.tolerance, solver)
+    return TunedSvm(fold_f1, best, model)

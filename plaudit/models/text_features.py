@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import IDF, CountVectorizerModel
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -13,10 +14,10 @@ from pyspark.sql import DataFrame
 
 from plaudit.functions.text import add_neighbour_pairs
 from plaudit.operators.cleaning import with_tokens
-from plaudit.operators.features import DEFAULT_BUCKETS, DEFAULT_VOCABULARY_SIZE, hashed_tf, term_hasher
+from plaudit.operators.features import DEFAULT_BUCKETS, DEFAULT_VOCABULARY_SIZE, term_hasher
 from plaudit.operators.terms import top_terms
 
-# Up to this many count features, most reviews have the same vector as many others.
+# Up to this many count features, there are far fewer distinct vectors than reviews.
 FEW_FEATURES = 8
 
 
@@ -37,62 +38,85 @@ class ReviewTokenizer(Transformer, DefaultParamsReadable, DefaultParamsWritable)
         return tokenized
 
 
-@dataclass(frozen=True)
-class CountFeatures:
-    """Counts of the terms that occur most in the training rows."""
-
-    size: int = DEFAULT_VOCABULARY_SIZE
-
-    @property
-    def name(self) -> str:
-        return f"count_{self.size}"
-
-    @property
-    def repeats_vectors(self) -> bool:
-        return self.size <= FEW_FEATURES
+class TopTermsCounter(Estimator):
+    """``CountVectorizer``, except that ties in the vocabulary go alphabetically and not by partitioning."""
 
-    def prepare(self, tokenized: DataFrame) -> DataFrame:
-        """The part of the work that needs no fitting, so that it can be stored and shared by all splits."""
-        return tokenized
+    def __init__(self, size: int):
+        super().__init__()
+        self._size = size
 
-    def fit(self, prepared: DataFrame) -> Transformer:
-        """The stage that adds ``features``. Unlike ``CountVectorizer`` it breaks ties alphabetically."""
-        vocabulary = top_terms(prepared, self.size)
+    def _fit(self, dataset: DataFrame) -> CountVectorizerModel:
+        vocabulary = top_terms(dataset, self._size)
         if not vocabulary:
             raise ValueError("the training rows hold no tokens")
         return CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="features")
 
 
-@dataclass(frozen=True)
-class TfidfFeatures:
-    """Hashed term counts, weighted by their inverse document frequency in the training rows."""
+class Features(ABC):
+    """A way from ``tokens`` to ``features``: stages that need no fitting, then one that does."""
 
-    size: int = DEFAULT_BUCKETS
+    name: str
+
+    # Whether most reviews have the same vector as many others.
     repeats_vectors = False
 
-    @property
-    def name(self) -> str:
-        return f"tfidf_{self.size}"
+    @abstractmethod
+    def _fixed_stages(self) -> list[Transformer]: ...
+
+    @abstractmethod
+    def _estimator(self) -> Estimator: ...
 
     def prepare(self, tokenized: DataFrame) -> DataFrame:
-        """The part of the work that needs no fitting, so that it can be stored and shared by all splits."""
-        return hashed_tf(tokenized, self.size)
+        """Apply the stages that need no fitting, whose result can be stored and shared by all splits."""
+        stages = self._fixed_stages()
+        return PipelineModel(stages).transform(tokenized).drop("tokens") if stages else tokenized
 
     def fit(self, prepared: DataFrame) -> Transformer:
-        """The stage that adds ``features``."""
-        return _idf().fit(prepared)
+        """The stage that adds ``features`` to prepared rows."""
+        return self._estimator().fit(prepared)
 
     def pipeline(self, tokenizer: ReviewTokenizer) -> Pipeline:
         """The whole way from ``text`` to ``features``, ready to be fitted."""
-        return Pipeline(stages=[tokenizer, term_hasher(self.size), _idf()])
+        return Pipeline(stages=[tokenizer, *self._fixed_stages(), self._estimator()])
 
     def assemble(self, tokenizer: ReviewTokenizer, fitted: Sequence[Transformer]) -> PipelineModel:
         """One model that takes ``text`` through stages that were fitted on prepared rows."""
-        return PipelineModel([tokenizer, term_hasher(self.size), *fitted])
+        return PipelineModel([tokenizer, *self._fixed_stages(), *fitted])
 
 
-Features = CountFeatures | TfidfFeatures
+@dataclass(frozen=True)
+class CountFeatures(Features):
+    """Counts of the ``size`` terms that occur most in the training rows."""
+
+    size: int = DEFAULT_VOCABULARY_SIZE
+
+    @property
+    def name(self) -> str:
+        return f"count_{self.size}"
+
+    @property
+    def repeats_vectors(self) -> bool:
+        return self.size <= FEW_FEATURES
+
+    def _fixed_stages(self) -> list[Transformer]:
+        return []
+
+    def _estimator(self) -> Estimator:
+        return TopTermsCounter(self.size)
+
+
+@dataclass(frozen=True)
+class TfidfFeatures(Features):
+    """Term counts in ``size`` hash buckets, weighted by their inverse document frequency in the training rows."""
+
+    size: int = DEFAULT_BUCKETS
+
+    @property
+    def name(self) -> str:
+        return f"tfidf_{self.size}"
 
+    def _fixed_stages(self) -> list[Transformer]:
+        return [term_hasher(self.size)]
 
-def _idf() -> IDF:
-    return IDF(inputCol="term_counts", outputCol="features")
+    def _estimator(self) -> Estimator:
+        return IDF(inputCol="term_counts", outputCol="features")

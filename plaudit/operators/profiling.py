@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plaudit.functions.dates import utc_year
+from plaudit.functions.sketches import merge_group
 from plaudit.functions.text import shorten
 from plaudit.operators.cleaning import drop_incomplete
 from plaudit.operators.ranking import running_totals
@@ -112,7 +113,7 @@ def approx_distinct_by_year(reviews: DataFrame) -> DataFrame:
     sketches = [F.hll_sketch_agg(F.xxhash64(column), SKETCH_SIZE_BITS).alias(name) for name, column in ids.items()]
     years = (
         reviews.where("posted_at IS NOT NULL")
-        .groupBy(utc_year("posted_at").alias("posted_year"))
+        .groupBy(utc_year("posted_at").alias("posted_year"), merge_group())
         .agg(F.count("*").alias("n_rows"), *sketches)
         .withColumn("posted_year", F.expr("explode(array(posted_year, NULL))"))
     )

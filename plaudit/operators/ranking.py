@@ -42,5 +42,7 @@ def running_totals(
     running = [
         (F.col(f"_before_{name}") + F.sum(amount).over(so_far)).alias(name) for name, amount in amounts.items()
     ]
-    started = ranges.join(F.broadcast(small_table(rows.sparkSession, starts, schema)), "_range")
+    # The window's own hash partitioning would put several ranges into some tasks and none into others.
+    one_per_task = ranges.repartitionById(max(len(starts), 1), "_range")
+    started = one_per_task.join(F.broadcast(small_table(rows.sparkSession, starts, schema)), "_range")
     return started.select(*rows.columns, *running), totals

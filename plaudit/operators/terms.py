@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.functions.dates import utc_date
+from plaudit.functions.sketches import merge_group
 from plaudit.functions.text import raw_words
 from plaudit.operators.cleaning import with_text
 from plaudit.operators.joins import lookup_join
@@ -19,9 +20,6 @@ from plaudit.operators.ranking import running_totals, top_per_group
 from plaudit.operators.sampling import class_sizes
 from plaudit.session import materialize
 
-# The tasks' sketches are merged in this many groups before the groups are merged into one.
-SKETCH_MERGE_GROUPS = 256
-
 
 def explode_terms(rows: DataFrame, *columns: str) -> DataFrame:
     """One row per element of ``tokens``, as ``term``, beside the given columns."""
@@ -81,7 +79,7 @@ def approx_frequent_terms(rows: DataFrame, min_share: float = 0.001) -> DataFram
     tracked, reported = math.ceil(3.5 / error), math.ceil(2 / min_share)
     sketches = (
         explode_terms(rows)
-        .groupBy((F.spark_partition_id() % SKETCH_MERGE_GROUPS).alias("merge_group"))
+        .groupBy(merge_group())
         .agg(F.expr(f"approx_top_k_accumulate(term, {tracked}) AS sketch"), F.count("*").alias("n_tokens"))
     )
     # With a constant key there is no row, rather than an error, when there are no sketches to combine.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plaudit.functions.json_values import field_of, kind_of, parse_line
+from plaudit.operators.joins import restrict_to
 from plaudit.session import materialize
 from plaudit.sources.schemas import BOOLEAN, DOUBLE, LONG, STRING
 
@@ -54,8 +55,8 @@ def infer_fields(lines: DataFrame) -> DataFrame:
         levels.append(materialize(fields.groupBy("source", "field_path", "kind").count()))
         if levels[-1].where("kind = 'struct'").isEmpty():
             return _summarize(reduce(DataFrame.union, levels))
-        parents = _summarize(levels[-1]).where("data_type = 'struct'")
-        nested = fields.join(parents, ["source", "field_path"], "left_semi")
+        parents = _summarize(levels[-1]).where("data_type = 'struct'").select("source", "field_path")
+        nested = restrict_to(fields, parents)
         objects = materialize(nested.selectExpr("source", "field_path || '.' AS prefix", "value"))
 
 

@@ -11,7 +11,8 @@ from plaudit.functions.labels import SENTIMENTS, binary_label, three_class_label
 from plaudit.jobs.training import classify_with_saved, retrain_head, save_classifier
 from plaudit.models import studies
 from plaudit.models.experiments import evaluate_held_out, run_experiment, split_examples
-from plaudit.models.svm import optimal_weights
+from plaudit.models.solvers import smoothed_hinge
+from plaudit.models.svm import Setting, train_svm
 from plaudit.models.text_features import CountFeatures, ReviewTokenizer, TfidfFeatures
 from plaudit.operators.cleaning import usable_for_training
 from plaudit.operators.sampling import TRAIN_TEST, TRAIN_VALIDATION_TEST
@@ -50,11 +51,15 @@ def svm_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def svm_fit_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weight of each hash bucket in one SVM on all usable reviews; bucket -1 holds the intercept."""
+    """The weight of each hash bucket in one SVM on all usable reviews; bucket -1 holds the intercept.
+
+    Here the weights themselves are the result, so the fit runs until it has reached the minimum.
+    """
     tfidf = TfidfFeatures()
     prepared = materialize(tfidf.prepare(labelled_tokens(spark, data_dir).select("label", "tokens")))
-    weights, intercept = optimal_weights(tfidf.fit(prepared).transform(prepared))
-    return small_table(spark, enumerate([intercept, *weights.tolist()], start=-1), "bucket int, weight double")
+    examples = tfidf.fit(prepared).transform(prepared)
+    model = train_svm(examples, Setting(max_iter=1000), tolerance=5e-4, solver=smoothed_hinge)
+    return small_table(spark, enumerate([model.intercept, *model.weights], start=-1), "bucket int, weight double")
 
 
 def saved_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,13 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-SESSION_DEFAULTS = {
+STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Streams remember every review id they have seen, which outgrows an on-heap state store.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -23,12 +24,10 @@ SESSION_DEFAULTS = {
 
 
 def build_session(app_name: str = "plaudit", settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session. ``settings`` and ``spark-submit --conf`` both take precedence over the defaults."""
-    conf = SparkConf().setAppName(app_name)
-    conf.set("spark.ui.enabled", "false").set("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-    spark = SparkSession.builder.config(conf=conf.setAll(list((settings or {}).items()))).getOrCreate()
+    """Start a session. ``SQL_DEFAULTS`` apply unless ``settings`` or the cluster's configuration name them."""
+    spark = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS | (settings or {})).getOrCreate()
     given = spark.sparkContext.getConf()
-    for name, value in SESSION_DEFAULTS.items():
+    for name, value in SQL_DEFAULTS.items():
         if not given.contains(name):
             spark.conf.set(name, value)
     return spark

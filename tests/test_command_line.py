@@ -8,7 +8,7 @@ import pytest
 from plaudit import cli
 from plaudit.jobs import backfill, edits, profiling, training
 from plaudit.models.frozen import FrozenModel
-from plaudit.models.svm import predict
+from plaudit.models.svm import Setting
 from plaudit.operators.sampling import EmptyClassError
 from plaudit.sources.records import read_reviews
 from plaudit.sources.reports import read_report, small_table, write_report
@@ -81,6 +81,11 @@ def test_reviews_may_have_other_fields(spark, run, tmp_path, schema):
     assert profiling.read_profile(spark, f"{tmp_path}/out").where("item = 'review_rows'").first().value == 1
 
 
+def test_query(spark, run, small_dir, tmp_path):
+    run("query", "preparation.class_balance", data_dir=small_dir, output=tmp_path / "out")
+    assert as_tuples(spark.read.parquet(f"{tmp_path}/out").select("label", "is_minority")) == [(0, True), (1, False)]
+
+
 def test_train_then_classify(spark, run, tmp_path):
     output = tmp_path / "out"
     run("train", "--iteration-limits", "3", "6", reviews=learnable_reviews(400), penalties=0.1, output=output)
@@ -133,9 +138,9 @@ def test_jobs_that_keep_a_table(spark, run, empty_dir, tmp_path):
 
 def test_a_reloaded_classifier_gives_the_same_margins(spark, tmp_path):
     reviews = as_frame(spark, "reviews", learnable_reviews(30))
-    model = training.save_classifier(reviews, ["food"], f"{tmp_path}/model")
+    model = training.save_classifier(reviews, ["food"], f"{tmp_path}/model", setting=Setting(max_iter=5))
     reloaded = training.classify_with_saved(reviews, f"{tmp_path}/model")
-    assert reloaded.select("margin").collect() == predict(reviews, model).select("margin").collect()
+    assert reloaded.select("margin").collect() == model.transform(reviews).select("margin").collect()
 
 
 def test_each_split_of_the_training_table_can_be_read_alone(spark, tmp_path):

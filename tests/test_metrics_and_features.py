@@ -7,7 +7,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClass
 from pyspark.ml.feature import CountVectorizer
 
 from plaudit.functions.metrics import weighted_f1
-from plaudit.models.text_features import TfidfFeatures
+from plaudit.models.text_features import CountFeatures, ReviewTokenizer, TfidfFeatures
 from plaudit.operators import evaluation, features, profiling
 from plaudit.operators.terms import top_terms
 from plaudit.sources.reports import small_table
@@ -24,7 +24,7 @@ def test_weighted_f1_by_hand(spark):
 
 
 def test_weighted_f1_agrees_with_mllib_also_on_counted_rows(spark):
-    rows = spark.range(500).selectExpr("CAST(id % 7 % 3 AS double) AS label", "CAST(id % 5 % 2 AS double) AS prediction")
+    rows = spark.range(500).selectExpr("id % 7 % 3D AS label", "id % 5 % 2D AS prediction")
     expected = pytest.approx(MulticlassClassificationEvaluator(metricName="f1").evaluate(rows))
     assert rows.agg(weighted_f1()).first()[0] == expected
     counted = rows.groupBy("label", "prediction").count().selectExpr("*", "count * 10000000000 AS huge")
@@ -62,6 +62,13 @@ def test_count_vectors_keep_zeros(spark):
     assert [row.counts for row in features.count_vectors(rows, []).collect()] == [[], []]
 
 
+@pytest.mark.parametrize("kind, total", [(CountFeatures(1), 2), (TfidfFeatures(), 3 * math.log(3 / 2))])
+def test_feature_pipelines_start_from_raw_text(spark, kind, total):
+    texts = small_table(spark, [("The soup's the SOUP",), ("",)], "text string")
+    model = kind.pipeline(ReviewTokenizer(["the"])).fit(texts)
+    assert [row.features.norm(1) for row in model.transform(texts).collect()] == pytest.approx([total, 0])
+
+
 def test_idf_tables_agree_with_the_pipeline_stage(spark):
     rows = documents(spark, "x x x x x y", "y", "y")
     hashed = features.hashed_tf(rows, 16)

@@ -1,15 +1,18 @@
 """Fitting and tuning, on small made-up reviews whose wording follows their stars."""
 
+from dataclasses import replace
 from statistics import fmean
 
 import pytest
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import DenseVector, SparseVector
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
 
-from plaudit.models import svm
+from plaudit.models import solvers, svm
 from plaudit.models.experiments import run_experiment, split_examples
 from plaudit.models.fitting import MAX_ROWS_PER_TASK, fit_partitions
 from plaudit.models.term_weights import predict_from_weights
@@ -60,28 +63,48 @@ def test_tuning_agrees_with_the_mllib_cross_validator(points):
     assert tuned.best.max_iter != 300, "a tie goes to the lower limit"
 
 
+def test_margins_agree_with_the_mllib_model(points):
+    mixed = VectorAssembler(inputCols=["features", "features"], outputCol="compact").transform(points)
+    mixed = mixed.select("label", F.col("compact").alias("features"))
+    expected = LinearSVC(regParam=0.01, maxIter=3).fit(mixed).transform(mixed).collect()
+    actual = svm.train_svm(mixed, svm.Setting(max_iter=3)).transform(mixed).collect()
+    assert {type(row.features) for row in actual} == {DenseVector, SparseVector}
+    assert [row.margin for row in actual] == pytest.approx([row.rawPrediction[1] for row in expected])
+    assert [row.prediction for row in actual] == [row.prediction for row in expected]
+
+
+def test_many_examples_get_the_smoothed_solver_and_the_same_model(points):
+    many = svm.merge_equal_examples(points).withColumn("copies", F.col("copies") * 1000)
+    assert solvers.solver_for(900) is solvers.linear_svc and solvers.solver_for(900_000) is solvers.smoothed_hinge
+    setting = svm.Setting(reg_param=1.0, max_iter=40)
+    smoothed, plain = svm.train_svm(many, setting), svm.train_svm(many, setting, solver=solvers.linear_svc)
+    assert [*smoothed.weights, smoothed.intercept] == pytest.approx([*plain.weights, plain.intercept], abs=0.02)
+
+
 def test_merging_equal_examples_gives_the_same_model(points):
     setting = svm.Setting(reg_param=1.0, max_iter=40)
     whole = svm.train_svm(points, setting)
     merged = svm.train_svm(svm.merge_equal_examples(points), setting)
-    assert [*merged.coefficients, merged.intercept] == pytest.approx([*whole.coefficients, whole.intercept], abs=0.005)
+    assert [*merged.weights, merged.intercept] == pytest.approx([*whole.weights, whole.intercept], abs=0.005)
 
 
 def test_a_fitted_model_predicts_the_same_as_its_table_of_weights(spark, usable):
     tokenized = ReviewTokenizer().transform(usable)
     counter = CountFeatures(100).fit(tokenized)
     model = svm.train_svm(counter.transform(tokenized), svm.Setting(max_iter=5))
-    weights = small_table(spark, zip(counter.vocabulary, model.coefficients), "term string, weight double")
+    weights = small_table(spark, zip(counter.vocabulary, model.weights), "term string, weight double")
 
     from_table = predict_from_weights(usable, weights, as_frame(spark, "stop_words", []), model.intercept)
-    expected = [row.margin for row in svm.predict(counter.transform(tokenized), model).collect()]
+    expected = [row.margin for row in model.transform(counter.transform(tokenized)).collect()]
     assert [row.margin for row in from_table.collect()] == pytest.approx(expected)
 
 
-def test_wording_is_learned_but_shuffled_labels_are_not(examples):
-    assert run_experiment(examples, TfidfFeatures(), True, QUICK).evaluate()["test"].f1 > 0.95
+@pytest.mark.parametrize("solver", solvers.SOLVERS.values())
+def test_wording_is_learned_but_shuffled_labels_are_not(examples, solver):
+    search = replace(QUICK, solver=solver)
+    assert run_experiment(examples, TfidfFeatures(), True, search).evaluate()["test"].f1 > 0.95
     shuffled = examples.withColumn("label", F.expr("pmod(hash(review_id), 2)"))
-    assert run_experiment(shuffled, TfidfFeatures(), True, QUICK).evaluate()["test"].f1 < 0.65
+    assert run_experiment(shuffled, TfidfFeatures(), True, search).evaluate()["test"].f1 < 0.65
 
 
 def test_held_out_rows_do_not_shape_the_features(examples):
@@ -100,7 +123,7 @@ def test_training_fails_clearly_without_both_classes(examples, points):
         svm.train_svm(points.where("label = 0"))
 
 
-def test_fits_get_more_tasks_as_the_rows_grow(spark, points):
-    assert fit_partitions(points, 1_000) == 1
-    assert fit_partitions(points, MAX_ROWS_PER_TASK) <= spark.sparkContext.defaultParallelism
-    assert fit_partitions(points, 50_000 * MAX_ROWS_PER_TASK) == 50_000
+def test_fits_get_more_tasks_as_the_rows_grow(spark):
+    assert fit_partitions(spark, 1_000) == 1
+    assert fit_partitions(spark, MAX_ROWS_PER_TASK) <= spark.sparkContext.defaultParallelism
+    assert fit_partitions(spark, 50_000 * MAX_ROWS_PER_TASK) == 50_000

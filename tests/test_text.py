@@ -30,7 +30,8 @@ def test_normalize_text(spark):
         "I can't go, won't pay $20!": "i can not go won not pay ",
         "Joe's  caf\N{LATIN SMALL LETTER E WITH ACUTE} isn't bad": "joe is caf isn not bad",
         "They\N{RIGHT SINGLE QUOTATION MARK}re 'the best'": "they re nothe best ",
-        "I'd say we've won; you'll see I'm sure they're OK": "i would say we have won you will see i am sure they are ok",
+        "I'd say we've won": "i would say we have won",
+        "You'll see, I'm sure they're OK": "you will see i am sure they are ok",
         "O'Reilly": "o areilly",
         "123 !!!": " ",
         "": "",
@@ -52,7 +53,8 @@ def test_collapse_spaces_does_not_trim(spark):
 @given(texts=any_texts)
 def test_cleaning_matches_plain_python_and_is_idempotent(spark, texts):
     normalized = text.normalize_text("text")
-    results = F.struct(text.clean_words("text"), text.tokenize(normalized), text.normalize_text(normalized) == normalized)
+    unchanged = text.normalize_text(normalized) == normalized
+    results = F.struct(text.clean_words("text"), text.tokenize(normalized), unchanged)
     for value, (words, stepwise, is_stable) in zip(texts, apply(spark, results, texts)):
         assert words == stepwise == brute_force.clean_words(value)
         assert is_stable

@@ -17,7 +17,10 @@ from tests.comparison import run_sql
 
 @pytest.fixture(scope="module")
 def usable(medium_dir):
-    sql = f"WITH {USABLE}, {tokens_of('usable')} SELECT review_id, label, tokens, year({POSTED_DAY}) AS year FROM tokenized"
+    sql = f"""
+        WITH {USABLE}, {tokens_of("usable")}
+        SELECT review_id, label, tokens, year({POSTED_DAY}) AS year FROM tokenized
+    """
     return run_sql(sql, medium_dir).to_pylist()
 
 
