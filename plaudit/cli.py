@@ -52,6 +52,8 @@ OPTIONS = {
     "--iteration-limits": dict(type=int, nargs="+", default=Search.max_iters, help="iteration limits to try"),
     "--tolerance": dict(type=float, default=Search.tolerance, help="a fit stops once it gains less than this"),
     "--solver": dict(choices=list(SOLVERS), help="how to fit the SVMs (default: by the number of reviews)"),
+    "--months-per-step": dict(type=int, default=backfill.MONTHS_PER_STEP, help="the most work that a stop can lose"),
+    "--max-steps": dict(type=int, help="end the run after this many steps"),
     "--interval": dict(help="run until stopped, with a batch this often, e.g. '1 minute' (default: catch up)"),
     "--files-per-batch": dict(type=int, help="the most new files that one batch reads"),
 }
@@ -107,7 +109,7 @@ def annotate(spark: SparkSession, args: Namespace) -> None:
     """Annotate reviews with an ONNX sentence encoder and classifier."""
     encoder = onnx_models.encoder_loader(spark, args.encoder, args.tokenizer, args.window)
     head = onnx_models.head_loader(spark, args.classifier)
-    annotated = external.annotate(_reviews(spark, args), encoder, head, args.threshold)
+    annotated = external.annotate(records.on_all_cores(_reviews(spark, args)), encoder, head, args.threshold)
     businesses = args.report_on and records.read_businesses(spark, args.report_on, file_format=args.format)
     scoring.store_annotations(annotated, args.output, businesses)
 
@@ -147,7 +149,7 @@ def ingest_businesses(spark: SparkSession, args: Namespace) -> None:
 
 def score_history(spark: SparkSession, args: Namespace) -> None:
     """Score all reviews into a table month by month; run it again to resume."""
-    backfill.backfill(_reviews(spark, args), _model(spark, args), args.table)
+    backfill.backfill(_reviews(spark, args), _model(spark, args), args.table, args.months_per_step, args.max_steps)
 
 
 def merge_edits(spark: SparkSession, args: Namespace) -> None:
@@ -210,7 +212,7 @@ COMMANDS = {
     retrain_head: (*REVIEWS, "--model", "--output"),
     ingest_reviews: ("--lines", "--output"),
     ingest_businesses: ("--lines", "--output"),
-    score_history: (*REVIEWS, *MODEL, "--table"),
+    score_history: (*REVIEWS, *MODEL, "--table", "--months-per-step", "--max-steps"),
     merge_edits: (*REVIEWS, "--edits", *MODEL, "--table"),
     stream_scores: ("--lines", *STREAM),
     stream_daily: (*REVIEWS, *STREAM),

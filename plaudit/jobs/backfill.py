@@ -18,6 +18,8 @@ log = logging.getLogger(__name__)
 
 SCORED_HISTORY = "review_id string, month_start date, sentiment string, confidence double"
 
+MONTHS_PER_STEP = 12
+
 # Spark's folder name for a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -38,7 +40,11 @@ def finished_months(table: AppendTable) -> set[Month]:
 
 
 def backfill(
-    reviews: DataFrame, model: FrozenModel, path: str, months_per_step: int = 18, max_steps: int | None = None
+    reviews: DataFrame,
+    model: FrozenModel,
+    path: str,
+    months_per_step: int = MONTHS_PER_STEP,
+    max_steps: int | None = None,
 ) -> list[Month]:
     """Score the months that are not finished yet, oldest first, and return them.
 

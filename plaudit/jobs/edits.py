@@ -64,8 +64,8 @@ def revisions(stored: DataFrame, edits: DataFrame, model: FrozenModel) -> DataFr
     """
     newest = F.expr("max_by(struct(business_id, stars, text, edit_id, edited_at, removed), (edited_at, edit_id))")
     latest = edits.groupBy("review_id").agg(newest.alias("edit")).select("review_id", "edit.*")
-    # Any edit overrides an unedited review, so those rows, the bulk of the table, are not even read.
-    edited = restrict_to(stored.where("edit_id IS NOT NULL"), edits.select("review_id").distinct())
+    # Any edit overrides an unedited review, so those rows, the bulk of the table, are skipped in the scan.
+    edited = restrict_to(stored.where("edit_id IS NOT NULL"), edits.select("review_id"))
     winners = latest.join(edited.selectExpr("review_id", "struct(*) AS replaced"), "review_id", "left").where(
         "replaced IS NULL OR (edited_at, edit_id) > (replaced.edited_at, replaced.edit_id)"
     )

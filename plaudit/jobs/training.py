@@ -40,7 +40,7 @@ def write_training_table(reviews: DataFrame, stop_words: Iterable[str], output:
 
 
 def read_training_table(spark: SparkSession, path: str) -> DataFrame:
-    """A stored training table, which every experiment and study takes as its examples."""
+    """A stored training table, in the form that ``run_experiment`` takes."""
     return spark.read.schema(TRAINING_TABLE).parquet(path)
 
 

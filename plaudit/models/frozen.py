@@ -36,8 +36,9 @@ def embed(reviews: DataFrame, word_vectors: DataFrame, max_broadcast_bytes: int
 
 
 def classify_sentiment(rows: DataFrame, log_odds: Column, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Add ``probability`` (of positive), ``confidence`` (of the likelier polarity), ``prediction`` and
-    ``sentiment``. The likelier polarity wins if it reaches the threshold; otherwise a row is neutral.
+    """Add ``probability`` (of positive), ``confidence``, ``prediction`` and ``sentiment``.
+
+    The confidence is the likelier polarity's probability. Below the threshold a row is neutral.
     """
     probabilities = rows.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
     confidence = F.expr("greatest(probability, 1 - probability)")

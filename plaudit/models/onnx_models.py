@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import posixpath
 import sys
 from collections.abc import Callable
@@ -26,6 +27,8 @@ class OnnxEncoder:
     def __init__(self, model_file: str, tokenizer_file: str, window: int = 512, windows_per_run: int = 64):
         from tokenizers import Tokenizer
 
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._session = _open_session(model_file)
         self._input_names = [model_input.name for model_input in self._session.get_inputs()]
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -109,6 +112,5 @@ def _open_session(model_file: str):
     import onnxruntime
 
     options = onnxruntime.SessionOptions()
-    # Spark already runs one task per core.
     options.intra_op_num_threads = options.inter_op_num_threads = 1
     return onnxruntime.InferenceSession(model_file, options, providers=["CPUExecutionProvider"])

@@ -83,5 +83,5 @@ def restrict_to(table: DataFrame, keys: DataFrame, max_broadcast_bytes: int = MA
     If the keys' measured size allows they are broadcast, and the table is filtered without a shuffle.
     """
     same_key = F.expr(" AND ".join(f"stored.`{name}` <=> wanted.`{name}`" for name in keys.columns))
-    strategy = "broadcast" if measure_bytes(keys) <= max_broadcast_bytes else "merge"
-    return table.alias("stored").join(keys.hint(strategy).alias("wanted"), same_key, "left_semi")
+    wanted = F.broadcast(keys) if measure_bytes(keys) <= max_broadcast_bytes else keys.distinct().hint("merge")
+    return table.alias("stored").join(wanted.alias("wanted"), same_key, "left_semi")

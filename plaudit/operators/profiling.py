@@ -31,6 +31,7 @@ REVIEW_FAULTS = {
 def preview(rows: DataFrame, order_by: str, cut: Sequence[str], n: int = 20, width: int = 20) -> DataFrame:
     """The first ``n`` rows, numbered in ``row_no``, with the ``cut`` columns shortened to ``width``."""
     first = rows.orderBy(order_by).limit(n)
+    # The window needs no partitioning: it sees only the rows that the limit left.
     numbered = first.select(F.row_number().over(Window.orderBy(order_by)).alias("row_no"), "*")
     return numbered.withColumns({name: shorten(F.col(name), width) for name in cut})
 

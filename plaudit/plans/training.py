@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Mapping
 from statistics import fmean
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from plaudit.functions.dates import utc_year
 from plaudit.functions.labels import SENTIMENTS, binary_label, three_class_label
@@ -22,9 +23,16 @@ from plaudit.sources.reports import small_table
 from plaudit.sources.tables import read_spread, read_stop_words, read_table
 
 
-def _examples(spark: SparkSession, data_dir: str, weights: dict[str, float], label=binary_label, **terms) -> DataFrame:
+def _examples(
+    spark: SparkSession,
+    data_dir: str,
+    splits: Mapping[str, float],
+    label: Callable[[Column], Column] = binary_label,
+    keep: Iterable[str] = (),
+    pairs: bool = False,
+) -> DataFrame:
     usable = usable_for_training(read_spread(spark, data_dir, "reviews"), label)
-    return split_examples(usable, ReviewTokenizer(read_stop_words(spark, data_dir), **terms), weights)
+    return split_examples(usable, ReviewTokenizer(read_stop_words(spark, data_dir), keep, pairs), splits)
 
 
 def count_svm_experiment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,12 @@ def read_businesses(
     return read_records(spark, path, schema, file_format)
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal a scan that has fewer partitions than there are cores out to all of them, ahead of costly work."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Unparsed ``raw_line`` values, with a ``line_id`` that sorts by file name and place in the file."""
     place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
