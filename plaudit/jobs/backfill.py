@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +22,9 @@ MONTHS_PER_STEP = 12
 # Spark's folder name for a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# The first day of a UTC month; ``None`` stands for the reviews without ``posted_at``.
-Month = date | None
+# The first day of a UTC month as Spark writes it; Python's dates cover fewer years than Spark's.
+# ``None`` stands for the reviews without ``posted_at``.
+Month = str | None
 
 
 def history_table(spark: SparkSession, path: str) -> AppendTable:
@@ -36,7 +36,7 @@ def finished_months(table: AppendTable) -> set[Month]:
     """The months that the table's finished steps hold."""
     names = (name for step in table.steps for name in Location(table.spark, table.folder(step)).children())
     values = (name.removeprefix("month_start=") for name in names if name.startswith("month_start="))
-    return {None if value == _NULL_PARTITION else date.fromisoformat(value) for value in values}
+    return {None if value == _NULL_PARTITION else value for value in values}
 
 
 def backfill(
@@ -54,8 +54,8 @@ def backfill(
     """
     table = history_table(reviews.sparkSession, path)
     dated = reviews.withColumn("month_start", utc_month("posted_at"))
-    months = {row.month_start for row in dated.select("month_start").distinct().collect()}
-    pending = sorted(months - finished_months(table), key=lambda month: month or date.max)
+    finished = finished_months(table)
+    pending = [month for month in _months_of(dated) if month not in finished]
     steps = [pending[start : start + months_per_step] for start in range(0, len(pending), months_per_step)]
 
     done = []
@@ -66,10 +66,16 @@ def backfill(
     return done
 
 
+def _months_of(dated: DataFrame) -> list[Month]:
+    """The months that have reviews, oldest first and ``None`` last."""
+    months = dated.select("month_start").distinct().orderBy(F.asc_nulls_last("month_start"))
+    return [month for (month,) in months.selectExpr("CAST(month_start AS string)").collect()]
+
+
 def _posted_in(months: Sequence[Month]) -> Column:
-    """Also bounds ``posted_at`` itself, which lets the scan skip the files of other periods."""
+    """Takes ascending months. It also bounds ``posted_at`` itself, so that the scan skips other periods' files."""
     condition = F.col("posted_at").isNull() if None in months else F.lit(False)
-    if dates := [month for month in months if month is not None]:
-        start, end = utc_midnight(F.lit(min(dates))), utc_midnight(F.add_months(F.lit(max(dates)), 1))
+    if dates := [F.expr(f"DATE '{month}'") for month in months if month is not None]:
+        start, end = utc_midnight(dates[0]), utc_midnight(F.add_months(dates[-1], 1))
         condition |= F.col("posted_at").between(start, end) & F.col("month_start").isin(dates)
     return condition

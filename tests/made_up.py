@@ -69,6 +69,13 @@ ODD_TEXTS = [
     "good " * 7_000 + "terrible " * 9_000,
 ]
 
+ODD_TIMES = [
+    datetime(2, 3, 4, tzinfo=timezone.utc),
+    datetime(1582, 10, 10, tzinfo=timezone.utc),
+    datetime(1969, 12, 31, 23, 59, 59, 999_999, tzinfo=timezone.utc),
+    datetime(9999, 12, 1, tzinfo=timezone.utc),
+]
+
 
 def at(hours: float) -> datetime:
     return START + timedelta(hours=hours)
@@ -126,7 +133,9 @@ def awkward_tables() -> dict[str, list[dict]]:
     rng = random.Random(7)
     words = [*TOY_VECTORS, "the", "soup", "it's", "we've", "BAD", "a", "abcd", "abcde", "zzzzzzzzz"]
     ratings = [None, math.nan, 0.0, 1.0, 1.5, 2.0, 2.2, 2.5, 3.0, 3.2, 3.5, 3.6, 4.0, 5.0, 5.0, 6.0, math.inf]
-    listed = ["B1", *(f"b{number}" for number in range(1, 30))]
+    # The last two ids sort one way by code point and the other way in UTF-16.
+    listed = ["B1", "", " b1", "\N{FULLWIDTH LATIN SMALL LETTER B}", "\N{GRINNING FACE}"]
+    listed += [f"b{number}" for number in range(1, 26)]
     reviewed = [*listed[:25], *["b1"] * 12, *["unlisted"] * 4, *[None] * 4]
 
     def sometimes_null(value):
@@ -139,6 +148,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         return dict(text=some_text(), business_id=rng.choice(reviewed), stars=rng.choice(ratings))
 
     reviews = [review(f"-odd{number}", text, stars=1.0 + number % 5) for number, text in enumerate(ODD_TEXTS)]
+    reviews += [review(f"when{number}", BAD, posted_at=moment) for number, moment in enumerate(ODD_TIMES * 3)]
     for number in range(400):
         hours = rng.choice([rng.randrange(24 * 14), rng.randrange(24 * 400), rng.randrange(20) * 24])
         times = dict(posted_at=at(hours), received_at=at(hours + rng.choice([0, 24, 24.001, 2000])))

@@ -12,7 +12,8 @@ from plaudit.models.svm import Setting
 from plaudit.operators.sampling import EmptyClassError
 from plaudit.sources.records import read_reviews
 from plaudit.sources.reports import read_report, small_table, write_report
-from plaudit.streaming import dashboards
+from plaudit.sources.stored import KeyedTable
+from plaudit.streaming import bursts, dashboards, edit_counts, files
 from tests import made_up
 from tests.comparison import as_tuples
 from tests.made_up import BAD, GOOD, PLAIN, as_frame, business, learnable_reviews, review, write_json_lines
@@ -136,6 +137,37 @@ def test_jobs_that_keep_a_table(spark, run, empty_dir, tmp_path):
     assert dashboards.daily_table(spark, f"{tmp_path}/days").read().first()[1:] == (0, 5, 0, 0)
 
 
+@pytest.mark.parametrize(
+    "job, inputs, read, n_rows",
+    [
+        ("stream-scores", dict(lines=REVIEWS), files.read_scored, 5),
+        ("stream-f1", dict(reviews=REVIEWS), dashboards.window_f1_table, 4),
+        ("stream-states", dict(reviews=REVIEWS, businesses=BUSINESSES), dashboards.state_table, 4),
+        ("stream-leaders", dict(reviews=REVIEWS, businesses=BUSINESSES), dashboards.leader_table, 3),
+        ("stream-bursts", dict(reviews=REVIEWS), bursts.runs_table, 1),
+        ("stream-edits", dict(edits=[made_up.edit(1, "a", 0)]), edit_counts.counts_table, 1),
+    ],
+)
+def test_streams(spark, run, empty_dir, tmp_path, set_conf, job, inputs, read, n_rows):
+    set_conf("spark.sql.shuffle.partitions", "2")
+    run(job, model=empty_dir, table=tmp_path / "table", **inputs)
+    stored = read(spark, f"{tmp_path}/table")
+    assert (stored.read() if isinstance(stored, KeyedTable) else stored).count() == n_rows
+
+
+@pytest.mark.parametrize(
+    "job, inputs, n_rows",
+    [
+        ("ingest-reviews", dict(lines=REVIEWS), 6),
+        ("ingest-businesses", dict(lines=BUSINESSES * 2), 2),
+        ("prepare", dict(reviews=REVIEWS), 4),
+    ],
+)
+def test_loading_jobs(spark, run, tmp_path, job, inputs, n_rows):
+    run(job, output=tmp_path / "out", **inputs)
+    assert spark.read.parquet(f"{tmp_path}/out").count() == n_rows
+
+
 def test_a_reloaded_classifier_gives_the_same_margins(spark, tmp_path):
     reviews = as_frame(spark, "reviews", learnable_reviews(30))
     model = training.save_classifier(reviews, ["food"], f"{tmp_path}/model", setting=Setting(max_iter=5))

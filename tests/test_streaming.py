@@ -6,8 +6,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from plaudit.models.frozen import FrozenModel
+from plaudit.models.heads import linear_head
 from plaudit.sources import schemas
 from plaudit.sources.records import stream_lines, stream_records
+from plaudit.sources.tables import read_table
 from plaudit.streaming import bursts, dashboards, edit_counts, files
 from tests.comparison import as_tuples
 from tests.failures import crash_after_marker, crash_before_marker
@@ -128,3 +131,29 @@ def test_edits_take_back_what_they_replace(spark, toy_model, deliver):
         schema=schemas.REVIEW_EDITS,
     )
     assert as_tuples(edit_counts.counts_table(spark, path).read()) == [("b1", 2, 0, 0), ("b2", 0, 1, 0)]
+
+
+def test_vectors_too_large_to_broadcast_work_batch_by_batch_or_are_refused(spark, empty_dir, tmp_path):
+    head = linear_head(read_table(spark, empty_dir, "sentiment_head"))
+    model = FrozenModel(read_table(spark, empty_dir, "word_vectors"), head, max_broadcast_bytes=10)
+    inbox, path = tmp_path / "inbox", str(tmp_path / "table")
+    write_json_lines(inbox / "first.json", [review("a", BAD)])
+
+    files.start_scoring(stream_lines(spark, str(inbox)), model, path).awaitTermination()
+    assert files.read_scored(spark, path).first()[:2] == ("a", "negative")
+    with pytest.raises(ValueError, match="too large to broadcast"):
+        dashboards.start_daily(stream_records(spark, str(inbox), schemas.REVIEWS), model, f"{tmp_path}/days")
+
+
+def test_with_an_interval_a_stream_keeps_running(spark, toy_model, tmp_path):
+    inbox, path = tmp_path / "inbox", str(tmp_path / "table")
+    inbox.mkdir()
+    query = files.start_scoring(stream_lines(spark, str(inbox)), toy_model, path, interval="100 milliseconds")
+    try:
+        for n_delivered, name in enumerate(["first", "second"], start=1):
+            as_frame(spark, "reviews", [review(name)]).coalesce(1).write.json(f"{tmp_path}/{name}")
+            (tmp_path / name).rename(inbox / name)
+            query.processAllAvailable()
+            assert files.read_scored(spark, path).count() == n_delivered
+    finally:
+        query.stop()
