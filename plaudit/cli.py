@@ -225,6 +225,7 @@ COMMANDS = {
 
 
 def build_parser() -> ArgumentParser:
+    """A subcommand for each of ``COMMANDS``, named after its function and described by its docstring."""
     parser = ArgumentParser(prog="plaudit", description="Sentiment analytics for customer reviews.")
     subcommands = parser.add_subparsers(required=True, metavar="job")
     for job, options in COMMANDS.items():

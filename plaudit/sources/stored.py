@@ -25,6 +25,8 @@ _ROWS, _CHANGES = "rows", "changes"
 
 
 class Step(NamedTuple):
+    """One finished write. The attempt keeps its folder apart from those of failed tries."""
+
     number: int
     kind: str
     attempt: str
@@ -51,9 +53,11 @@ class StoredTable:
 
     @property
     def next_number(self) -> int:
+        """The lowest number that a new step can have."""
         return self.steps[-1].number + 1 if self.steps else 0
 
     def folder(self, step: Step) -> str:
+        """Where a step's Parquet files lie."""
         return f"{self.path}/step={step.name}"
 
     def unused_folders(self) -> list[str]:
@@ -88,6 +92,7 @@ class AppendTable(StoredTable):
         self._write(number, _ROWS, rows.select(self.columns), partition_by)
 
     def read(self) -> DataFrame:
+        """The rows of all finished steps."""
         return self._scan(self.steps).select(self.columns)
 
 

@@ -16,6 +16,7 @@ MIN_TEXT_TASK_BYTES = 512 << 10
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table."""
     return f"{data_dir}/{name}.parquet"
 
 

@@ -1,8 +1,4 @@
-"""Live rollups of a stream of reviews.
-
-None has a watermark: a review counts however late it arrives. Each ``start_`` function has a ``_table``
-function beside it that opens what it stores.
-"""
+"""Live rollups of a stream of reviews. None has a watermark: a review counts however late it arrives."""
 
 from __future__ import annotations
 
@@ -25,6 +21,7 @@ FIRST_MONDAY = "4 days"
 
 
 def daily_table(spark: SparkSession, path: str) -> KeyedTable:
+    """What ``start_daily`` stores."""
     schema = "posted_day date, negative long, neutral long, positive long, n_late long"
     return KeyedTable(spark, path, schema, key=["posted_day"])
 
@@ -39,6 +36,7 @@ def start_daily(reviews: DataFrame, model: FrozenModel, path: str, interval: str
 
 
 def window_f1_table(spark: SparkSession, path: str) -> KeyedTable:
+    """What ``start_window_f1`` stores."""
     return KeyedTable(spark, path, "window_start date, n_reviews long, f1_score double", key=["window_start"])
 
 
@@ -57,6 +55,7 @@ def start_window_f1(
 
 
 def state_table(spark: SparkSession, path: str) -> KeyedTable:
+    """What ``start_states`` stores."""
     return KeyedTable(spark, path, "state string, sentiment string, n_reviews long", key=["state", "sentiment"])
 
 
@@ -76,6 +75,7 @@ def start_states(
 
 
 def leader_table(spark: SparkSession, path: str) -> KeyedTable:
+    """What ``start_leaders`` stores."""
     schema = "polarity string, rank_no int, business_id string, business_name string, n_reviews long"
     return KeyedTable(spark, path, schema, key=["polarity", "rank_no"])
 

@@ -189,6 +189,7 @@ def test_timestamps_without_an_offset_are_utc(spark, tmp_path):
 
 
 def test_reports_survive_awkward_text(spark, tmp_path):
-    rows = list(enumerate([None, "", " padded ", 'a "quote", a comma', "two\nlines", "back\\slash\\", '\\"']))
+    texts = [None, "", " padded ", 'a "quote", a comma', "two\nlines", "a\r\nb", "a\rb", "back\\slash\\", '\\"', '""']
+    rows = list(enumerate(texts))
     write_report(small_table(spark, rows, "n int, text string"), f"{tmp_path}/report")
     assert read_report(spark, f"{tmp_path}/report", "n int, text string").collect() == rows
