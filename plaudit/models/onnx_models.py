@@ -34,15 +34,11 @@ class OnnxEncoder:
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._window = window
+        self._text_tokens_per_window = window - self._tokenizer.num_special_tokens_to_add(False)
         self._windows_per_run = windows_per_run
 
     def __call__(self, texts: list[str]) -> np.ndarray:
-        windows = [
-            (text_no, part.ids)
-            for text_no, whole in enumerate(self._tokenizer.encode_batch_fast(texts))
-            for part in ([whole] if len(whole) <= self._window else self._cut(texts[text_no]))
-        ]
+        windows = [(text_no, ids) for text_no, text in enumerate(texts) for ids in self._windows(text)]
         # Windows of similar length run together, so that little is spent on padding.
         windows.sort(key=lambda window: len(window[1]))
         text_no, ids = zip(*windows)
@@ -54,18 +50,19 @@ class OnnxEncoder:
         np.add.at(totals, list(text_no), vectors * lengths[:, None])
         return totals / np.bincount(text_no, lengths)[:, None]
 
-    def _cut(self, text: str) -> list:
-        """A long text as consecutive encodings that each fit the window with their special tokens."""
-        encoding = self._tokenizer.encode(text, add_special_tokens=False)
-        encoding.truncate(self._window - self._tokenizer.num_special_tokens_to_add(False))
+    def _windows(self, text: str) -> list[np.ndarray]:
+        """The text's token ids, in consecutive parts that each fit the window with their special tokens."""
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        # This loses nothing: the tokens beyond the first window move to ``overflowing``.
+        encoding.truncate(self._text_tokens_per_window)
         encoding = self._tokenizer.post_process(encoding)
-        return [encoding, *encoding.overflowing]
+        return [np.array(part.ids, dtype=np.int32) for part in (encoding, *encoding.overflowing)]
 
-    def _run(self, windows: tuple[list[int], ...]) -> np.ndarray:
+    def _run(self, windows: tuple[np.ndarray, ...]) -> np.ndarray:
         lengths = np.array([len(window) for window in windows])
         mask = np.arange(max(lengths.max(), 1)) < lengths[:, None]
         ids = np.zeros(mask.shape, dtype=np.int64)
-        ids[mask] = [token for window in windows for token in window]
+        ids[mask] = np.concatenate(windows)
         inputs = {"input_ids": ids, "attention_mask": mask.astype(np.int64), "token_type_ids": np.zeros_like(ids)}
         output = self._session.run(None, {name: inputs[name] for name in self._input_names})[0]
         if output.ndim == 2:
