@@ -47,34 +47,35 @@ def collect_within(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> pa
 
 
 def lookup_join(
-    facts: DataFrame, dimension: DataFrame, key: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    facts: DataFrame, dimension: DataFrame, key: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES, how: str = "inner"
 ) -> DataFrame:
-    """An inner join that broadcasts the dimension if its measured size allows, and is salted otherwise.
+    """An inner, left or anti join that broadcasts the dimension if its measured size allows, and is salted otherwise.
 
     Measuring reads the dimension, so materialize one that is costly to compute.
     """
     if measure_bytes(dimension) <= max_broadcast_bytes:
-        return facts.join(F.broadcast(dimension), key)
-    return salted_join(facts, dimension, key)
+        return facts.join(F.broadcast(dimension), key, how)
+    return salted_join(facts, dimension, key, how)
 
 
-def salted_join(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """An inner shuffle join that spreads each of the most frequent keys over all shuffle partitions.
+def salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """A shuffle join that spreads null and each of the most frequent keys over all shuffle partitions.
 
     The salt is the number of the partition that a fact comes from. Unlike a hash of its columns that
     also spreads identical rows, and unlike a random number it is the same when a task is run again.
     """
-    facts = facts.where(F.col(key).isNotNull())
     n_partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    most_frequent = facts.groupBy(key).count().orderBy(F.desc("count"), key).limit(SALTED_KEYS)
+    known = F.col(key).isNotNull()
+    most_frequent = facts.where(known).groupBy(key).count().orderBy(F.desc("count"), key).limit(SALTED_KEYS)
     hot = F.broadcast(materialize(most_frequent.select(key, F.lit(n_partitions).alias("_salts"))))
+    n_salts = F.coalesce("_salts", F.when(known, 1).otherwise(n_partitions))
 
-    def salted(rows: DataFrame, salt: str) -> DataFrame:
-        return rows.join(hot, key, "left").withColumn("_salt", F.expr(salt)).drop("_salts")
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.join(hot, key, "left").withColumn("_salt", salt).drop("_salts")
 
-    spread = salted(facts, "spark_partition_id() % coalesce(_salts, 1)")
-    copies = salted(dimension, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-    return spread.join(copies.hint("merge"), [key, "_salt"]).drop("_salt")
+    spread = salted(facts, F.spark_partition_id() % n_salts)
+    copies = salted(dimension, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return spread.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
 def restrict_to(table: DataFrame, keys: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:

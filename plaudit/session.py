@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
-from collections.abc import Iterator
+import weakref
+import zipfile
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from pathlib import Path
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from plaudit.sources.files import Location
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
@@ -22,6 +29,8 @@ SQL_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_contexts_with_package: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+
 
 def build_session(app_name: str = "plaudit", settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session. ``SQL_DEFAULTS`` apply unless ``settings`` or the cluster's configuration name them."""
@@ -60,6 +69,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, of which later steps read only the columns and parts they need."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, purpose)
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let tasks import this package on executors where it is not installed."""
+    if spark.sparkContext in _contexts_with_package:
+        return
+    package, content = Path(__file__).parent, io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+    path = f"{scratch_path(spark, 'package')}.zip"
+    Location(spark, path).create(content.getvalue())
+    spark.sparkContext.addPyFile(path)
+    _contexts_with_package.add(spark.sparkContext)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. They keep their lineage, so a lost part is recomputed."""
