@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plaudit.session import materialize
-from plaudit.sources.reports import small_table
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
@@ -31,18 +32,15 @@ def running_totals(
     """
     ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
     subtotals = ranges.groupBy("_range").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-
-    totals, starts = dict.fromkeys(amounts, 0), []
-    for subtotal in sorted(subtotals.collect()):
-        starts.append((subtotal["_range"], *totals.values()))
-        totals = {name: total + subtotal[name] for name, total in totals.items()}
-    schema = ", ".join(["_range int", *(f"_before_{name} long" for name in amounts)])
-
+    by_range = {subtotal["_range"]: subtotal for subtotal in subtotals.collect()}
+    n_ranges = max(by_range, default=0) + 1
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = [
-        (F.col(f"_before_{name}") + F.sum(amount).over(so_far)).alias(name) for name, amount in amounts.items()
-    ]
+
+    totals, running = {}, []
+    for name, amount in amounts.items():
+        sums = (by_range[number][name] if number in by_range else 0 for number in range(n_ranges))
+        *starts, totals[name] = itertools.accumulate(sums, initial=0)
+        before = F.get(F.from_json(F.lit(json.dumps(starts)), "array<long>"), "_range")
+        running.append((before + F.sum(amount).over(so_far)).alias(name))
     # The window's own hash partitioning would put several ranges into some tasks and none into others.
-    one_per_task = ranges.repartitionById(max(len(starts), 1), "_range")
-    started = one_per_task.join(F.broadcast(small_table(rows.sparkSession, starts, schema)), "_range")
-    return started.select(*rows.columns, *running), totals
+    return ranges.repartitionById(n_ranges, "_range").select(*rows.columns, *running), totals
