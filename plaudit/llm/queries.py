@@ -10,18 +10,50 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaudit.llm import decontamination, repeated_text, token_store
+from plaudit.llm import (
+    decontamination,
+    licenses,
+    mixing,
+    near_duplicates,
+    personal_data,
+    personal_examples,
+    quality,
+    repeated_text,
+    similar_vectors,
+    token_store,
+    url_filter,
+)
 from plaudit.session import scratch_path
 from plaudit.sources.tables import table_path
 
 TOKENIZER_NAME = "word_bpe_49k.json"
 
+URL_RULES = (
+    (url_filter.ALLOW, "com", "/"),
+    (url_filter.BLOCK, "example.com", "/en/"),
+    (url_filter.ALLOW, "www.example.com", "/en/"),
+    (url_filter.BLOCK, "net", "/es/"),
+    (url_filter.BLOCK, "net", "/fr/"),
+)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector, its links at a cosine of 0.9 or more, its component, and whether it is the one to keep."""
+    return similar_vectors.link_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the words taken by a mix of the corpus's size whose sources weigh 5, 2 and 1 in turn."""
+    plan = mixing.plan_mix(read_table(spark, data_dir, "documents"))
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words lie in ten-word windows of the benchmark, and of which items."""
     docs, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
@@ -35,6 +67,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its class of texts whose five-word shingles overlap by 0.8 or more, and whether it is kept."""
+    return near_duplicates.duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
 def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, where its tokens lie in a newly written token store, and their checksum."""
     return write_and_verify_tokens(read_table(spark, data_dir, "documents"))
@@ -64,5 +101,51 @@ def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, counts and a digest of what the strict rules find, and all spans, with those the model adds."""
+
+    def listed(spans: str) -> Column:
+        items = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(items, ",")
+
+    def n_strict(kind: str) -> Column:
+        return _count(F.filter("strict_spans", lambda span: span["kind"] == kind)).alias(f"n_{kind}")
+
+    detector = personal_data.fit_detector(personal_examples.made_up_examples(spark))
+    return detector.find(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *map(n_strict, ("email", "ip", "card", "phone")),
+        F.sha2(listed("strict_spans"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its probability of being good, from a model that has not seen the held-out third's labels."""
+    docs = read_table(spark, data_dir, "documents")
+    model = quality.fit_quality_model(docs, training_labels(spark, data_dir))
+    scored = docs.select("doc_id", _is_held_out().alias("held_out"), model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= quality.KEEP_FROM).cast("int"))
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels without the third that is held out for evaluation."""
+    return read_table(spark, data_dir, "labels").where(~_is_held_out())
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, the longest of ``URL_RULES`` that fits it, and its verdict with its aliases considered."""
+    return url_filter.filter_urls(read_table(spark, data_dir, "pages"), url_filter.rule_table(spark, URL_RULES))
+
+
+def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its known licence sentences, the licences they state and the most restrictive category."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
+
+
 def _count(values: Column | str) -> Column:
     return F.size(values).cast("long")
