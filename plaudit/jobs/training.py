@@ -7,9 +7,10 @@ from collections.abc import Iterable
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plaudit.models.batches import LinearHead
-from plaudit.models.experiments import Experiment, run_prepared, split_examples
+from plaudit.models.experiments import Experiment, evaluate_held_out, run_prepared, split_examples
 from plaudit.models.fitting import fit_side_by_side
 from plaudit.models.frozen import embed
 from plaudit.models.heads import fit_linear_head, linear_head_table
@@ -18,21 +19,26 @@ from plaudit.models.text_features import CountFeatures, Features, ReviewTokenize
 from plaudit.operators.cleaning import drop_incomplete, usable_for_training, with_text
 from plaudit.operators.features import term_hasher
 from plaudit.operators.sampling import undersample
-from plaudit.session import materialize
+from plaudit.session import materialize, store
 from plaudit.sources.files import Location
 from plaudit.sources.reports import metrics_table, small_table, write_report
 from plaudit.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
-TRAINING_TABLE = "review_id string, label int, tokens array<string>, split string"
+TRAINING_TABLE = "review_id string, label int, tokens array<string>, text string, split string"
+PREDICTIONS = "review_id string, split string, text string, label int, count_prediction int, tfidf_prediction int"
 EVALUATION = "branch string, split string, f1_score double, tn long, fp long, fn long, tp long"
 
 
 def write_training_table(reviews: DataFrame, stop_words: Iterable[str], output: str) -> int:
-    """Store the usable reviews labelled, tokenized and partitioned by split. Returns how many were dropped."""
-    examples = split_examples(usable_for_training(reviews), ReviewTokenizer(stop_words))
-    examples.write.parquet(output, partitionBy="split")
+    """Store the usable reviews labelled, tokenized and partitioned by split. Returns how many were dropped.
+
+    The tokenizer is saved with the table, so that a model trained from it treats new text the same way.
+    """
+    tokenizer = ReviewTokenizer(stop_words)
+    split_examples(usable_for_training(reviews), tokenizer).write.parquet(output, partitionBy="split")
+    tokenizer.save(f"{output}/_tokenizer")
     n_kept = read_training_table(reviews.sparkSession, output).count()
     n_dropped = reviews.count() - n_kept
     log.info("kept %d reviews and dropped %d that are incomplete or have no valid rating", n_kept, n_dropped)
@@ -44,9 +50,14 @@ def read_training_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TRAINING_TABLE).parquet(path)
 
 
+def tokenizer_of(training_table: str) -> ReviewTokenizer:
+    """The tokenizer that made a stored training table."""
+    return ReviewTokenizer.load(f"{training_table}/_tokenizer")
+
+
 def train_and_report(
-    reviews: DataFrame,
-    stop_words: Iterable[str],
+    examples: DataFrame,
+    tokenizer: ReviewTokenizer,
     output: str,
     counts: CountFeatures = CountFeatures(),
     tfidf: TfidfFeatures = TfidfFeatures(),
@@ -54,26 +65,33 @@ def train_and_report(
 ) -> None:
     """Tune a count-vector classifier (``cv``) and an undersampled TF-IDF one (``tfidf``) on one split.
 
-    The new folder ``output`` receives:
+    ``examples`` are a training table or the result of ``split_examples``. The new folder ``output`` receives:
 
     - ``metrics`` (CSV): each branch's winning penalty and iteration limit, and its test F1.
     - ``evaluation`` (CSV): each branch's F1 and confusion counts on validation and test.
+    - ``predictions`` (Parquet): the validation and test rows with text, label and both predictions.
     - ``model``: the TF-IDF classifier, for ``classify_with_saved``.
     """
-    spark = reviews.sparkSession
+    spark = examples.sparkSession
     Location(spark, output).require_absent()
-    tokenizer = ReviewTokenizer(stop_words)
-    examples = split_examples(usable_for_training(reviews), tokenizer)
-    prepared = materialize(term_hasher(tfidf.size).transform(examples))
+    is_held_out = F.col("split") != "train"
+    hashed = term_hasher(tfidf.size).transform(examples.withColumn("text", F.when(is_held_out, F.col("text"))))
+    prepared = store(hashed, "examples", ["split"])
 
     def run(features: Features) -> Experiment:
         return run_prepared(prepared, features, balance=features is tfidf, search=search)
 
     branches = dict(zip(("cv", "tfidf"), fit_side_by_side(run, (counts, tfidf), spark, prepared.count())))
 
+    columns, held_out = {"cv": "count_prediction", "tfidf": "tfidf_prediction"}, prepared.where(is_held_out)
+    for branch, experiment in branches.items():
+        held_out = experiment.with_prediction(held_out, columns[branch])
+    held_out.select("review_id", "split", "text", "label", *columns.values()).write.parquet(f"{output}/predictions")
+
     metrics, evaluation = {}, []
     for branch, experiment in branches.items():
-        cards = experiment.evaluate()
+        predictions = read_predictions(spark, output).withColumnRenamed(columns[branch], "prediction")
+        cards = evaluate_held_out(experiment.name, predictions)
         metrics[f"best_{branch}_regParam"] = experiment.tuned.best.reg_param
         metrics[f"best_{branch}_maxIter"] = experiment.tuned.best.max_iter
         metrics[f"{branch}_f1_score"] = cards["test"].f1 if "test" in cards else None
@@ -86,6 +104,11 @@ def train_and_report(
     write_report(metrics_table(spark, metrics), f"{output}/metrics")
 
 
+def read_predictions(spark: SparkSession, output: str) -> DataFrame:
+    """The held-out rows that ``train_and_report`` wrote."""
+    return spark.read.schema(PREDICTIONS).parquet(f"{output}/predictions")
+
+
 def save_tfidf_features(
     reviews: DataFrame, stop_words: Iterable[str], path: str, tfidf: TfidfFeatures = TfidfFeatures()
 ) -> None:

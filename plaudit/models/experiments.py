@@ -20,7 +20,7 @@ from plaudit.operators.sampling import (
     in_balanced_sample,
     require_all_classes,
 )
-from plaudit.session import materialize
+from plaudit.session import store
 
 log = logging.getLogger(__name__)
 
@@ -39,12 +39,18 @@ class Experiment:
         """Measure and log the F1 and the confusion matrix of each held-out split."""
         return evaluate_held_out(self.name, self.predictions)
 
+    def with_prediction(self, prepared: DataFrame, name: str) -> DataFrame:
+        """Add the winning model's class to prepared rows, as the column ``name``."""
+        predicted = self.tuned.model.transform(self.featurizer.transform(prepared))
+        return predicted.select(*prepared.columns, F.col("prediction").alias(name))
+
 
 def split_examples(
     usable: DataFrame, tokenizer: ReviewTokenizer, weights: Mapping[str, float] = TRAIN_VALIDATION_TEST
 ) -> DataFrame:
-    """Labelled reviews as ``(review_id, label, tokens, split)``, the input of every experiment."""
-    return assign_split(tokenizer.transform(usable).select("review_id", "label", "tokens"), weights=weights)
+    """Labelled reviews as ``(review_id, label, tokens, split, text)``, the input of every experiment."""
+    examples = assign_split(tokenizer.transform(usable), weights=weights)
+    return examples.select("review_id", "label", "tokens", "split", "text")
 
 
 def run_experiment(examples: DataFrame, features: Features, balance: bool, search: Search = Search()) -> Experiment:
@@ -53,7 +59,8 @@ def run_experiment(examples: DataFrame, features: Features, balance: bool, searc
     Only train rows shape the features, and only they are undersampled, so the held-out splits keep
     their true class shares. Raises ``EmptyClassError`` if a label has no train rows.
     """
-    return run_prepared(materialize(features.prepare(examples)), features, balance, search)
+    prepared = store(features.prepare(examples.drop("text")), "examples", ["split"])
+    return run_prepared(prepared, features, balance, search)
 
 
 def run_prepared(prepared: DataFrame, features: Features, balance: bool, search: Search = Search()) -> Experiment:

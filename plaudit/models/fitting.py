@@ -4,19 +4,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from plaudit.session import Item, Result, side_by_side
+
 # With fewer rows a task costs more to start and to merge than to compute; with more, too much to redo.
 MIN_ROWS_PER_TASK = 200_000
 MAX_ROWS_PER_TASK = 2_000_000
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 
 def fit_partitions(spark: SparkSession, n_rows: int) -> int:
     """How many partitions a fit on this many rows should have: one per core, within the limits above."""
@@ -32,6 +28,4 @@ def fit_side_by_side(
     Each fit caches its own copy of its rows, so large ones run only two at a time.
     """
     at_a_time = max(2, math.ceil(spark.sparkContext.defaultParallelism / fit_partitions(spark, n_rows)))
-    with ThreadPoolExecutor(at_a_time) as pool:
-        fits = [pool.submit(inheritable_thread_target(spark)(fit), item) for item in items]
-        return [finished.result() for finished in fits]
+    return side_by_side(fit, items, spark, at_a_time)

@@ -16,9 +16,6 @@ from plaudit.models.linear import LinearModel
 
 Solver = Callable[[DataFrame, float, int, float], tuple[LinearModel, int]]
 
-# From this many examples on, the passes over the data are what a fit costs.
-MANY_EXAMPLES = 100_000
-
 # The ``k`` of ``smoothed_hinge``.
 HINGE_SHARPNESS = 100.0
 
@@ -59,8 +56,3 @@ def smoothed_hinge(examples: DataFrame, penalty: float, max_iter: int, tolerance
 
 
 SOLVERS = {"linear-svc": linear_svc, "smoothed-hinge": smoothed_hinge}
-
-
-def solver_for(n_examples: int) -> Solver:
-    """The solver that suits this many examples. Fits that are to be compared should share one."""
-    return smoothed_hinge if n_examples >= MANY_EXAMPLES else linear_svc

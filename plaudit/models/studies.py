@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -11,11 +12,10 @@ from pyspark.sql import functions as F
 from plaudit.functions.metrics import binary_outcomes, weighted_f1
 from plaudit.models.fitting import fit_side_by_side
 from plaudit.models.linear import LinearModel
-from plaudit.models.solvers import solver_for
 from plaudit.models.svm import merge_equal_examples, train_svm
 from plaudit.models.text_features import CountFeatures, Features, TfidfFeatures
-from plaudit.operators.sampling import class_sizes, in_balanced_sample, in_sample, require_all_classes
-from plaudit.session import materialize
+from plaudit.operators.sampling import class_sizes, fold_number, in_balanced_sample, in_sample, require_all_classes
+from plaudit.session import materialize, store
 from plaudit.sources.reports import small_table
 
 TRAIN, TEST = "split = 'train'", "split = 'test'"
@@ -56,7 +56,7 @@ def compare_features(examples: DataFrame, candidates: Sequence[Features] = COMPA
     """The test outcomes of each kind of features, with and without undersampling the train split."""
     tokenized = materialize(examples)
     sizes = class_sizes(tokenized.where(TRAIN))
-    is_balanced, solver = in_balanced_sample(sizes), solver_for(sum(sizes))
+    is_balanced = in_balanced_sample(sizes)
 
     def featurize(features: Features) -> DataFrame:
         prepared = features.prepare(tokenized)
@@ -70,7 +70,7 @@ def compare_features(examples: DataFrame, candidates: Sequence[Features] = COMPA
         train = featurized[features].where(TRAIN)
         train = train.where(is_balanced) if balanced else train
         train = materialize(merge_equal_examples(train)) if features.repeats_vectors else train
-        model = train_svm(train, solver=solver)
+        model = train_svm(train)
         outcomes = model.transform(featurized[features].where(TEST)).agg(*binary_outcomes(), weighted_f1(2))
         return (features.name, balanced, *outcomes.first())
 
@@ -90,7 +90,7 @@ def learning_curve(
         train = prepared.where(TRAIN).where(in_sample(percentage / 100))
         require_all_classes(class_sizes(train))
         featurizer = features.fit(train)
-        model = train_svm(featurizer.transform(train), solver=solver_for(n_examples))
+        model = train_svm(featurizer.transform(train))
         (n_train, train_f1), (n_test, test_f1) = (
             model.transform(featurizer.transform(rows)).agg(F.count("*"), weighted_f1(2)).first()
             for rows in (train, prepared.where(TEST))
@@ -116,7 +116,7 @@ def validate_out_of_time(examples: DataFrame, features: Features = TfidfFeatures
     def run(year: int) -> tuple:
         earlier = prepared.where(F.col("year") < year)
         featurizer = features.fit(earlier)
-        model = train_svm(featurizer.transform(earlier), solver=solver_for(n_examples))
+        model = train_svm(featurizer.transform(earlier))
         predictions = model.transform(featurizer.transform(prepared.where(F.col("year") == year)))
         tp, fp, fn, tn, f1 = predictions.agg(*binary_outcomes(), weighted_f1(2)).first()
         return year, sum(row["count"] for row in sizes if row.year < year), tp + fn, fp + tn, tp, tn, f1
@@ -124,3 +124,31 @@ def validate_out_of_time(examples: DataFrame, features: Features = TfidfFeatures
     rows = fit_side_by_side(run, testable, examples.sparkSession, n_examples)
     schema = "test_year int, n_train long, n_positive long, n_negative long, tp long, tn long, f1_score double"
     return small_table(examples.sparkSession, rows, schema)
+
+
+def compare_with_frozen(examples: DataFrame, n_folds: int = 3, features: Features = TfidfFeatures()) -> DataFrame:
+    """The outcomes of two models on ``(review_id, label, tokens, frozen)`` rows, where ``frozen`` is a prediction.
+
+    The ``trained`` model predicts each fold from the undersampled other folds, so it too has seen none of the
+    rows that it is judged on. ``only_right`` counts the rows that the other model gets wrong and this one right.
+    """
+    prepared = store(features.prepare(examples).withColumn("fold", fold_number(n_folds)), "folds", ["fold"])
+
+    def predict(fold: int) -> DataFrame:
+        others = prepared.where(F.col("fold") != fold)
+        balanced = others.where(in_balanced_sample(class_sizes(others)))
+        featurizer = features.fit(others)
+        model = train_svm(featurizer.transform(balanced))
+        return model.transform(featurizer.transform(prepared.where(F.col("fold") == fold)))
+
+    folds = fit_side_by_side(predict, range(n_folds), examples.sparkSession, prepared.count())
+    verdicts = reduce(DataFrame.union, folds).selectExpr(
+        "label", "stack(2, 'trained', prediction, frozen, 'frozen', frozen, prediction) AS (model, prediction, rival)"
+    )
+    return verdicts.groupBy("model").agg(
+        F.expr("count_if(label = 1) AS n_positive"),
+        F.expr("count_if(label = 0) AS n_negative"),
+        *binary_outcomes(),
+        weighted_f1(2).alias("f1_score"),
+        F.expr("count_if(prediction = label AND rival != label) AS only_right"),
+    )

@@ -8,13 +8,13 @@ from itertools import product
 from statistics import fmean
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from plaudit.functions.metrics import weighted_f1
 from plaudit.models.fitting import fit_partitions, fit_side_by_side
 from plaudit.models.linear import LinearModel
-from plaudit.models.solvers import Solver, solver_for
+from plaudit.models.solvers import Solver, linear_svc
 from plaudit.operators.sampling import fold_number, require_all_classes
 from plaudit.session import materialize
 
@@ -30,16 +30,13 @@ class Setting(NamedTuple):
 
 @dataclass(frozen=True)
 class Search:
-    """A cross-validated search over all pairs of penalty and iteration limit.
-
-    Without a ``solver``, the number of examples decides.
-    """
+    """A cross-validated search over all pairs of penalty and iteration limit."""
 
     reg_params: Sequence[float] = (0.01, 0.1)
     max_iters: Sequence[int] = (10, 100, 1000)
     n_folds: int = 3
     tolerance: float = DEFAULT_TOLERANCE
-    solver: Solver | None = None
+    solver: Solver = linear_svc
 
 
 @dataclass(frozen=True)
@@ -52,34 +49,33 @@ class TunedSvm:
 
 
 class _TrainingSet:
-    """Rows to fit SVMs on. An optional ``copies`` column says how many equal examples a row stands for."""
-
-    def __init__(self, examples: DataFrame):
-        examples = _with_copies(examples).select("label", "features", "copies")
-        self.n_rows, squares, *sizes = examples.selectExpr(
-            "count(*)",
-            "sum(pow(copies, 2))",
-            *(f"coalesce(sum(if(label = {label}, copies, 0)), 0)" for label in (0, 1)),
-        ).first()
+    """Rows to fit SVMs on, with their ``_tallies``. ``copies`` says how many equal examples a row stands for."""
+
+    def __init__(self, examples: DataFrame, tallies: Sequence[Row]):
+        sizes = [sum(tally.copies for tally in tallies if tally.label == label) for label in (0, 1)]
         require_all_classes(sizes)
-        self.n_examples = sum(sizes)
-        self._examples = examples.coalesce(fit_partitions(examples.sparkSession, self.n_rows))
+        self.n_rows = sum(tally.n_rows for tally in tallies)
+        n_partitions = fit_partitions(examples.sparkSession, self.n_rows)
+        self._examples = examples.select("label", "features", "copies").coalesce(n_partitions)
         # MLlib's variance takes weights for reliabilities. This factor restores the penalty for counts.
-        self._penalty_scale = (self.n_examples - squares / self.n_examples) / (self.n_examples - 1)
+        n_examples, squares = sum(sizes), sum(tally.squares for tally in tallies)
+        self._penalty_scale = (n_examples - squares / n_examples) / (n_examples - 1)
 
     def fit(self, setting: Setting, tolerance: float, solver: Solver) -> tuple[LinearModel, int]:
         return solver(self._examples, setting.reg_param * self._penalty_scale, setting.max_iter, tolerance)
 
 
+def _tallies(examples: DataFrame, *by: str) -> list[Row]:
+    sums = ("count(*) AS n_rows", "sum(copies) AS copies", "sum(pow(copies, 2)) AS squares")
+    return examples.groupBy(*by, "label").agg(*map(F.expr, sums)).collect()
+
+
 def train_svm(
-    examples: DataFrame,
-    setting: Setting = Setting(),
-    tolerance: float = DEFAULT_TOLERANCE,
-    solver: Solver | None = None,
+    examples: DataFrame, setting: Setting = Setting(), tolerance: float = DEFAULT_TOLERANCE, solver: Solver = linear_svc
 ) -> LinearModel:
     """Fit a hinge-loss SVM with an intercept. Raises ``EmptyClassError`` if a label has no rows."""
-    training_set = _TrainingSet(examples)
-    model, _ = training_set.fit(setting, tolerance, solver or solver_for(training_set.n_examples))
+    examples = _with_copies(examples)
+    model, _ = _TrainingSet(examples, _tallies(examples)).fit(setting, tolerance, solver)
     return model
 
 
@@ -97,32 +93,35 @@ def tune_svm(examples: DataFrame, search: Search = Search(), merge_equal: bool =
 
     The highest mean weighted F1 wins; ties go to the lower iteration limit, then the lower penalty.
     ``merge_equal`` applies ``merge_equal_examples`` first. Unlike MLlib's ``CrossValidator`` this keeps
-    each fold's score, works on the folds side by side and does not repeat fits that end the same.
+    each fold's score, runs the fits side by side, longest first, and skips those whose end is known.
     """
     folds = examples.select(fold_number(search.n_folds).alias("fold"), "label", "features")
     folds = materialize(merge_equal_examples(folds, "fold") if merge_equal else _with_copies(folds))
-    all_folds = _TrainingSet(folds)
-    other_folds = [_TrainingSet(folds.where(f"fold != {fold}")) for fold in range(search.n_folds)]
-    solver = search.solver or solver_for(all_folds.n_examples)
-
-    def score_limits(trial: tuple[float, int]) -> dict[int, float]:
-        reg_param, fold = trial
-        scores, n_iterations, f1 = {}, None, None
-        for max_iter in sorted(search.max_iters, reverse=True):
-            # A fit that converged within a lower limit is also that limit's fit.
-            if n_iterations is None or n_iterations > max_iter:
-                model, n_iterations = other_folds[fold].fit(Setting(reg_param, max_iter), search.tolerance, solver)
-                held_out = model.transform(folds.where(f"fold = {fold}"))
-                f1 = held_out.agg(weighted_f1(2, "copies")).first()[0] or 0.0
-            scores[max_iter] = f1
-        return scores
-
-    trials = list(product(search.reg_params, range(search.n_folds)))
-    scores = dict(zip(trials, fit_side_by_side(score_limits, trials, folds.sparkSession, other_folds[0].n_rows)))
+    tallies = _tallies(folds, "fold")
+    all_folds = _TrainingSet(folds, tallies)
+    other_folds = [
+        _TrainingSet(folds.where(f"fold != {fold}"), [tally for tally in tallies if tally.fold != fold])
+        for fold in range(search.n_folds)
+    ]
+    converged: dict[tuple[float, int], tuple[int, float]] = {}
+
+    def score(trial: tuple[int, float, int]) -> float:
+        max_iter, reg_param, fold = trial
+        # A fit that has converged within this limit is also this limit's fit.
+        n_iterations, f1 = converged.get((reg_param, fold), (max_iter + 1, 0.0))
+        if n_iterations > max_iter:
+            model, n_iterations = other_folds[fold].fit(Setting(reg_param, max_iter), search.tolerance, search.solver)
+            f1 = model.transform(folds.where(f"fold = {fold}")).agg(weighted_f1(2, "copies")).first()[0] or 0.0
+            if n_iterations < max_iter:
+                converged[reg_param, fold] = n_iterations, f1
+        return f1
+
+    trials = list(product(sorted(search.max_iters, reverse=True), search.reg_params, range(search.n_folds)))
+    scores = dict(zip(trials, fit_side_by_side(score, trials, folds.sparkSession, other_folds[0].n_rows)))
     fold_f1 = {
-        Setting(reg_param, max_iter): [scores[reg_param, fold][max_iter] for fold in range(search.n_folds)]
+        Setting(reg_param, max_iter): [scores[max_iter, reg_param, fold] for fold in range(search.n_folds)]
         for reg_param, max_iter in product(search.reg_params, search.max_iters)
     }
     best = min(fold_f1, key=lambda setting: (-fmean(fold_f1[setting]), setting.max_iter, setting.reg_param))
-    model, _ = all_folds.fit(best, search.tolerance, solver)
+    model, _ = all_folds.fit(best, search.tolerance, search.solver)
     return TunedSvm(fold_f1, best, model)

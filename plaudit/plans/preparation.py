@@ -98,4 +98,4 @@ def prepare_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the usable reviews labelled, tokenized and split, and return the stored table."""
     path = scratch_path(spark, "training-table")
     write_training_table(read_spread(spark, data_dir, "reviews"), read_stop_words(spark, data_dir), path)
-    return read_training_table(spark, path)
+    return read_training_table(spark, path).drop("text")

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from plaudit.functions.dates import utc_year
 from plaudit.functions.labels import SENTIMENTS, binary_label, three_class_label
-from plaudit.jobs.training import classify_with_saved, retrain_head, save_classifier
+from plaudit.jobs import training as jobs
 from plaudit.models import studies
 from plaudit.models.experiments import evaluate_held_out, run_experiment, split_examples
+from plaudit.models.frozen import FrozenModel
 from plaudit.models.solvers import smoothed_hinge
 from plaudit.models.svm import Setting, train_svm
 from plaudit.models.text_features import CountFeatures, ReviewTokenizer, TfidfFeatures
@@ -32,7 +33,7 @@ def _examples(
     pairs: bool = False,
 ) -> DataFrame:
     usable = usable_for_training(read_spread(spark, data_dir, "reviews"), label)
-    return split_examples(usable, ReviewTokenizer(read_stop_words(spark, data_dir), keep, pairs), splits)
+    return split_examples(usable, ReviewTokenizer(read_stop_words(spark, data_dir), keep, pairs), splits).drop("text")
 
 
 def count_svm_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +50,23 @@ def tfidf_svm_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiment.predictions
 
 
+def heldout_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable review with its split and, if it is held out, the classes that both tuned classifiers give it."""
+    table, output = scratch_path(spark, "training-table"), scratch_path(spark, "classifiers")
+    jobs.write_training_table(read_spread(spark, data_dir, "reviews"), read_stop_words(spark, data_dir), table)
+    examples = jobs.read_training_table(spark, table)
+    jobs.train_and_report(examples, jobs.tokenizer_of(table), output)
+    train = examples.where(studies.TRAIN).drop("tokens")
+    return jobs.read_predictions(spark, output).unionByName(train, allowMissingColumns=True)
+
+
+def trained_vs_frozen_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a trained classifier beats the frozen model on the same reviews, none of them seen in training."""
+    scored = FrozenModel.load(spark, data_dir).score(labelled_tokens(spark, data_dir))
+    examples = scored.selectExpr("review_id", "label", "tokens", "CAST(probability > 0.5 AS int) AS frozen")
+    return studies.compare_with_frozen(examples)
+
+
 def svm_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every setting's cross-validated F1 for the TF-IDF classifier, and which one wins."""
     train = _examples(spark, data_dir, TRAIN_VALIDATION_TEST).where(studies.TRAIN)
@@ -73,8 +91,8 @@ def svm_fit_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the TF-IDF classifier, then classify each edited text with the saved model."""
     path = scratch_path(spark, "classifier")
-    save_classifier(read_spread(spark, data_dir, "reviews"), read_stop_words(spark, data_dir), path)
-    classified = classify_with_saved(read_spread(spark, data_dir, "review_edits"), path)
+    jobs.save_classifier(read_spread(spark, data_dir, "reviews"), read_stop_words(spark, data_dir), path)
+    classified = jobs.classify_with_saved(read_spread(spark, data_dir, "review_edits"), path)
     return classified.select("edit_id", "review_id", "margin", "prediction").distinct()
 
 
@@ -111,6 +129,6 @@ def out_of_time_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrain_sentiment_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a new linear head on the frozen embeddings, and return it; dimension -1 holds the bias."""
     reviews, word_vectors = read_table(spark, data_dir, "reviews"), read_table(spark, data_dir, "word_vectors")
-    head = retrain_head(reviews, word_vectors, scratch_path(spark, "head"))
+    head = jobs.retrain_head(reviews, word_vectors, scratch_path(spark, "head"))
     weights = [head.bias, *head.weights.tolist()]
     return small_table(spark, enumerate(weights, start=-1), "dimension_no int, weight double")

@@ -7,28 +7,31 @@ import tempfile
 import uuid
 import weakref
 import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from typing import TypeVar
 
-from pyspark import SparkContext
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from plaudit.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
-
-SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Streams remember every review id they have seen, which outgrows an on-heap state store.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every expression costs more than many small jobs do.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+SQL_DEFAULTS = {"spark.sql.session.timeZone": "UTC"}
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 _contexts_with_package: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
@@ -98,3 +101,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def side_by_side(
+    run: Callable[[Item], Result], items: Iterable[Item], spark: SparkSession, at_a_time: int
+) -> list[Result]:
+    """Run independent pieces of work, each with Spark jobs of its own. A failure cancels those still waiting."""
+    with ThreadPoolExecutor(at_a_time) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(run), item) for item in items]
+        try:
+            return [piece.result() for piece in started]
+        finally:
+            pool.shutdown(cancel_futures=True)

@@ -38,4 +38,3 @@ def test_materialized_rows_are_not_computed_again(spark):
 
 def test_defaults_yield_to_explicit_settings(spark):
     assert spark.conf.get("spark.sql.session.timeZone") == "Pacific/Auckland"
-    assert "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")

@@ -73,12 +73,15 @@ def test_margins_agree_with_the_mllib_model(points):
     assert [row.prediction for row in actual] == [row.prediction for row in expected]
 
 
-def test_many_examples_get_the_smoothed_solver_and_the_same_model(points):
-    many = svm.merge_equal_examples(points).withColumn("copies", F.col("copies") * 1000)
-    assert solvers.solver_for(900) is solvers.linear_svc and solvers.solver_for(900_000) is solvers.smoothed_hinge
-    setting = svm.Setting(reg_param=1.0, max_iter=40)
-    smoothed, plain = svm.train_svm(many, setting), svm.train_svm(many, setting, solver=solvers.linear_svc)
-    assert [*smoothed.weights, smoothed.intercept] == pytest.approx([*plain.weights, plain.intercept], abs=0.02)
+def test_many_examples_on_several_partitions_get_the_same_hinge_loss_fit(spark):
+    n_rows, x, y = 600_000, "pmod(hash(id), 97)", "pmod(hash(id, 1), 89)"
+    many = spark.range(n_rows, numPartitions=3).select(
+        F.expr(f"CAST({x} - {y} + id % 61 > 40 AS int) AS label"),
+        array_to_vector(F.expr(f"array({x}, {y})")).alias("features"),
+    )
+    assert fit_partitions(spark, n_rows) > 1
+    actual, expected = svm.train_svm(many, svm.Setting(0.01, 8)), LinearSVC(regParam=0.01, maxIter=8).fit(many)
+    assert [*actual.weights, actual.intercept] == pytest.approx([*expected.coefficients, expected.intercept], rel=1e-6)
 
 
 def test_merging_equal_examples_gives_the_same_model(points):

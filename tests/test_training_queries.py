@@ -7,12 +7,15 @@ from statistics import fmean
 import numpy as np
 import pytest
 
+from plaudit.jobs.training import train_and_report
 from plaudit.models.experiments import run_experiment
 from plaudit.models.svm import Search
+from plaudit.operators.sampling import EmptyClassError
 from plaudit.plans import preparation, training
-from plaudit.plans.shared_sql import HASHED, POSTED_DAY, USABLE, embeddings_of, tokens_of
+from plaudit.plans.shared_sql import HASHED, POSTED_DAY, USABLE, embeddings_of, scores_of, tokens_of
 from tests.brute_force import is_plausible, weighted_f1
 from tests.comparison import run_sql
+from tests.made_up import review, write_folder
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +31,7 @@ def usable(medium_dir):
 def short_search(monkeypatch):
     """Low iteration limits, because the default ones take thousands of Spark jobs per search."""
     monkeypatch.setattr(training, "run_experiment", partial(run_experiment, search=Search(max_iters=[5, 10])))
+    monkeypatch.setattr(training.jobs, "train_and_report", partial(train_and_report, search=Search(max_iters=[5, 10])))
 
 
 def checked_predictions(result, usable):
@@ -148,6 +152,36 @@ def test_the_negation_aware_classifier(spark, medium_dir, usable):
     assert f1_on_test(checked_predictions(training.negation_aware_svm(spark, medium_dir), usable)) >= 0.7
 
 
+def test_negation_turns_the_margin_around(spark, tmp_path):
+    # No weights of single words can separate these four, with or without "not".
+    stars = {"good": 5.0, "not good": 1.0, "bad": 1.0, "not bad": 5.0}
+    reviews = [review(f"{text} {number}", text, stars=stars[text]) for text in stars for number in range(15)]
+    rows = training.negation_aware_svm(spark, write_folder(tmp_path, reviews=reviews)).collect()
+    assert len(rows) == len(reviews) and all((row.margin > 0) == (row.label == 1) for row in rows)
+
+
+def test_held_out_predictions_lie_beside_their_texts(spark, medium_dir, short_search):
+    rows = training.heldout_predictions_job(spark, medium_dir).collect()
+    expected = run_sql(f"WITH {USABLE} SELECT review_id, text, label FROM usable", medium_dir).to_pylist()
+    assert Counter((row.review_id, row.text, row.label) for row in rows) == Counter(tuple(e.values()) for e in expected)
+    assert all((prediction is None) == (row.split == "train") for row in rows for prediction in row[-2:])
+    held_out = [row for row in rows if row.split != "train"]
+    count_f1, tfidf_f1 = (weighted_f1((row.label, row[place]) for row in held_out) for place in (-2, -1))
+    assert tfidf_f1 >= 0.7 and tfidf_f1 > count_f1
+
+
+def test_the_trained_and_the_frozen_model_are_judged_on_the_same_rows(spark, medium_dir, empty_dir):
+    frozen, trained = sorted(training.trained_vs_frozen_job(spark, medium_dir).collect())
+    sql = f"WITH {USABLE}, {scores_of('usable')} SELECT label, probability > 0.5 FROM scored"
+    outcomes = Counter(tuple(row.values()) for row in run_sql(sql, medium_dir).to_pylist())
+    assert frozen[3:7] == (outcomes[1, True], outcomes[0, True], outcomes[1, False], outcomes[0, False])
+    assert trained[1:3] == frozen[1:3] == (trained.tp + trained.fn, trained.fp + trained.tn)
+    assert trained.tp + trained.tn - trained.only_right == frozen.tp + frozen.tn - frozen.only_right
+    assert 0.7 <= trained.f1_score < 0.95, "on its own training rows the model would be nearly perfect"
+    with pytest.raises(EmptyClassError):
+        training.trained_vs_frozen_job(spark, empty_dir)
+
+
 def test_the_three_class_classifier(spark, medium_dir, usable):
     rows = training.three_class_svm(spark, medium_dir).collect()
     assert len(rows) == len(usable) and {row.label for row in rows} == {0, 1, 2}
