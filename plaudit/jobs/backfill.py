@@ -1,81 +1,87 @@
-"""Score the whole review history into a table divided by month, so that a stopped run can resume."""
+"""Score the whole review history into a table divided by month, so that a stopped run can resume.
+
+The table is plain Parquet with a folder ``month_start=<date>`` per month. A month is written under a name
+that readers skip, renamed into place and then recorded in ``_finished``. So no reader sees a row twice.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plaudit.functions.dates import utc_midnight, utc_month
+from plaudit.functions.dates import utc_month
 from plaudit.models.frozen import FrozenModel
+from plaudit.session import scratch_path, side_by_side
 from plaudit.sources.files import Location
-from plaudit.sources.stored import AppendTable
+from plaudit.sources.reports import small_table
 
 log = logging.getLogger(__name__)
 
 SCORED_HISTORY = "review_id string, month_start date, sentiment string, confidence double"
 
-MONTHS_PER_STEP = 12
+MONTHS_AT_ONCE = 8
 
-# Spark's folder name for a null partition value.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Spark's folder name for a null partition value. It stands for the reviews without ``posted_at``.
+NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
-# The first day of a UTC month as Spark writes it; Python's dates cover fewer years than Spark's.
-# ``None`` stands for the reviews without ``posted_at``.
-Month = str | None
+_PARTITION = "month_start="
 
 
-def history_table(spark: SparkSession, path: str) -> AppendTable:
-    """The table that ``backfill`` fills."""
-    return AppendTable(spark, path, SCORED_HISTORY)
+def finished_months(spark: SparkSession, path: str) -> list[str]:
+    """The first days of the months that are recorded as finished, oldest first, and then ``NO_MONTH``."""
+    return _months_in(Location(spark, f"{path}/_finished"))
 
 
-def finished_months(table: AppendTable) -> set[Month]:
-    """The months that the table's finished steps hold."""
-    names = (name for step in table.steps for name in Location(table.spark, table.folder(step)).children())
-    values = (name.removeprefix("month_start=") for name in names if name.startswith("month_start="))
-    return {None if value == _NULL_PARTITION else value for value in values}
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of the finished months."""
+    empty = small_table(spark, [], SCORED_HISTORY)
+    folders = [f"{path}/{_PARTITION}{month}" for month in finished_months(spark, path)]
+    reader = spark.read.schema(SCORED_HISTORY).option("basePath", path)
+    return reader.parquet(*folders).select(empty.columns) if folders else empty
 
 
 def backfill(
     reviews: DataFrame,
     model: FrozenModel,
     path: str,
-    months_per_step: int = MONTHS_PER_STEP,
-    max_steps: int | None = None,
-) -> list[Month]:
+    months_at_once: int = MONTHS_AT_ONCE,
+    max_months: int | None = None,
+) -> list[str]:
     """Score the months that are not finished yet, oldest first, and return them.
 
-    A step scores several months in one scan and records them as finished only once all their files are
-    written. What a stopped step left behind is never read; the next run writes those months anew.
-    ``max_steps`` ends the run early, for instance to fit a maintenance window.
+    The input is read once and staged by month in the shared folder. Each month is then scored and recorded
+    on its own, so a stop loses only those in progress. ``max_months`` ends the run early, for instance to
+    fit a maintenance window.
     """
-    table = history_table(reviews.sparkSession, path)
-    dated = reviews.withColumn("month_start", utc_month("posted_at"))
-    finished = finished_months(table)
-    pending = [month for month in _months_of(dated) if month not in finished]
-    steps = [pending[start : start + months_per_step] for start in range(0, len(pending), months_per_step)]
-
-    done = []
-    for step in steps[:max_steps]:
-        table.append(table.next_number, model.score(dated.where(_posted_in(step))), partition_by="month_start")
-        done += step
-        log.info("finished %d of %d pending months", len(done), len(pending))
-    return done
-
-
-def _months_of(dated: DataFrame) -> list[Month]:
-    """The months that have reviews, oldest first and ``None`` last."""
-    months = dated.select("month_start").distinct().orderBy(F.asc_nulls_last("month_start"))
-    return [month for (month,) in months.selectExpr("CAST(month_start AS string)").collect()]
-
-
-def _posted_in(months: Sequence[Month]) -> Column:
-    """Takes ascending months. It also bounds ``posted_at`` itself, so that the scan skips other periods' files."""
-    condition = F.col("posted_at").isNull() if None in months else F.lit(False)
-    if dates := [F.expr(f"DATE '{month}'") for month in months if month is not None]:
-        start, end = utc_midnight(dates[0]), utc_midnight(F.add_months(dates[-1], 1))
-        condition |= F.col("posted_at").between(start, end) & F.col("month_start").isin(dates)
-    return condition
+    spark = reviews.sparkSession
+    month = F.coalesce(utc_month("posted_at").cast("string"), F.lit(NO_MONTH))
+    unscored = reviews.where(~month.isin(finished_months(spark, path)))
+    staged = scratch_path(spark, "months")
+    by_month = unscored.select("review_id", "text", month.alias("month_start")).hint("rebalance", "month_start")
+    by_month.write.parquet(staged, partitionBy="month_start")
+
+    def score_month(month: str) -> str:
+        texts = spark.read.schema("review_id string, text string").parquet(f"{staged}/{_PARTITION}{month}")
+        _publish(model.score(texts).select("review_id", "sentiment", "confidence").hint("rebalance"), path, month)
+        log.info("finished month %s", month)
+        return month
+
+    return side_by_side(score_month, _months_in(Location(spark, staged))[:max_months], spark, months_at_once)
+
+
+def _months_in(folder: Location) -> list[str]:
+    return [name.removeprefix(_PARTITION) for name in folder.children() if name.startswith(_PARTITION)]
+
+
+def _publish(scored: DataFrame, path: str, month: str) -> None:
+    spark, attempt = scored.sparkSession, uuid.uuid4().hex
+    draft, target = Location(spark, f"{path}/_draft-{attempt}"), Location(spark, f"{path}/{_PARTITION}{month}")
+    scored.write.parquet(draft.path)
+    if target.exists():
+        # A run stopped before it recorded this month. On an object store its renaming may be half done.
+        target.rename(Location(spark, f"{path}/_abandoned-{attempt}"))
+    draft.rename(target)
+    Location(spark, f"{path}/_finished/{_PARTITION}{month}").create()

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from plaudit.functions.labels import sentiment_name
 from plaudit.models.frozen import FrozenModel
-from plaudit.operators.joins import restrict_to
 from plaudit.session import materialize
 from plaudit.sources.stored import KeyedTable
 
@@ -49,7 +48,7 @@ def load_initial(table: KeyedTable, reviews: DataFrame, model: FrozenModel) -> N
 
 def apply_edits(table: KeyedTable, edits: DataFrame, model: FrozenModel) -> int:
     """Merge a delivery of edits into the table. Only the reviews that change are scored, written and counted."""
-    revised = materialize(revisions(table.read(), edits, model))
+    revised = materialize(revisions(table, edits, model))
     n_changed = revised.count()
     if n_changed:
         table.merge(table.next_number, revised)
@@ -57,17 +56,16 @@ def apply_edits(table: KeyedTable, edits: DataFrame, model: FrozenModel) -> int:
     return n_changed
 
 
-def revisions(stored: DataFrame, edits: DataFrame, model: FrozenModel) -> DataFrame:
+def revisions(table: KeyedTable, edits: DataFrame, model: FrozenModel, before: int | None = None) -> DataFrame:
     """The new table row of each review whose deciding edit is among ``edits``.
 
-    ``replaced`` holds the row of the earlier edit that it takes the place of, if there is one.
+    ``replaced`` holds the row of the earlier edit that it takes the place of, as of step ``before``, if any.
     """
     newest = F.expr("max_by(struct(business_id, stars, text, edit_id, edited_at, removed), (edited_at, edit_id))")
     latest = edits.groupBy("review_id").agg(newest.alias("edit")).select("review_id", "edit.*")
-    # Any edit overrides an unedited review, so those rows, the bulk of the table, are skipped in the scan.
-    edited = restrict_to(stored.where("edit_id IS NOT NULL"), edits.select("review_id"))
+    edited = table.look_up(edits.select("review_id"), before).where("edit_id IS NOT NULL")
     winners = latest.join(edited.selectExpr("review_id", "struct(*) AS replaced"), "review_id", "left").where(
         "replaced IS NULL OR (edited_at, edit_id) > (replaced.edited_at, replaced.edit_id)"
     )
     scored = model.score(winners.withColumn("text", F.expr("if(removed, NULL, text)")))
-    return scored.select(*stored.columns, "replaced")
+    return scored.select(*table.columns, "replaced")

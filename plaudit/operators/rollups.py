@@ -55,12 +55,17 @@ def polarity_counts(tallies: DataFrame) -> DataFrame:
     return tallies.unpivot(others, list(POLARITIES), "polarity", "n_reviews").where("n_reviews > 0")
 
 
+def rank_leaders(counts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` greatest ``polarity_counts`` of each polarity with their ``rank_no``. Ties go by id, null first."""
+    return top_per_group(counts, ["polarity"], [F.desc("n_reviews"), "business_id"], k)
+
+
 def top_businesses(tallies: DataFrame, businesses: DataFrame, k: int = 10) -> DataFrame:
     """``(polarity, rank_no, business_id, business_name, n_reviews)``: the ``k`` most reviewed per polarity.
 
     Ids are ranked before they are named, so an unlisted id takes a rank and leaves a gap.
     """
-    leaders = top_per_group(polarity_counts(tallies), ["polarity"], [F.desc("n_reviews"), "business_id"], k)
+    leaders = rank_leaders(polarity_counts(tallies), k)
     return businesses.join(F.broadcast(leaders), "business_id").selectExpr(
         "polarity", "rank_no", "business_id", "name AS business_name", "n_reviews"
     )

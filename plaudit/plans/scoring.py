@@ -128,9 +128,9 @@ def resumable_scoring_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the history into a table by month in two runs, the second resuming the first, and return it."""
     path = scratch_path(spark, "history")
     reviews, model = read_table(spark, data_dir, "reviews"), FrozenModel.load(spark, data_dir)
-    backfill.backfill(reviews, model, path, max_steps=1)
+    backfill.backfill(reviews, model, path, max_months=12)
     backfill.backfill(reviews, model, path)
-    return backfill.history_table(spark, path).read()
+    return backfill.read_history(spark, path)
 
 
 RESUMABLE_SCORING_BACKFILL_SQL = f"""

@@ -45,6 +45,12 @@ class Location:
         finally:
             stream.close()
 
+    def rename(self, target: Location) -> None:
+        """Give this file or folder a path on the same file system that is not taken yet."""
+        target.require_absent()
+        if not self._file_system.rename(self._path, target._path):
+            raise OSError(f"could not rename {self.path} to {target.path}")
+
     def copy_to(self, target: Location) -> None:
         """Copy this file to a path that is not taken yet."""
         delete_source = overwrite = False

@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from plaudit.operators.joins import restrict_to
 from plaudit.sources.files import Location
 from plaudit.sources.reports import small_table
 
 # Marks the rows that ``KeyedTable.merge`` is to remove.
 DELETED = "_deleted"
 
-_ROWS, _CHANGES = "rows", "changes"
+# A step holds the whole table, the changes of one merge, or all changes since the last whole table.
+_ROWS, _CHANGES, _GATHERED = "rows", "changes", "gathered"
 
 
 class Step(NamedTuple):
@@ -99,8 +101,9 @@ class AppendTable(StoredTable):
 class KeyedTable(StoredTable):
     """A table with one row per key.
 
-    A merge writes only the changed rows, which readers lay over the last full copy. After
-    ``max_merges`` of them the next one writes a full copy again, which keeps reading cheap.
+    A merge writes only the changed rows, which readers lay over the last full copy. Every ``max_merges``
+    of them are gathered into one step. A full copy is written again only when the changes have grown to half
+    its size, so that writing costs in proportion to what changes.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], max_merges: int = 32):
@@ -119,36 +122,54 @@ class KeyedTable(StoredTable):
         """
         deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
         changes = changes.select(*self.columns, deleted.alias(DELETED))
-        if not self.steps:
+        base, merges = self._current_steps()[:1], self._current_steps()[1:]
+        if not base:
             self.replace(number, changes.where(~F.col(DELETED)))
-        elif len(self._current_steps()) > self.max_merges:
-            self.replace(number, self._overlay(self.read(), changes))
-        else:
+        elif len(merges) < self.max_merges:
             self._write(number, _CHANGES, changes)
+        elif 2 * self._n_bytes(merges) < self._n_bytes(base):
+            self._write(number, _GATHERED, self._without(self._latest(self._scan(merges)), changes).union(changes))
+        else:
+            self.replace(number, self._overlay(self.read(), changes))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before step ``before``."""
         steps = self._current_steps(before)
         base = self._scan(steps[:1]).select(self.columns)
-        if len(steps) <= 1:
-            return base
-        changes = self._scan(steps[1:])
-        if len(steps) > 2:
-            latest = F.max_by(F.struct(*self.columns, DELETED), "step")
-            changes = changes.groupBy(self.key).agg(latest.alias("latest")).select("latest.*")
-        return self._overlay(base, changes)
+        return base if len(steps) <= 1 else self._overlay(base, self._latest(self._scan(steps[1:])))
+
+    def look_up(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows of ``read`` that match a row of ``keys``, which has all or some of the key's columns.
+
+        The files are filtered first, so only the versions of those rows are shuffled.
+        """
+        versions = restrict_to(self._scan(self._current_steps(before)), keys)
+        return self._latest(versions).where(~F.col(DELETED)).select(self.columns)
 
     def _current_steps(self, before: int | None = None) -> list[Step]:
-        """The last full copy and the merges since."""
-        steps = [step for step in self.steps if before is None or step.number < before]
-        start = max((place for place, step in enumerate(steps) if step.kind == _ROWS), default=0)
-        return steps[start:]
+        """The last full copy and the steps that hold the changes since."""
+        current = []
+        for step in self.steps:
+            if before is None or step.number < before:
+                n_still_needed = {_ROWS: 0, _GATHERED: 1, _CHANGES: len(current)}[step.kind]
+                current = [*current[:n_still_needed], step]
+        return current
 
     def _needed_steps(self) -> list[Step]:
         # A stream that repeats its last batch reads the table as it was before that batch.
         return self._current_steps(before=self.next_number - 1) + self._current_steps()
 
+    def _n_bytes(self, steps: Sequence[Step]) -> int:
+        return sum(Location(self.spark, self.folder(step)).size() for step in steps)
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        latest = F.max_by(F.struct(*self.columns, DELETED), "step")
+        rows = versions.groupBy(self.key).agg(latest.alias("latest")).select("latest.*")
+        return rows.fillna(False, DELETED)
+
+    def _without(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        same_key = F.expr(" AND ".join(f"old.`{name}` <=> changes.`{name}`" for name in self.key))
+        return rows.alias("old").join(changes.alias("changes"), same_key, "left_anti")
+
     def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        same_key = F.expr(" AND ".join(f"base.`{name}` <=> changes.`{name}`" for name in self.key))
-        untouched = base.alias("base").join(changes.alias("changes"), same_key, "left_anti")
-        return untouched.unionByName(changes.where(~F.col(DELETED)).select(self.columns))
+        return self._without(base, changes).unionByName(changes.where(~F.col(DELETED)).select(self.columns))

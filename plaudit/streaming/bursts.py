@@ -14,10 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from plaudit.functions.dates import is_over_hours_after, utc_date
 from plaudit.models.frozen import FrozenModel
 from plaudit.operators.cleaning import drop_incomplete
-from plaudit.operators.joins import restrict_to
 from plaudit.session import cached
 from plaudit.sources.stored import DELETED, KeyedTable
-from plaudit.streaming.runner import first_deliveries, start_writing
+from plaudit.streaming.runner import start_writing_new_reviews
 
 MAX_GAP_HOURS = 24
 
@@ -38,14 +37,17 @@ def start_tracking(
 ) -> StreamingQuery:
     """Keep the table of runs current. A redelivered review counts once."""
     table = runs_table(reviews.sparkSession, path)
-    scored = model.score(drop_incomplete(reviews, ["text", "business_id", "posted_at"]))
-    complaints = scored.where("sentiment = 'negative'").select("review_id", "business_id", "posted_at")
+    needed = ["text", "business_id", "posted_at"]
+
+    def complaints(batch: DataFrame) -> DataFrame:
+        return model.score(batch).where("sentiment = 'negative'").select("review_id", "business_id", "posted_at")
 
     def write_batch(batch: DataFrame, number: int) -> None:
         with cached(_daily_spans(batch)) as days:
-            table.merge(number, _run_changes(restrict_to(table.read(), days.select("business_id")), days))
+            table.merge(number, _run_changes(table.look_up(days.select("business_id")), days))
 
-    return start_writing(first_deliveries(complaints), write_batch, table, "update", interval)
+    usable = drop_incomplete(reviews.select("review_id", *needed), needed)
+    return start_writing_new_reviews(usable, complaints, write_batch, table, interval)
 
 
 def _daily_spans(complaints: DataFrame) -> DataFrame:

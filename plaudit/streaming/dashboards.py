@@ -1,4 +1,7 @@
-"""Live rollups of a stream of reviews. None has a watermark: a review counts however late it arrives."""
+"""Live rollups of a stream of reviews. None has a watermark: a review counts however late it arrives.
+
+Each batch is scored as a table, so the model may have any size, and its counts are added to the stored ones.
+"""
 
 from __future__ import annotations
 
@@ -10,9 +13,10 @@ from plaudit.functions.dates import is_over_hours_after, utc_date
 from plaudit.functions.metrics import sentiment_tallies, weighted_f1
 from plaudit.models.frozen import FrozenModel
 from plaudit.operators.cleaning import labelled, with_text
-from plaudit.operators.rollups import business_tallies, state_sentiment_counts, top_businesses
+from plaudit.operators.rollups import business_tallies, polarity_counts, rank_leaders, state_sentiment_counts
+from plaudit.session import cached
 from plaudit.sources.stored import KeyedTable
-from plaudit.streaming.runner import add_up, first_deliveries, start_writing
+from plaudit.streaming.runner import add_up, start_writing, start_writing_new_reviews
 
 LATE_AFTER_HOURS = 24
 
@@ -30,14 +34,21 @@ def start_daily(reviews: DataFrame, model: FrozenModel, path: str, interval: str
     """Count sentiments and late arrivals per UTC day of posting. Each batch upserts the days it changes."""
     table = daily_table(reviews.sparkSession, path)
     n_late = F.count_if(is_over_hours_after("received_at", "posted_at", LATE_AFTER_HOURS)).alias("n_late")
-    scored = model.score(with_text(reviews).where("posted_at IS NOT NULL"))
-    days = scored.groupBy(utc_date("posted_at").alias("posted_day")).agg(*sentiment_tallies(), n_late)
-    return start_writing(days, lambda batch, number: table.merge(number, batch), table, "update", interval)
+
+    def write_batch(batch: DataFrame, number: int) -> None:
+        by_day = model.score(batch).groupBy(utc_date("posted_at").alias("posted_day"))
+        with cached(by_day.agg(*sentiment_tallies(), n_late)) as days:
+            table.merge(number, add_up(table, days, number))
+
+    dated = with_text(reviews).where("posted_at IS NOT NULL").select("text", "posted_at", "received_at")
+    return start_writing(dated, write_batch, table, interval)
 
 
 def window_f1_table(spark: SparkSession, path: str) -> KeyedTable:
-    """What ``start_window_f1`` stores."""
-    return KeyedTable(spark, path, "window_start date, n_reviews long, f1_score double", key=["window_start"])
+    """What ``start_window_f1`` stores: each window's F1 and the ``confusion`` counts behind it."""
+    confusion = "confusion array<struct<label int, prediction int, n long>>"
+    schema = f"window_start date, n_reviews long, f1_score double, {confusion}"
+    return KeyedTable(spark, path, schema, key=["window_start"])
 
 
 def start_window_f1(
@@ -45,13 +56,23 @@ def start_window_f1(
 ) -> StreamingQuery:
     """Track the model's weighted F1 against the stars over the four weeks from each Monday."""
     table = window_f1_table(reviews.sparkSession, path)
-    scored = model.score(labelled(with_text(reviews)).where("posted_at IS NOT NULL"))
-    windows = (
-        scored.groupBy(F.window("posted_at", "28 days", "7 days", FIRST_MONDAY))
-        .agg(F.count("*").alias("n_reviews"), weighted_f1().alias("f1_score"))
-        .withColumn("window_start", utc_date("window.start"))
-    )
-    return start_writing(windows, lambda batch, number: table.merge(number, batch), table, "update", interval)
+    window = F.window("posted_at", "28 days", "7 days", FIRST_MONDAY)
+    cell = ["window_start", "label", "prediction"]
+
+    def write_batch(batch: DataFrame, number: int) -> None:
+        counted = model.score(batch).groupBy(window, "label", "prediction").count()
+        with cached(counted.select(utc_date("window.start"), "label", "prediction", "count").toDF(*cell, "n")) as new:
+            stored = table.look_up(new.select("window_start")).select("window_start", F.inline("confusion"))
+            cells = stored.union(new).groupBy(cell).agg(F.sum("n").alias("n"))
+            windows = cells.groupBy("window_start").agg(
+                F.sum("n").alias("n_reviews"),
+                weighted_f1(weight="n").alias("f1_score"),
+                F.collect_list(F.struct("label", "prediction", "n")).alias("confusion"),
+            )
+            table.merge(number, windows)
+
+    rated = labelled(with_text(reviews)).where("posted_at IS NOT NULL").select("text", "label", "posted_at")
+    return start_writing(rated, write_batch, table, interval)
 
 
 def state_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -64,29 +85,48 @@ def start_states(
 ) -> StreamingQuery:
     """Count sentiments per state of a listed business. A redelivered review counts once."""
     table = state_table(reviews.sparkSession, path)
-    scored = model.score(with_text(reviews).where("business_id IS NOT NULL"))
+
+    def sentiments(batch: DataFrame) -> DataFrame:
+        return model.score(batch).select("review_id", "business_id", "sentiment")
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        new_counts = state_sentiment_counts(business_tallies(batch), businesses)
-        table.replace(number, add_up(table.read(), new_counts, table.key))
+        with cached(state_sentiment_counts(business_tallies(batch), businesses)) as counts:
+            table.merge(number, add_up(table, counts, number))
+
+    placed = with_text(reviews).where("business_id IS NOT NULL").select("review_id", "business_id", "text")
+    return start_writing_new_reviews(placed, sentiments, write_batch, table, interval)
 
-    arrivals = first_deliveries(scored.select("review_id", "business_id", "sentiment"))
-    return start_writing(arrivals, write_batch, table, "update", interval)
 
+def read_leaders(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
+    """The lists that ``start_leaders`` published last, or last before a batch. Unlisted ids leave gaps."""
+    return _leader_table(spark, path).read(before).where("is_listed").drop("is_listed")
 
-def leader_table(spark: SparkSession, path: str) -> KeyedTable:
-    """What ``start_leaders`` stores."""
-    schema = "polarity string, rank_no int, business_id string, business_name string, n_reviews long"
-    return KeyedTable(spark, path, schema, key=["polarity", "rank_no"])
+
+def _leader_table(spark: SparkSession, path: str) -> KeyedTable:
+    schema = "polarity string, rank_no int, business_id string, business_name string, n_reviews long, is_listed boolean"
+    return KeyedTable(spark, f"{path}/leaders", schema, key=["polarity", "rank_no"])
 
 
 def start_leaders(
     reviews: DataFrame, businesses: DataFrame, model: FrozenModel, path: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Publish the ten businesses with the most positive and the most negative reviews after each batch."""
-    table = leader_table(reviews.sparkSession, path)
+    """Publish the ten businesses with the most positive and the most negative reviews after each batch.
 
-    def write_batch(tallies: DataFrame, number: int) -> None:
-        table.replace(number, top_businesses(tallies, businesses))
+    Counts only grow, so the new leaders are among the old ones and the businesses that the batch changes.
+    """
+    spark, key = reviews.sparkSession, ["business_id", "polarity"]
+    counts = KeyedTable(spark, f"{path}/counts", "business_id string, polarity string, n_reviews long", key)
+    leaders = _leader_table(spark, path)
+    listings = businesses.selectExpr("business_id", "name AS business_name", "true AS is_listed")
 
-    return start_writing(business_tallies(model.score(with_text(reviews))), write_batch, table, "complete", interval)
+    def write_batch(batch: DataFrame, number: int) -> None:
+        with cached(polarity_counts(business_tallies(model.score(batch)))) as gains:
+            with cached(add_up(counts, gains, number)) as changed:
+                counts.merge(number, changed)
+                contenders = changed.union(leaders.read().select(changed.columns))
+                ranked = rank_leaders(contenders.groupBy(key).agg(F.max("n_reviews").alias("n_reviews")))
+                names = listings.join(F.broadcast(ranked), "business_id", "left_semi")
+                named = ranked.join(F.broadcast(names), "business_id", "left")
+                leaders.replace(number, named.fillna(False, "is_listed"))
+
+    return start_writing(with_text(reviews).select("business_id", "text"), write_batch, leaders, interval)

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from plaudit.functions.labels import SENTIMENTS
 from plaudit.jobs.edits import revisions, scored_table
 from plaudit.models.frozen import FrozenModel
-from plaudit.operators.joins import restrict_to
 from plaudit.operators.rollups import N_SCORED
 from plaudit.session import cached
 from plaudit.sources.stored import DELETED, KeyedTable
@@ -32,13 +31,12 @@ def start_counting(edits: DataFrame, model: FrozenModel, path: str, interval: st
     counts = counts_table(edits.sparkSession, path)
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        with cached(revisions(versions.read(before=number), batch, model)) as revised:
+        with cached(revisions(versions, batch, model, before=number)) as revised:
             versions.merge(number, revised)
-            corrections = _corrections(revised)
-            totals = add_up(restrict_to(counts.read(), corrections.select(counts.key)), corrections, counts.key)
+            totals = add_up(counts, _corrections(revised), number)
             counts.merge(number, totals.withColumn(DELETED, F.expr(f"{N_SCORED} = 0")))
 
-    return start_writing(edits, write_batch, counts, "append", interval)
+    return start_writing(edits, write_batch, counts, interval)
 
 
 def _corrections(revised: DataFrame) -> DataFrame:

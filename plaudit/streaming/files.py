@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from plaudit.jobs.ingest import BAD_LINE, STATUS
+from plaudit.jobs.ingest import BAD_LINE
 from plaudit.models.frozen import FrozenModel
 from plaudit.operators.validation import validate_lines
 from plaudit.sources.schemas import SCORABLE_LINE
@@ -13,6 +13,7 @@ from plaudit.sources.stored import AppendTable
 from plaudit.streaming.runner import start_writing
 
 SCORED_LINES = "review_id string, sentiment string, confidence double, bad_line string, status string"
+STATUS = "if(accepted, 'ok', 'bad') AS status"
 
 
 def start_scoring(lines: DataFrame, model: FrozenModel, path: str, interval: str | None = None) -> StreamingQuery:
@@ -26,7 +27,7 @@ def start_scoring(lines: DataFrame, model: FrozenModel, path: str, interval: str
         scored = model.score(validate_lines(batch, SCORABLE_LINE, required=SCORABLE_LINE.names))
         table.append(number, scored.selectExpr("*", STATUS, BAD_LINE), partition_by="status")
 
-    return start_writing(lines, write_batch, table, "append", interval)
+    return start_writing(lines, write_batch, table, interval)
 
 
 def read_scored(spark: SparkSession, path: str) -> DataFrame:

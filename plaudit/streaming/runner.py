@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from plaudit.sources.stored import StoredTable
+from plaudit.session import cached
+from plaudit.sources.stored import KeyedTable, StoredTable
+
+WriteBatch = Callable[[DataFrame, int], None]
+
+# Every review id that was ever seen is remembered, which would outgrow the default store on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def start_writing(
-    stream: DataFrame,
-    write_batch: Callable[[DataFrame, int], None],
-    result: StoredTable,
-    output_mode: str,
-    interval: str | None,
+    stream: DataFrame, write_batch: WriteBatch, result: StoredTable, interval: str | None
 ) -> StreamingQuery:
     """Start a query whose ``write_batch`` ends by writing the step of ``result`` with the batch's number.
 
@@ -34,12 +41,47 @@ def start_writing(
             batch.write.format("noop").mode("append").save()
 
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-    writer = stream.writeStream.foreachBatch(write_once).outputMode(output_mode).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(write_once).outputMode("update").trigger(**trigger)
     return writer.option("checkpointLocation", f"{result.path}/_checkpoint").start()
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row in the first batch that holds it, however late its copies come. For update mode.
+def start_writing_new_reviews(
+    reviews: DataFrame,
+    condense: Callable[[DataFrame], DataFrame],
+    write_batch: WriteBatch,
+    result: StoredTable,
+    interval: str | None,
+) -> StreamingQuery:
+    """Like ``start_writing``, but each review reaches ``write_batch`` once, however late its copies come.
+
+    ``condense`` turns a batch of reviews into narrow rows that keep ``review_id``. Only the ids pass through
+    Spark's state, and they reach the batch as extra rows, so no text is shuffled or remembered. The state
+    lies in RocksDB unless the session names another store.
+    """
+
+    def write_new(batch: DataFrame, number: int) -> None:
+        with cached(batch):
+            # The state is committed only if the whole batch is computed.
+            batch.count()
+            rows, new_ids = condense(batch.where("NOT _is_new_id")).distinct(), batch.where("_is_new_id")
+            write_batch(rows.join(new_ids.select("review_id"), "review_id", "left_semi"), number)
+
+    ids = _first_deliveries(reviews.select("review_id")).withColumn("_is_new_id", F.lit(True))
+    both = reviews.withColumn("_is_new_id", F.lit(False)).unionByName(ids, allowMissingColumns=True)
+    # A query copies the session's settings when it starts.
+    conf = reviews.sparkSession.conf
+    unset = [name for name in STATE_SETTINGS if conf.get(name, None) is None]
+    try:
+        for name in unset:
+            conf.set(name, STATE_SETTINGS[name])
+        return start_writing(both, write_new, result, interval)
+    finally:
+        for name in unset:
+            conf.unset(name)
+
+
+def _first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row in the first batch that holds it.
 
     Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle, so a much repeated row
     does not flood one task. In a stream ``current_timestamp`` identifies the batch, also when it is repeated.
@@ -49,7 +91,8 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     return sightings.agg(is_new).where("_is_new").drop("_is_new")
 
 
-def add_up(stored: DataFrame, amounts: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored counts plus a batch's signed amounts, per key."""
-    sums = (F.sum(name).alias(name) for name in stored.columns if name not in key)
-    return stored.unionByName(amounts).groupBy(*key).agg(*sums)
+def add_up(table: KeyedTable, amounts: DataFrame, number: int) -> DataFrame:
+    """For each key of ``amounts``, the counts stored before step ``number`` plus those signed amounts."""
+    stored = table.look_up(amounts.select(table.key), before=number)
+    sums = (F.sum(name).alias(name) for name in table.columns if name not in table.key)
+    return stored.unionByName(amounts).groupBy(table.key).agg(*sums)

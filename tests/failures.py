@@ -43,8 +43,12 @@ class CountingModel:
 
     def __init__(self, model):
         self._model = model
-        self.n_scored = 0
+        self._counts = []
+
+    @property
+    def n_scored(self):
+        return sum(self._counts)
 
     def score(self, reviews):
-        self.n_scored += reviews.count()
+        self._counts.append(reviews.count())
         return self._model.score(reviews)

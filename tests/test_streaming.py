@@ -1,6 +1,7 @@
 """Each streaming job takes three deliveries, and is made to fail in the middle of the last two."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,6 +18,13 @@ from tests.failures import crash_after_marker, crash_before_marker
 from tests.made_up import BAD, GOOD, PLAIN, START, as_frame, at, business, edit, review, write_json_lines
 
 
+@pytest.fixture(scope="module")
+def large_model(spark, empty_dir):
+    """The toy model, applied as if its vectors were too large to broadcast."""
+    head = linear_head(read_table(spark, empty_dir, "sentiment_head"))
+    return FrozenModel(read_table(spark, empty_dir, "word_vectors"), head, max_broadcast_bytes=10)
+
+
 @pytest.fixture
 def deliver(spark, tmp_path, set_conf):
     """Feeds three lists of rows to the job that ``start(stream, path)`` starts, and returns that path."""
@@ -53,9 +61,9 @@ def test_files_are_scored_exactly_once(spark, toy_model, deliver):
     assert as_tuples(files.read_quarantine(spark, path)) == [("[]",), ('{"review_id": "no text"}',)]
 
 
-def test_late_reviews_correct_earlier_days(spark, toy_model, deliver):
+def test_late_reviews_correct_earlier_days(spark, large_model, deliver):
     path = deliver(
-        lambda stream, path: dashboards.start_daily(stream, toy_model, path),
+        lambda stream, path: dashboards.start_daily(stream, large_model, path),
         [review("a", received_at=at(24)), review("b", PLAIN, posted_at=at(24 * 366)), review("c", None)],
         [review("a", received_at=at(24)), review("d", posted_at=None)],
         [review("e", BAD, posted_at=at(23.9), received_at=at(9000)), review("f", BAD, received_at=None)],
@@ -64,55 +72,57 @@ def test_late_reviews_correct_earlier_days(spark, toy_model, deliver):
     assert days == [(date(2023, 12, 25), 2, 0, 2, 1), (date(2024, 12, 25), 0, 1, 0, 0)]
 
 
-def test_a_review_counts_in_four_windows(spark, toy_model, deliver):
+def test_a_review_counts_in_four_windows(spark, large_model, deliver):
     path = deliver(
-        lambda stream, path: dashboards.start_window_f1(stream, toy_model, path),
+        lambda stream, path: dashboards.start_window_f1(stream, large_model, path),
         [review("right", posted_at=at(24 * 7))],
         [review("wrong", BAD, posted_at=at(24 * 7 - 0.01))],
         [review("unrated", stars=None), review("undated", posted_at=None)],
     )
-    assert sorted(dashboards.window_f1_table(spark, path).read().collect()) == [
+    assert sorted(dashboards.window_f1_table(spark, path).read().drop("confusion").collect()) == [
         (date(2023, 12, 4), 1, 0.0),
         *((date(2023, 12, day), 2, pytest.approx(2 / 3)) for day in (11, 18, 25)),
         (date(2024, 1, 1), 1, 1.0),
     ]
 
 
-def test_a_redelivered_review_counts_once_for_its_state(spark, toy_model, deliver):
+def test_a_redelivered_review_counts_once_for_its_state(spark, large_model, deliver):
     businesses = as_frame(spark, "businesses", [business("b1"), business("b2", state=None)])
     path = deliver(
-        lambda stream, path: dashboards.start_states(stream, businesses, toy_model, path),
+        lambda stream, path: dashboards.start_states(stream, businesses, large_model, path),
         [review("a"), review("a"), review("b", BAD, business_id="b2"), review("c", business_id="unlisted")],
         [review("a"), review("d"), review("e", BAD, business_id="b2")],
         [review("a"), review("d"), review("f", PLAIN), review("g", None)],
     )
     counts = as_tuples(dashboards.state_table(spark, path).read())
     assert counts == [("AA", "neutral", 1), ("AA", "positive", 2), (None, "negative", 2)]
+    assert "RocksDB" in Path(path, "_checkpoint/offsets/0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
-def test_leaders_change_as_reviews_arrive(spark, toy_model, deliver):
+def test_leaders_change_as_reviews_arrive(spark, large_model, deliver):
     businesses = as_frame(spark, "businesses", [business("b1"), business("b2")])
     path = deliver(
-        lambda stream, path: dashboards.start_leaders(stream, businesses, toy_model, path),
+        lambda stream, path: dashboards.start_leaders(stream, businesses, large_model, path),
         [review("a"), review("a"), review("b", business_id="b2")],
         [review("c", business_id="b2"), review("d", BAD, business_id=None)],
         [review("e", business_id="b2"), review("f", BAD)],
     )
-    table = dashboards.leader_table(spark, path)
-    assert as_tuples(table.read(before=1).drop("business_name")) == [("positive", 1, "b1", 2), ("positive", 2, "b2", 1)]
-    assert as_tuples(table.read()) == [
+    first_lists = dashboards.read_leaders(spark, path, before=1).drop("business_name")
+    assert as_tuples(first_lists) == [("positive", 1, "b1", 2), ("positive", 2, "b2", 1)]
+    assert as_tuples(dashboards.read_leaders(spark, path)) == [
         ("negative", 2, "b1", "Name of b1", 1),
         ("positive", 1, "b2", "Name of b2", 3),
         ("positive", 2, "b1", "Name of b1", 2),
     ]
 
 
-def test_late_complaints_join_and_extend_runs(spark, toy_model, deliver):
+def test_late_complaints_join_and_extend_runs(spark, large_model, deliver):
     def complaints(business_id, *hours):
         return [review(f"{business_id} {hour}", BAD, business_id=business_id, posted_at=at(hour)) for hour in hours]
 
     path = deliver(
-        lambda stream, path: bursts.start_tracking(stream, toy_model, path),
+        lambda stream, path: bursts.start_tracking(stream, large_model, path),
         complaints("b1", 10, 11, 12, 60, 61, 62, 200) + complaints("b2", 0, 24, 48.5),
         complaints("b1", 36, 10, 201) + [review("praise", posted_at=at(80))],
         complaints("b1", -14, 36) + [review("same moment", BAD, posted_at=at(200))],
@@ -133,16 +143,22 @@ def test_edits_take_back_what_they_replace(spark, toy_model, deliver):
     assert as_tuples(edit_counts.counts_table(spark, path).read()) == [("b1", 2, 0, 0), ("b2", 0, 1, 0)]
 
 
-def test_vectors_too_large_to_broadcast_work_batch_by_batch_or_are_refused(spark, empty_dir, tmp_path):
-    head = linear_head(read_table(spark, empty_dir, "sentiment_head"))
-    model = FrozenModel(read_table(spark, empty_dir, "word_vectors"), head, max_broadcast_bytes=10)
+def test_a_business_outside_the_top_ten_keeps_its_count_and_can_enter(spark, toy_model, tmp_path):
+    ids, inbox, path = list("abcdefghijkl"), tmp_path / "inbox", str(tmp_path / "table")
+    businesses = as_frame(spark, "businesses", list(map(business, ids)))
+    for name, reviewed in (("first", ids), ("second", ["l"])):
+        write_json_lines(inbox / f"{name}.json", [review(name, business_id=business_id) for business_id in reviewed])
+        stream = stream_records(spark, str(inbox), schemas.REVIEWS)
+        dashboards.start_leaders(stream, businesses, toy_model, path).awaitTermination()
+    leaders = dashboards.read_leaders(spark, path).orderBy("rank_no").select("business_id", "n_reviews").collect()
+    assert leaders == [("l", 2), *((business_id, 1) for business_id in ids[:9])]
+
+
+def test_files_are_scored_with_vectors_too_large_to_broadcast(spark, large_model, tmp_path):
     inbox, path = tmp_path / "inbox", str(tmp_path / "table")
     write_json_lines(inbox / "first.json", [review("a", BAD)])
-
-    files.start_scoring(stream_lines(spark, str(inbox)), model, path).awaitTermination()
+    files.start_scoring(stream_lines(spark, str(inbox)), large_model, path).awaitTermination()
     assert files.read_scored(spark, path).first()[:2] == ("a", "negative")
-    with pytest.raises(ValueError, match="too large to broadcast"):
-        dashboards.start_daily(stream_records(spark, str(inbox), schemas.REVIEWS), model, f"{tmp_path}/days")
 
 
 def test_with_an_interval_a_stream_keeps_running(spark, toy_model, tmp_path):
