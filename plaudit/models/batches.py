@@ -1,6 +1,6 @@
 """The arithmetic that tasks do on a whole Arrow batch of reviews at once.
 
-Spark ships this module with the tasks, so executors need NumPy and PyArrow but not this package.
+Spark ships this module with the tasks, so executors need NumPy, pandas and PyArrow but not this package.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ import sys
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
@@ -35,12 +36,16 @@ def split_words(texts: pa.Array) -> pa.Array:
     return pc.ascii_split_whitespace(spaced)
 
 
-def sum_vectors(texts: pa.Array, terms: pa.Array, by_dimension: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per text, how many of its words are ``terms`` and the sum of their columns of ``by_dimension``."""
+def sum_vectors(texts: pa.Array, terms: pd.Index, by_dimension: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per text, how many of its words are ``terms`` and the sum of their columns of ``by_dimension``.
+
+    The index builds its hash table once per worker, and is asked for a batch's distinct words only.
+    """
     words = split_words(texts)
-    found = pc.index_in(words.flatten(), value_set=terms)
-    term_no = found.drop_null().to_numpy().astype(np.intp)
-    n_known = np.bincount(pc.list_parent_indices(words).filter(found.is_valid()), minlength=len(texts))
+    distinct = words.flatten().dictionary_encode()
+    found = terms.get_indexer(distinct.dictionary.to_numpy(zero_copy_only=False)).take(distinct.indices.to_numpy())
+    term_no = found[found >= 0]
+    n_known = np.bincount(pc.list_parent_indices(words).to_numpy()[found >= 0], minlength=len(texts))
     filled = np.flatnonzero(n_known)
     starts = (np.cumsum(n_known) - n_known)[filled]
     totals = np.zeros((len(texts), len(by_dimension)))

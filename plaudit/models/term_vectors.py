@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ class TermVectors:
             self.n_dimensions = len(vectors[0]) if len(vectors) else 1
             by_dimension = np.ascontiguousarray(to_matrix(vectors, self.n_dimensions).T)
             context = table.sparkSession.sparkContext
-            self._broadcast = context.broadcast((local["term"].combine_chunks(), by_dimension))
+            self._broadcast = context.broadcast((pd.Index(local["term"].to_numpy()), by_dimension))
 
     def pool(self, rows: DataFrame, text: Column, finish: Finish, result_type: str, output: str) -> DataFrame:
         """Add the struct ``output``: what ``finish`` makes of each text's sums, or null for null text."""

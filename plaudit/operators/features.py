@@ -9,12 +9,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plaudit.operators.joins import drop_copies
 from plaudit.operators.terms import term_occurrences
-from plaudit.session import materialize
+from plaudit.session import materialize, store
 
 DEFAULT_VOCABULARY_SIZE = 2
 DEFAULT_BUCKETS = 10_000
 
+# A bucket that every row is given, so that its document frequency is the number of rows.
+_EVERY_ROW = -1
+
 
 def count_vectors(rows: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
     """Add ``counts``: how often each vocabulary term occurs in ``tokens``, zeros included."""
@@ -52,10 +56,13 @@ def vector_entries(rows: DataFrame, key: str, vector: str, value_name: str) -> D
 
 def bucket_idf(hashed: DataFrame, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """``(bucket, doc_freq, idf)`` for every bucket, used or not. Rows without tokens count as documents."""
-    used = hashed.select(F.explode(sparse_indices("term_counts")).alias("bucket"), F.lit(1).alias("n_rows"))
-    every = hashed.sparkSession.range(n_buckets, numPartitions=1).selectExpr("CAST(id AS int)", "0")
-    frequencies = used.union(every).groupBy("bucket").agg(F.sum("n_rows").alias("doc_freq"))
-    return frequencies.withColumn("idf", F.log((hashed.count() + 1) / (F.col("doc_freq") + 1)))
+    used = hashed.select(F.explode(F.array_append(sparse_indices("term_counts"), _EVERY_ROW)), F.lit(1))
+    every = hashed.sparkSession.range(_EVERY_ROW, n_buckets, numPartitions=1).selectExpr("CAST(id AS int)", "0")
+    uses = used.union(every).toDF("bucket", "n_rows")
+    frequencies = materialize(uses.groupBy("bucket").agg(F.sum("n_rows").alias("doc_freq")))
+    ((_, n_rows),) = frequencies.where(F.col("bucket") == _EVERY_ROW).collect()
+    idf = F.log((n_rows + 1) / (F.col("doc_freq") + 1))
+    return frequencies.where(F.col("bucket") != _EVERY_ROW).withColumn("idf", idf)
 
 
 def tfidf_entries(rows: DataFrame, key: str, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
@@ -63,8 +70,8 @@ def tfidf_entries(rows: DataFrame, key: str, n_buckets: int = DEFAULT_BUCKETS) -
 
     Copies of a row all count towards the IDF but give their entries once.
     """
-    hashed = materialize(hashed_tf(rows.select(key, "tokens"), n_buckets))
-    counts = vector_entries(hashed.dropDuplicates([key]), key, "term_counts", "n_tokens")
+    hashed = store(hashed_tf(rows.select(key, "tokens"), n_buckets), "term-counts")
+    counts = vector_entries(drop_copies(hashed, key), key, "term_counts", "n_tokens")
     one_per_bucket = bucket_idf(hashed, n_buckets)
     return counts.join(F.broadcast(one_per_bucket), "bucket").selectExpr(key, "bucket", "n_tokens * idf AS weight")
 

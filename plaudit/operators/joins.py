@@ -86,3 +86,15 @@ def restrict_to(table: DataFrame, keys: DataFrame, max_broadcast_bytes: int = MA
     same_key = F.expr(" AND ".join(f"stored.`{name}` <=> wanted.`{name}`" for name in keys.columns))
     wanted = F.broadcast(keys) if measure_bytes(keys) <= max_broadcast_bytes else keys.distinct().hint("merge")
     return table.alias("stored").join(wanted.alias("wanted"), same_key, "left_semi")
+
+
+def drop_copies(rows: DataFrame, key: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """One row per key, which is never null. If the repeated keys are few enough to broadcast, only their rows move.
+
+    ``rows`` are read several times, so they should be a stored table.
+    """
+    repeated = materialize(rows.groupBy(key).count().where("count > 1").select(key))
+    if measure_bytes(repeated) > max_broadcast_bytes:
+        return rows.dropDuplicates([key])
+    single, copied = (rows.join(F.broadcast(repeated), key, how) for how in ("left_anti", "left_semi"))
+    return single.union(copied.dropDuplicates([key]))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from plaudit.functions.dates import utc_date
@@ -17,8 +17,7 @@ from plaudit.functions.text import raw_words
 from plaudit.operators.cleaning import with_text
 from plaudit.operators.joins import lookup_join
 from plaudit.operators.ranking import running_totals, top_per_group
-from plaudit.operators.sampling import class_sizes
-from plaudit.session import materialize
+from plaudit.session import store
 
 
 def explode_terms(rows: DataFrame, *columns: str) -> DataFrame:
@@ -27,11 +26,6 @@ def explode_terms(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.select(*columns, F.explode_outer("tokens").alias("term")).where("term IS NOT NULL")
 
 
-def explode_distinct_terms(rows: DataFrame, *columns: str) -> DataFrame:
-    """One row per distinct element of ``tokens``, as ``term``, beside the given columns."""
-    return explode_terms(rows.withColumn("tokens", F.array_distinct("tokens")), *columns)
-
-
 def _explode_marking_first(rows: DataFrame, *columns: str) -> DataFrame:
     """Like ``explode_terms``, with ``is_first`` true for one use of each term in a row."""
     in_order = rows.select(*columns, F.sort_array("tokens").alias("tokens"))
@@ -92,17 +86,21 @@ def approx_frequent_terms(rows: DataFrame, min_share: float = 0.001) -> DataFram
     return estimates.where(F.col("occurrences") >= F.col("total_tokens") * (min_share - error))
 
 
+def _count_holders(rows: DataFrame, *counts: str) -> tuple[DataFrame, Row]:
+    """SQL ``counts`` over the rows that hold each term and, from the same pass, over all rows."""
+    terms = F.explode(F.array_append(F.array_distinct("tokens"), F.lit(None).cast("string")))
+    holders = store(rows.withColumn("term", terms).groupBy("term").agg(*map(F.expr, counts)), "term-holders")
+    totals = holders.where("term IS NULL").agg(*(F.zeroifnull(F.sum(name)) for name in holders.columns[1:]))
+    return holders.where("term IS NOT NULL"), totals.first()
+
+
 def polar_terms(examples: DataFrame) -> DataFrame:
     """``(term, n_positive, n_negative, odds_ratio)`` from rows with ``label`` and ``tokens``.
 
     The ratio compares the odds that a positive and a negative review hold the term, with add-one smoothing.
     """
-    negatives, positives = class_sizes(examples)
-    holders = (
-        explode_distinct_terms(examples, "label")
-        .groupBy("term")
-        .agg(F.expr("count_if(label = 1) AS n_positive"), F.expr("count_if(label = 0) AS n_negative"))
-    )
+    by_label = "count_if(label = 1) AS n_positive", "count_if(label = 0) AS n_negative"
+    holders, (positives, negatives) = _count_holders(examples, *by_label)
     positive_odds = (F.col("n_positive") + 1) / (positives + 1 - F.col("n_positive"))
     negative_odds = (F.col("n_negative") + 1) / (negatives + 1 - F.col("n_negative"))
     return holders.withColumn("odds_ratio", positive_odds / negative_odds)
@@ -113,8 +111,9 @@ def complaint_terms(examples: DataFrame, k: int = 5) -> DataFrame:
 
     The IDF comes from the reviews of both labels, so words that everybody uses do not come first.
     """
-    idf = F.log((examples.count() + 1) / (F.count("*") + 1))
-    weights = materialize(explode_distinct_terms(examples).groupBy("term").agg(idf.alias("idf")))
+    examples = store(examples.select("business_id", "label", "tokens"), "tokens")
+    holders, (n_rows,) = _count_holders(examples, "count(*) AS n_holders")
+    weights = holders.select("term", F.log((n_rows + 1) / (F.col("n_holders") + 1)).alias("idf"))
     complaints = term_occurrences(examples.where("label = 0"), "business_id")
     scored = lookup_join(complaints, weights, "term").withColumn("score", F.expr("occurrences * idf"))
     return top_per_group(scored, ["business_id"], [F.desc("score"), "term"], k).select(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plaudit.jobs.training import save_tfidf_features
 from plaudit.operators import features
 from plaudit.operators.cleaning import with_text
+from plaudit.operators.joins import drop_copies
 from plaudit.operators.terms import top_terms
 from plaudit.plans.inputs import complete_tokens
 from plaudit.plans.shared_sql import COMPLETE, HASHED, tokens_of
@@ -84,7 +85,7 @@ def apply_saved_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save TF-IDF on the reviews, then give the entries of each edit's vector from the saved model."""
     path = scratch_path(spark, "tfidf")
     save_tfidf_features(read_spread(spark, data_dir, "reviews"), read_stop_words(spark, data_dir), path)
-    edits = with_text(read_spread(spark, data_dir, "review_edits")).select("edit_id", "text").distinct()
+    edits = drop_copies(with_text(read_spread(spark, data_dir, "review_edits")).select("edit_id", "text"), "edit_id")
     return features.vector_entries(PipelineModel.load(path).transform(edits), "edit_id", "features", "weight")
 
 

@@ -1,7 +1,10 @@
 """Every query that has a SQL specification returns what that SQL returns, with a plan that scales."""
 
+from unittest import mock
+
 import pytest
 
+from plaudit import operators
 from plaudit.plans import deliveries, evaluation, features, preparation, profiles, rollups, scoring, terms
 from tests.comparison import assert_matches_sql, physical_plan
 
@@ -31,9 +34,15 @@ def test_row_by_row_queries_do_not_shuffle(spark, small_dir, query):
     assert "Exchange" not in physical_plan(query(spark, small_dir))
 
 
-def test_text_is_cleaned_once_and_without_python(spark, small_dir):
-    plan = physical_plan(terms.polar_terms(spark, small_dir))
-    assert plan.count("regexp_extract_all") == 1 and "Python" not in plan
+@pytest.mark.parametrize(
+    "query, module, step",
+    [(terms.polar_terms, operators.terms, "store"), (features.idf_weights, operators.features, "materialize")],
+)
+def test_text_is_read_and_cleaned_once_and_without_python(spark, small_dir, query, module, step):
+    with mock.patch.object(module, step, wraps=getattr(module, step)) as keep:
+        result = query(spark, small_dir)
+    plan = "".join(map(physical_plan, [result, *(call.args[0].select("*") for call in keep.call_args_list)]))
+    assert plan.count("regexp_extract_all") == plan.count("reviews.parquet") == 1 and "Python" not in plan
 
 
 def test_scoring_reads_only_the_columns_it_needs(spark, small_dir):
