@@ -11,13 +11,15 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
 from plaudit.functions.labels import DEFAULT_THRESHOLD
-from plaudit.jobs import backfill, edits, ingest, profiling, scoring, training
+from plaudit.jobs import backfill, edits, ingest, profiling, refresh, scoring, training
 from plaudit.models import external, onnx_models
+from plaudit.models.experiments import split_examples
 from plaudit.models.frozen import FrozenModel
 from plaudit.models.heads import HEAD_READERS
 from plaudit.models.solvers import SOLVERS
 from plaudit.models.svm import Search
-from plaudit.models.text_features import CountFeatures, TfidfFeatures
+from plaudit.models.text_features import CountFeatures, ReviewTokenizer, TfidfFeatures
+from plaudit.operators.cleaning import usable_for_training
 from plaudit.session import build_session
 from plaudit.sources import records, schemas
 from plaudit.sources.files import Location
@@ -31,6 +33,9 @@ OPTIONS = {
     "--businesses": dict(required=True, help="business files"),
     "--edits": dict(required=True, help="files of review edits"),
     "--lines": dict(required=True, help="raw JSON Lines files"),
+    "--review-lines": dict(required=True, help="raw JSON Lines files of reviews"),
+    "--business-lines": dict(required=True, help="raw JSON Lines files of businesses"),
+    "--prepared": dict(action="store_true", help="--reviews names a table that 'prepare' wrote"),
     "--output": dict(required=True, help="a folder that does not exist yet"),
     "--table": dict(required=True, help="the table's folder; the job continues where it last stopped"),
     "--format": dict(choices=records.FILE_FORMATS, default="json", help="of the input files (default: json)"),
@@ -41,8 +46,8 @@ OPTIONS = {
     "--threshold": dict(type=float, default=DEFAULT_THRESHOLD, help="below this confidence a review is neutral"),
     "--encoder": dict(required=True, help="the sentence encoder's ONNX file"),
     "--tokenizer": dict(required=True, help="the encoder's tokenizer.json"),
-    "--window": dict(type=int, default=512, help="the most tokens that the encoder takes at once"),
-    "--classifier": dict(required=True, help="the ONNX file that maps embeddings to two logits"),
+    "--window": dict(type=int, help="the most tokens that the encoder takes at once (default: any number)"),
+    "--classifier": dict(required=True, help="the ONNX file that maps embeddings to two probabilities"),
     "--report-on": dict(metavar="BUSINESSES", help="business files, to write the reports of 'score' as well"),
     "--saved-model": dict(required=True, help="the model folder that 'train' wrote"),
     "--stop-words": dict(help="a folder with stop_words.parquet (default: Spark's English list)"),
@@ -51,14 +56,15 @@ OPTIONS = {
     "--penalties": dict(type=float, nargs="+", default=Search.reg_params, help="L2 penalties to try"),
     "--iteration-limits": dict(type=int, nargs="+", default=Search.max_iters, help="iteration limits to try"),
     "--tolerance": dict(type=float, default=Search.tolerance, help="a fit stops once it gains less than this"),
-    "--solver": dict(choices=list(SOLVERS), help="how to fit the SVMs (default: by the number of reviews)"),
-    "--months-per-step": dict(type=int, default=backfill.MONTHS_PER_STEP, help="the most work that a stop can lose"),
-    "--max-steps": dict(type=int, help="end the run after this many steps"),
+    "--solver": dict(choices=list(SOLVERS), default="linear-svc", help="how to fit the SVMs (default: linear-svc)"),
+    "--months-at-once": dict(type=int, default=backfill.MONTHS_AT_ONCE, help="the most work that a stop can lose"),
+    "--max-months": dict(type=int, help="end the run after this many months"),
     "--interval": dict(help="run until stopped, with a batch this often, e.g. '1 minute' (default: catch up)"),
     "--files-per-batch": dict(type=int, help="the most new files that one batch reads"),
 }
 
 REVIEWS = ("--reviews", "--format", "--review-schema")
+DELIVERY = ("--review-lines", "--business-lines")
 MODEL = ("--model", "--head", "--head-dir", "--threshold")
 SEARCH = ("--vocabulary-size", "--buckets", "--penalties", "--iteration-limits", "--tolerance", "--solver")
 ONNX = ("--encoder", "--tokenizer", "--window", "--classifier", "--threshold")
@@ -70,6 +76,13 @@ def _reviews(spark: SparkSession, args: Namespace) -> DataFrame:
     return records.read_reviews(spark, args.reviews, schema, args.format)
 
 
+def _filled_reviews(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The reviews for a job that drops incomplete ones. Standard fields that are not essential may be absent."""
+    reviews = _reviews(spark, args)
+    required = {None: schemas.ESSENTIAL_REVIEW_FIELDS, "infer": ()}.get(args.review_schema, reviews.columns)
+    return records.without_unfilled_fields(reviews, required)
+
+
 def _review_stream(spark: SparkSession, args: Namespace) -> DataFrame:
     schema = _reviews(spark, args).schema if args.review_schema else schemas.REVIEWS
     return records.stream_records(spark, args.reviews, schema, args.format, args.files_per_batch)
@@ -79,6 +92,10 @@ def _businesses(spark: SparkSession, args: Namespace) -> DataFrame:
     return records.read_businesses(spark, args.businesses, file_format=args.format)
 
 
+def _delivery(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
+    return records.read_lines(spark, args.review_lines), records.read_lines(spark, args.business_lines)
+
+
 def _model(spark: SparkSession, args: Namespace) -> FrozenModel:
     return FrozenModel.load(spark, args.model, args.head, args.head_dir, args.threshold)
 
@@ -97,7 +114,12 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 def profile(spark: SparkSession, args: Namespace) -> None:
     """Count rows and businesses, and rank categories and states."""
-    profiling.write_profile(_reviews(spark, args), _businesses(spark, args), args.output)
+    profiling.write_profile(_filled_reviews(spark, args), _businesses(spark, args), args.output)
+
+
+def profile_raw(spark: SparkSession, args: Namespace) -> None:
+    """Profile raw files as they are, and show which missing values cost reviews."""
+    profiling.write_raw_profile(*_delivery(spark, args), args.output)
 
 
 def score(spark: SparkSession, args: Namespace) -> None:
@@ -116,25 +138,29 @@ def annotate(spark: SparkSession, args: Namespace) -> None:
 
 def prepare(spark: SparkSession, args: Namespace) -> None:
     """Store the usable reviews labelled, tokenized and split, for experiments."""
-    training.write_training_table(_reviews(spark, args), _stop_words(spark, args), args.output)
+    training.write_training_table(_filled_reviews(spark, args), _stop_words(spark, args), args.output)
 
 
 def train(spark: SparkSession, args: Namespace) -> None:
-    """Tune and test the count and TF-IDF classifiers; save metrics and the TF-IDF model."""
+    """Tune and test the count and TF-IDF classifiers; save metrics, predictions and the TF-IDF model."""
     counts, tfidf = CountFeatures(args.vocabulary_size), TfidfFeatures(args.buckets)
-    search = Search(args.penalties, args.iteration_limits, tolerance=args.tolerance, solver=SOLVERS.get(args.solver))
-    training.train_and_report(_reviews(spark, args), _stop_words(spark, args), args.output, counts, tfidf, search)
+    search = Search(args.penalties, args.iteration_limits, tolerance=args.tolerance, solver=SOLVERS[args.solver])
+    if args.prepared:
+        tokenizer, examples = training.tokenizer_of(args.reviews), training.read_training_table(spark, args.reviews)
+    else:
+        tokenizer = ReviewTokenizer(_stop_words(spark, args))
+        examples = split_examples(usable_for_training(_filled_reviews(spark, args)), tokenizer)
+    training.train_and_report(examples, tokenizer, args.output, counts, tfidf, search)
 
 
 def classify(spark: SparkSession, args: Namespace) -> None:
-    """Classify reviews with a saved TF-IDF model."""
-    classified = training.classify_with_saved(_reviews(spark, args), args.saved_model)
-    classified.select("review_id", "margin", "prediction").write.parquet(args.output)
+    """Store each review that has text beside its margin and prediction from a saved TF-IDF model."""
+    training.classify_with_saved(_reviews(spark, args), args.saved_model).write.parquet(args.output)
 
 
 def retrain_head(spark: SparkSession, args: Namespace) -> None:
     """Fit a new linear head on the frozen embeddings, for use as --head-dir."""
-    training.retrain_head(_reviews(spark, args), read_table(spark, args.model, "word_vectors"), args.output)
+    training.retrain_head(_filled_reviews(spark, args), read_table(spark, args.model, "word_vectors"), args.output)
 
 
 def ingest_reviews(spark: SparkSession, args: Namespace) -> None:
@@ -147,9 +173,16 @@ def ingest_businesses(spark: SparkSession, args: Namespace) -> None:
     ingest.ingest_businesses(records.read_lines(spark, args.lines), args.output)
 
 
+def apply_delivery(spark: SparkSession, args: Namespace) -> None:
+    """Merge a raw delivery into stored tables, which are first filled if they are new, and refresh the reports."""
+    tables = refresh.SentimentTables(spark, args.table, _model(spark, args))
+    tables.load_initial(_reviews(spark, args), _businesses(spark, args))
+    tables.apply_delivery(*_delivery(spark, args), args.output)
+
+
 def score_history(spark: SparkSession, args: Namespace) -> None:
     """Score all reviews into a table month by month; run it again to resume."""
-    backfill.backfill(_reviews(spark, args), _model(spark, args), args.table, args.months_per_step, args.max_steps)
+    backfill.backfill(_reviews(spark, args), _model(spark, args), args.table, args.months_at_once, args.max_months)
 
 
 def merge_edits(spark: SparkSession, args: Namespace) -> None:
@@ -204,15 +237,17 @@ def stream_edits(spark: SparkSession, args: Namespace) -> None:
 COMMANDS = {
     query: ("name", "--data-dir", "--output"),
     profile: (*REVIEWS, "--businesses", "--output"),
+    profile_raw: (*DELIVERY, "--output"),
     score: (*REVIEWS, "--businesses", *MODEL, "--output"),
     annotate: (*REVIEWS, *ONNX, "--report-on", "--output"),
     prepare: (*REVIEWS, "--stop-words", "--output"),
-    train: (*REVIEWS, "--stop-words", *SEARCH, "--output"),
+    train: (*REVIEWS, "--prepared", "--stop-words", *SEARCH, "--output"),
     classify: (*REVIEWS, "--saved-model", "--output"),
     retrain_head: (*REVIEWS, "--model", "--output"),
     ingest_reviews: ("--lines", "--output"),
     ingest_businesses: ("--lines", "--output"),
-    score_history: (*REVIEWS, *MODEL, "--table", "--months-per-step", "--max-steps"),
+    apply_delivery: (*REVIEWS, "--businesses", *DELIVERY, *MODEL, "--table", "--output"),
+    score_history: (*REVIEWS, *MODEL, "--table", "--months-at-once", "--max-months"),
     merge_edits: (*REVIEWS, "--edits", *MODEL, "--table"),
     stream_scores: ("--lines", *STREAM),
     stream_daily: (*REVIEWS, *STREAM),

@@ -22,7 +22,7 @@ _KINDS = {
 
 
 def parse_line(line: Column) -> Column:
-    """The line as a variant, or null unless it is exactly one JSON value with unambiguous field names.
+    """The line as a variant, or null unless it is exactly one JSON value.
 
     Spark's parser ignores whatever follows the first value. So the line is parsed inside an array that
     ends with the line's own hash, and counts only if that hash turns up as the second element.
@@ -41,6 +41,17 @@ def field_of(value: Column, name: str, data_type: str = "variant") -> Column:
     return F.try_variant_get(value, f'$["{name}"]', data_type)
 
 
+def string_field(value: Column, name: str) -> Column:
+    """A field of a JSON object if it is a string, else null."""
+    return F.when(kind_of(field_of(value, name)) == "string", field_of(value, name, "string"))
+
+
+def is_filled(value: Column, name: str) -> Column:
+    """Whether a JSON object has a field with any value but null."""
+    field = field_of(value, name)
+    return field.isNotNull() & ~F.is_variant_null(field)
+
+
 def kind_of(value: Column) -> Column:
     """``string``, ``long``, ``double``, ``boolean``, ``array`` or ``struct``; null for null.
 

@@ -1,45 +1,57 @@
 """Load raw JSON lines into typed tables, and keep the lines that do not fit for inspection.
 
-Both jobs write one folder with two parts: the typed table in ``status=ok`` and the quarantine in
-``status=bad``. They are written in one pass, so every line is read and parsed once.
+Both jobs take ``(line_id, raw_line)`` rows and write a new folder with two Parquet tables: ``accepted``,
+which the other jobs read as it is, and ``quarantine``. Every line is parsed once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.operators.validation import validate_lines
+from plaudit.session import cached
+from plaudit.sources.files import Location
 from plaudit.sources.schemas import BUSINESS_LINE, REVIEW_LINE
 
-STATUS = "if(accepted, 'ok', 'bad') AS status"
 BAD_LINE = "if(accepted, NULL, raw_line) AS bad_line"
 
 
-def ingest_reviews(lines: DataFrame, output: str) -> DataFrame:
-    """Store one row per ``raw_line`` that is not blank, and return the stored rows.
+class Ingested(NamedTuple):
+    """The two tables as they were stored."""
 
-    A row has its ``status``, the fields of ``REVIEW_LINE`` and, if it is bad, only the ``bad_line``.
-    """
+    accepted: DataFrame
+    quarantine: DataFrame
+
+
+def ingest_reviews(lines: DataFrame, output: str) -> Ingested:
+    """Store each line that is not blank: with the fields of ``REVIEW_LINE`` and its ``line_id``, or as ``bad_line``."""
     checked = validate_lines(lines, REVIEW_LINE, required=["review_id"])
-    return _store(checked.selectExpr(STATUS, *REVIEW_LINE.names, BAD_LINE), output)
+    return _store(checked.selectExpr(*REVIEW_LINE.names, "line_id", BAD_LINE), output, ["bad_line"])
 
 
-def ingest_businesses(lines: DataFrame, output: str) -> DataFrame:
+def ingest_businesses(lines: DataFrame, output: str) -> Ingested:
     """Store one row per business, taken whole from its accepted line with the greatest ``line_id``.
 
-    Returns the stored dimension table. ``n_lines`` counts a business's accepted lines, and in the
-    quarantine how often the same ``bad_line`` was delivered.
+    ``n_lines`` counts a business's accepted lines, and in the quarantine how often a ``bad_line`` was delivered.
     """
     checked = validate_lines(lines, BUSINESS_LINE, required=["business_id"])
-    listing = F.expr("max_by(struct(name AS business_name, state, stars, categories), line_id) AS listing")
-    latest = checked.groupBy(F.expr(STATUS), "business_id", F.expr(BAD_LINE)).agg(
-        listing, F.count("*").alias("n_lines")
-    )
-    stored = _store(latest.select("status", "business_id", "listing.*", "n_lines", "bad_line"), output)
-    return stored.where("status = 'ok'").drop("status", "bad_line")
-
-
-def _store(rows: DataFrame, output: str) -> DataFrame:
-    rows.write.parquet(output, partitionBy="status")
-    return rows.sparkSession.read.schema(rows.schema).parquet(output).select(rows.columns)
+    listing = F.expr("max_by(struct(name, state, stars, categories), line_id) AS listing")
+    latest = checked.groupBy("business_id", F.expr(BAD_LINE)).agg(listing, F.count("*").alias("n_lines"))
+    return _store(latest.select("business_id", "listing.*", "n_lines", "bad_line"), output, ["bad_line", "n_lines"])
+
+
+def _store(rows: DataFrame, output: str, quarantine_columns: Sequence[str]) -> Ingested:
+    def write(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{output}/{name}")
+        return table.sparkSession.read.schema(table.schema).parquet(f"{output}/{name}")
+
+    Location(rows.sparkSession, output).require_absent()
+    with cached(rows):
+        return Ingested(
+            write(rows.where("bad_line IS NULL").drop("bad_line"), "accepted"),
+            write(rows.where("bad_line IS NOT NULL").select(*quarantine_columns), "quarantine"),
+        )

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plaudit.operators.profiling import dataset_profile
+from plaudit.operators.profiling import PROFILE, dataset_profile, raw_profile
 from plaudit.sources.files import Location
-
-PROFILE = "section string, item string, value long, rank_no long"
+from plaudit.sources.schemas import REVIEWS
 
 
 def write_profile(reviews: DataFrame, businesses: DataFrame, output: str) -> None:
@@ -16,6 +15,13 @@ def write_profile(reviews: DataFrame, businesses: DataFrame, output: str) -> Non
     dataset_profile(reviews, businesses).sortWithinPartitions("section", "rank_no").write.parquet(output)
 
 
+def write_raw_profile(review_lines: DataFrame, business_lines: DataFrame, output: str) -> None:
+    """Like ``write_profile``, for raw JSON lines of any shape. It also shows which missing values cost reviews."""
+    Location(review_lines.sparkSession, output).require_absent()
+    sections = raw_profile(review_lines, business_lines, REVIEWS.names)
+    sections.sortWithinPartitions("section", "rank_no").write.parquet(output)
+
+
 def read_profile(spark: SparkSession, path: str) -> DataFrame:
-    """The table that ``write_profile`` wrote."""
+    """The table that either job wrote."""
     return spark.read.schema(PROFILE).parquet(path)

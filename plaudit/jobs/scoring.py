@@ -56,9 +56,14 @@ def write_reports(scored: DataFrame, businesses: DataFrame, output: str, k: int
     tallies = cells.groupBy("business_id").agg(
         *(F.expr(f"sum(if(prediction = {number}, count, 0)) AS {name}") for number, name in enumerate(SENTIMENTS))
     )
+    write_business_reports(tallies, businesses, output, k)
+    write_report(f1_metric(cells.where("label IS NOT NULL"), weight="count"), f"{output}/metrics")
+
+
+def write_business_reports(tallies: DataFrame, businesses: DataFrame, output: str, k: int = 10) -> None:
+    """Write the two top lists and the state table of ``write_reports`` from stored ``business_tallies``."""
     leaders = sorted(top_businesses(tallies, businesses, k).collect())
     for polarity in POLARITIES:
         ranked = [leader[1:] for leader in leaders if leader.polarity == polarity]
-        write_report(small_table(scored.sparkSession, ranked, TOP_LIST), f"{output}/top_{polarity}")
+        write_report(small_table(tallies.sparkSession, ranked, TOP_LIST), f"{output}/top_{polarity}")
     state_sentiment_pivot(tallies, businesses).write.parquet(f"{output}/states")
-    write_report(f1_metric(cells.where("label IS NOT NULL"), weight="count"), f"{output}/metrics")

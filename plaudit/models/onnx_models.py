@@ -20,11 +20,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 class OnnxEncoder:
     """A sentence encoder with the inputs ``input_ids`` and ``attention_mask``, and its tokenizer.
 
-    The first output holds a vector per text, or per token, in which case the tokens are averaged. A
-    text longer than ``window`` tokens is not cut: all its windows are encoded, and averaged by length.
+    The first output holds a vector per text, or per token, in which case the tokens are averaged. If the
+    model takes at most ``window`` tokens, a longer text is not cut: its windows are averaged by length.
     """
 
-    def __init__(self, model_file: str, tokenizer_file: str, window: int = 512, windows_per_run: int = 64):
+    def __init__(self, model_file: str, tokenizer_file: str, window: int | None = None, tokens_per_run: int = 16_384):
         from tokenizers import Tokenizer
 
         # Spark already runs one task per core.
@@ -34,27 +34,29 @@ class OnnxEncoder:
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._text_tokens_per_window = window - self._tokenizer.num_special_tokens_to_add(False)
-        self._windows_per_run = windows_per_run
+        self._text_tokens_per_window = window and window - self._tokenizer.num_special_tokens_to_add(False)
+        self._tokens_per_run = tokens_per_run
 
     def __call__(self, texts: list[str]) -> np.ndarray:
         windows = [(text_no, ids) for text_no, text in enumerate(texts) for ids in self._windows(text)]
         # Windows of similar length run together, so that little is spent on padding.
-        windows.sort(key=lambda window: len(window[1]))
+        windows.sort(key=lambda window: -len(window[1]))
         text_no, ids = zip(*windows)
-        starts = range(0, len(ids), self._windows_per_run)
-        vectors = np.concatenate([self._run(ids[start : start + self._windows_per_run]) for start in starts])
+        vectors = []
+        while (done := len(vectors)) < len(ids):
+            vectors.extend(self._run(ids[done : done + self._tokens_per_run // (len(ids[done]) + 1) + 1]))
 
         lengths = np.array([max(len(window), 1) for window in ids])
-        totals = np.zeros((len(texts), vectors.shape[1]))
-        np.add.at(totals, list(text_no), vectors * lengths[:, None])
+        totals = np.zeros((len(texts), len(vectors[0])))
+        np.add.at(totals, list(text_no), np.array(vectors) * lengths[:, None])
         return totals / np.bincount(text_no, lengths)[:, None]
 
     def _windows(self, text: str) -> list[np.ndarray]:
         """The text's token ids, in consecutive parts that each fit the window with their special tokens."""
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        # This loses nothing: the tokens beyond the first window move to ``overflowing``.
-        encoding.truncate(self._text_tokens_per_window)
+        if self._text_tokens_per_window:
+            # This loses nothing: the tokens beyond the first window move to ``overflowing``.
+            encoding.truncate(self._text_tokens_per_window)
         encoding = self._tokenizer.post_process(encoding)
         return [np.array(part.ids, dtype=np.int32) for part in (encoding, *encoding.overflowing)]
 
@@ -71,20 +73,21 @@ class OnnxEncoder:
 
 
 class OnnxHead:
-    """A classifier from one input of embeddings to the logits of negative and positive, in that order."""
+    """A classifier from one input of embeddings to the probabilities of negative and positive, in that order."""
 
     def __init__(self, model_file: str):
         self._session = _open_session(model_file)
 
     def __call__(self, embeddings: np.ndarray) -> np.ndarray:
-        logits = self._session.run(None, {self._session.get_inputs()[0].name: embeddings})[0]
-        if logits.shape[1:] != (2,):
-            raise ValueError(f"expected two logits per review, not an array of shape {logits.shape}")
-        return logits[:, 1] - logits[:, 0]
+        probabilities = self._session.run(None, {self._session.get_inputs()[0].name: embeddings})[0]
+        if probabilities.shape[1:] != (2,) or (probabilities < 0).any():
+            raise ValueError("expected two probabilities per review")
+        negative, positive = np.log(np.maximum(probabilities.astype(np.float64), np.finfo(np.float64).tiny)).T
+        return positive - negative
 
 
 def encoder_loader(
-    spark: SparkSession, model_path: str, tokenizer_path: str, window: int = 512
+    spark: SparkSession, model_path: str, tokenizer_path: str, window: int | None = None
 ) -> Callable[[], OnnxEncoder]:
     """Send an encoder's files to the executors, and return what opens them there."""
     model, tokenizer = _distribute(spark, model_path), _distribute(spark, tokenizer_path)

@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plaudit.functions.dates import utc_year
+from plaudit.functions.json_values import is_filled, string_field
 from plaudit.functions.sketches import merge_group
 from plaudit.functions.text import shorten
 from plaudit.operators.cleaning import drop_incomplete
 from plaudit.operators.ranking import running_totals
+from plaudit.operators.validation import with_json
+from plaudit.session import store
+from plaudit.sources.reports import small_table
+
+log = logging.getLogger(__name__)
 
 CATEGORY_SEPARATOR = ", "
 
+PROFILE = "section string, item string, value long, rank_no long"
+
 # 2 ** 14 registers give a standard error of 0.8%.
 SKETCH_SIZE_BITS = 14
 
@@ -38,7 +48,10 @@ def preview(rows: DataFrame, order_by: str, cut: Sequence[str], n: int = 20, wid
 
 def profile(rows: DataFrame, key: str = "business_id") -> DataFrame:
     """One row: ``n_rows`` and ``n_keys``, the exact number of distinct keys with null as one of them."""
-    per_key = rows.groupBy(key).count()
+    return _sizes(rows.groupBy(key).count())
+
+
+def _sizes(per_key: DataFrame) -> DataFrame:
     return per_key.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n_rows"), F.count("*").alias("n_keys"))
 
 
@@ -67,9 +80,40 @@ def dataset_profile(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
 
     Only complete reviews are counted.
     """
+    return _profile_sections(profile(drop_incomplete(reviews)), businesses)
+
+
+def raw_profile(review_lines: DataFrame, business_lines: DataFrame, expected: Sequence[str]) -> DataFrame:
+    """Like ``dataset_profile``, for the lines that are JSON objects, whatever the types of their fields.
+
+    The section ``unfilled`` counts the reviews that lack each ``expected`` field. A review is complete if it
+    fills all of those that any review fills. Each line is parsed once.
+    """
+    record = F.col("record")
+
+    def records(lines: DataFrame) -> DataFrame:
+        return with_json(lines.where(F.col("raw_line").rlike(r"^\s*\{")), "record").where(record.isNotNull())
+
+    filled = F.struct(*(is_filled(record, name).alias(name) for name in expected)).alias("filled")
+    patterns = records(review_lines).groupBy(string_field(record, "business_id").alias("business_id"), filled).count()
+    patterns = store(patterns, "field-patterns")
+    lacking = (F.zeroifnull(F.sum(F.when(~F.col("filled")[name], F.col("count")))) for name in expected)
+    n_records, *n_unfilled = patterns.agg(F.zeroifnull(F.sum("count")), *lacking).first()
+    unfilled = [("unfilled", name, n, None) for name, n in zip(expected, n_unfilled)]
+    if absent := [name for name, n in zip(expected, n_unfilled) if n == n_records]:
+        log.warning("no review fills %s", ", ".join(absent))
+
+    in_use = (F.col("filled")[name] for name in expected if name not in absent)
+    complete = patterns.where(reduce(and_, in_use, F.lit(True)))
+    per_business = complete.groupBy("business_id").agg(F.sum("count").alias("count"))
+    listed = (string_field(record, name).alias(name) for name in ("business_id", "state", "categories"))
+    sections = _profile_sections(_sizes(per_business), store(records(business_lines).select(*listed), "listings"))
+    return sections.union(small_table(patterns.sparkSession, unfilled, PROFILE))
+
 
+def _profile_sections(review_sizes: DataFrame, businesses: DataFrame) -> DataFrame:
     def sizes(table: DataFrame, rows_item: str, keys_item: str) -> DataFrame:
-        counts = profile(table).toDF(rows_item, keys_item).unpivot([], None, "item", "value")
+        counts = table.toDF(rows_item, keys_item).unpivot([], None, "item", "value")
         return counts.selectExpr("'counts' AS section", "item", "value", "CAST(NULL AS long) AS rank_no")
 
     categories = category_counts(businesses).select(F.lit("category"), "*")
@@ -82,8 +126,8 @@ def dataset_profile(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     )
     rank = F.when(is_category, F.col("category_no")).otherwise(F.col("state_no"))
     return (
-        sizes(businesses, "business_rows", "businesses_listed")
-        .union(sizes(drop_incomplete(reviews), "review_rows", "businesses_reviewed"))
+        sizes(profile(businesses), "business_rows", "businesses_listed")
+        .union(sizes(review_sizes, "review_rows", "businesses_reviewed"))
         .union(ranked.select("section", "item", "value", rank))
     )
 

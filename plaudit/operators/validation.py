@@ -19,6 +19,16 @@ from plaudit.sources.schemas import BOOLEAN, DOUBLE, LONG, STRING
 ACCEPTED_KINDS = {STRING: ["string"], LONG: ["long"], DOUBLE: ["long", "double"], BOOLEAN: ["boolean"]}
 
 
+def with_json(lines: DataFrame, name: str) -> DataFrame:
+    """Add each ``raw_line`` as a variant, or null if it is not JSON. Of a repeated field name the last value counts.
+
+    Spark has only a session setting for repeated names, so this turns it on in the lines' session.
+    """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # Spark moves no filter through a generator, so each line is parsed once whatever follows.
+    return lines.withColumn(name, F.explode(F.array(parse_line(F.col("raw_line")))))
+
+
 def validate_lines(lines: DataFrame, schema: StructType, required: Collection[str]) -> DataFrame:
     """Drop blank lines, and add ``accepted`` and the schema's fields to the others.
 
@@ -28,9 +38,7 @@ def validate_lines(lines: DataFrame, schema: StructType, required: Collection[st
     """
     if not required:
         raise ValueError("name at least one required field")
-    filled = lines.where(F.btrim("raw_line", F.lit(" \t")) != "")
-    # Spark moves no filter through a generator, so each line is parsed once whatever follows.
-    parsed = filled.withColumn("_json", F.explode(F.array(parse_line(F.col("raw_line")))))
+    parsed = with_json(lines.where(F.btrim("raw_line", F.lit(" \t")) != ""), "_json")
 
     checks, values = [], {}
     for field in schema:
@@ -48,7 +56,7 @@ def infer_fields(lines: DataFrame) -> DataFrame:
     Only fields that are objects wherever they are filled have their children listed. Each level of
     nesting is summarized from the objects that the level above it found.
     """
-    objects = lines.select("source", F.lit("").alias("prefix"), parse_line(F.col("raw_line")).alias("value"))
+    objects = with_json(lines, "value").select("source", F.lit("").alias("prefix"), "value")
     levels = []
     while True:
         fields = _fields_of(objects)

@@ -6,14 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.jobs.ingest import ingest_businesses
+from plaudit.jobs.refresh import SentimentTables
+from plaudit.models.frozen import FrozenModel
 from plaudit.operators.validation import infer_fields
+from plaudit.plans.shared_sql import CHECKED_REVIEW_LINES, TALLIES, scores_of
 from plaudit.session import scratch_path
-from plaudit.sources.tables import read_spread
+from plaudit.sources.tables import read_spread, read_table
 
 
 def ingest_business_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw business lines into a table with one row per business, and return that table."""
-    return ingest_businesses(read_spread(spark, data_dir, "business_lines"), scratch_path(spark, "businesses"))
+    ingested = ingest_businesses(read_spread(spark, data_dir, "business_lines"), scratch_path(spark, "businesses"))
+    return ingested.accepted.withColumnRenamed("name", "business_name")
 
 
 INGEST_BUSINESS_DUMP_SQL = """
@@ -30,6 +34,35 @@ QUALIFY line_id = max(line_id) OVER (PARTITION BY business_id)
 """
 
 
+def delivery_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the businesses and scored reviews, merge the raw delivery into them, and count sentiments per business."""
+    tables = SentimentTables(spark, scratch_path(spark, "tables"), FrozenModel.load(spark, data_dir))
+    tables.load_initial(read_table(spark, data_dir, "reviews"), read_table(spark, data_dir, "businesses"))
+    delivery = (read_spread(spark, data_dir, name) for name in ("review_lines", "business_lines"))
+    return tables.apply_delivery(*delivery, scratch_path(spark, "refresh"))
+
+
+DELIVERY_REFRESH_JOB_SQL = f"""
+WITH {CHECKED_REVIEW_LINES},
+delivered AS ({INGEST_BUSINESS_DUMP_SQL}),
+listed AS (
+    SELECT business_id, business_name, state FROM delivered
+    UNION ALL SELECT business_id, name, state FROM businesses ANTI JOIN delivered USING (business_id)
+),
+versions AS (
+    SELECT line_id, ok ->> 'review_id' AS review_id, ok ->> 'business_id' AS business_id, ok ->> 'text' AS text
+    FROM checked WHERE ok IS NOT NULL
+    UNION ALL SELECT NULL, review_id, business_id, text FROM reviews
+),
+deciding AS (
+    SELECT * FROM versions QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY line_id NULLS FIRST) = 1
+),
+{scores_of("deciding")}
+SELECT business_id, business_name, state, {TALLIES}, count(line_id) AS n_new
+FROM listed LEFT JOIN scored USING (business_id) GROUP BY ALL
+"""
+
+
 def infer_dump_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of the raw review and business lines, with its type and how often it is filled."""
     reviews, businesses = (

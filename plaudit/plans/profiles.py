@@ -46,6 +46,24 @@ FROM reviews QUALIFY row_no <= 20
 """
 
 
+def business_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty businesses with the lowest ids, their names, places and categories cut to 50 characters."""
+    businesses = read_table(spark, data_dir, "businesses").withColumnRenamed("name", "business_name")
+    cut = ["business_name", "city", "state", "categories"]
+    return profiling.preview(businesses, "business_id", cut, n=20, width=50)
+
+
+BUSINESS_PREVIEW_SQL = """
+WITH shortened AS (
+    SELECT *, [if(length(s) > 50, left(s, 47) || '...', s) FOR s IN [name, city, state, categories]] AS cut
+    FROM businesses
+)
+SELECT CAST(row_number() OVER (ORDER BY business_id) AS INTEGER) AS row_no, business_id, cut[1] AS business_name,
+       cut[2] AS city, cut[3] AS state, stars, is_open, attributes, cut[4] AS categories, hours
+FROM shortened QUALIFY row_no <= 20
+"""
+
+
 def explode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per business and piece of its category string, exactly as written."""
     return profiling.explode_categories(read_table(spark, data_dir, "businesses"))

@@ -177,3 +177,18 @@ top_ten AS (
 )"""
 
 SCORED_TOP_TEN = f"{SCORED}, votes AS (SELECT sentiment AS polarity, business_id FROM scored), {TOP_TEN}"
+
+# ``ok`` is the line if it is accepted, else null.
+CHECKED_REVIEW_LINES = """
+lines AS (
+    SELECT line_id, raw_line, if(json_valid(raw_line), raw_line, NULL) AS line
+    FROM review_lines WHERE trim(raw_line, ' ' || chr(9)) != ''
+),
+checked AS (
+    SELECT line_id, raw_line, CASE WHEN json_type(line, '$.review_id') = 'VARCHAR'
+        AND list_has_all(['NULL', 'VARCHAR'], json_type(line, ['$.user_id', '$.business_id', '$.text', '$.posted_at']))
+        AND list_has_all(['NULL', 'BIGINT', 'UBIGINT', 'DOUBLE'], json_type(line, ['$.stars']))
+        AND list_has_all(['NULL', 'BIGINT', 'UBIGINT'], json_type(line, ['$.useful', '$.funny', '$.cool']))
+        THEN line END AS ok
+    FROM lines
+)"""

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
+
+from plaudit.sources.schemas import BUSINESSES, REVIEWS, STRING, TIMESTAMP
 
-from plaudit.sources.schemas import BUSINESSES, REVIEWS
+log = logging.getLogger(__name__)
 
 FILE_FORMATS = ("json", "parquet")
 
@@ -16,11 +21,42 @@ Schema = StructType | str
 def read_records(spark: SparkSession, path: str, schema: Schema | None, file_format: str = "json") -> DataFrame:
     """Records with a declared schema, or with an inferred one if it is ``None``, which costs a full pass.
 
-    Timestamps without an offset are UTC. A JSON field that does not fit its type is read as null; the
-    ingest jobs quarantine such lines instead.
+    Timestamps without an offset are UTC. A value that is missing or does not fit its type is read as null;
+    the ingest jobs quarantine such lines instead.
     """
     reader = spark.read.format(file_format).option("timeZone", "UTC")
-    return (reader if schema is None else reader.schema(schema)).load(path)
+    if schema is None:
+        return reader.load(path)
+    if file_format == "json":
+        return reader.schema(schema).load(path)
+    stored = reader.load(path)
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return stored.select(*(_converted(stored.schema, field).alias(field.name) for field in declared))
+
+
+def _converted(stored: StructType, field: StructField) -> Column:
+    if field.name not in stored.names:
+        return F.lit(None).cast(field.dataType)
+    if (stored[field.name].dataType, field.dataType) == (STRING, TIMESTAMP):
+        # A cast would go by the session's time zone.
+        return F.get(F.from_json(F.to_json(F.array(field.name)), "array<timestamp>", {"timeZone": "UTC"}), 0)
+    return F.col(field.name).try_cast(field.dataType)
+
+
+def without_unfilled_fields(records: DataFrame, required: Collection[str]) -> DataFrame:
+    """Leave out the fields that no record fills, which would make every record count as incomplete.
+
+    Raises ``ValueError`` if one of them is ``required``. The check ends at the first complete record.
+    """
+    if not records.dropna().isEmpty():
+        return records
+    n_records, *n_filled = records.agg(F.count("*"), *map(F.count, records.columns)).first()
+    unfilled = [name for name, n in zip(records.columns, n_filled) if n_records and not n]
+    if missing := [name for name in unfilled if name in required]:
+        raise ValueError(f"no record has a value of the declared type for {', '.join(missing)}")
+    if unfilled:
+        log.warning("ignoring %s, which no record has", ", ".join(unfilled))
+    return records.drop(*unfilled)
 
 
 def read_reviews(

@@ -39,6 +39,9 @@ _REVIEW_CONTENT = dict(
 
 REVIEWS = record(**_REVIEW_CONTENT, posted_at=TIMESTAMP, received_at=TIMESTAMP)
 
+# Without these, reviews can be neither profiled nor learned from.
+ESSENTIAL_REVIEW_FIELDS = ("review_id", "business_id", "stars", "text")
+
 BUSINESSES = record(
     business_id=STRING,
     name=STRING,

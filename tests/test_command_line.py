@@ -10,9 +10,10 @@ from plaudit.jobs import backfill, edits, profiling, training
 from plaudit.models.frozen import FrozenModel
 from plaudit.models.svm import Setting
 from plaudit.operators.sampling import EmptyClassError
-from plaudit.sources.records import read_reviews
+from plaudit.sources.records import read_businesses, read_reviews
 from plaudit.sources.reports import read_report, small_table, write_report
 from plaudit.sources.stored import KeyedTable
+from plaudit.sources.tables import read_table
 from plaudit.streaming import bursts, dashboards, edit_counts, files
 from tests import made_up
 from tests.comparison import as_tuples
@@ -102,7 +103,52 @@ def test_train_then_classify(spark, run, tmp_path):
 
     new = [review("up", "EXCELLENT, love it"), review("down", "Rude and terrible"), review("none", None)]
     run("classify", reviews=new, saved_model=output / "model", output=tmp_path / "classified")
-    assert as_tuples(spark.read.parquet(f"{tmp_path}/classified").drop("margin")) == [("down", 0), ("up", 1)]
+    classified = spark.read.parquet(f"{tmp_path}/classified").select("text", "stars", "prediction")
+    assert as_tuples(classified) == [("EXCELLENT, love it", 5.0, 1), ("Rude and terrible", 5.0, 0)]
+
+
+def test_raw_lines_go_through_ingestion_into_profile_score_and_train(spark, run, medium_dir, tmp_path):
+    for name, job in (("review_lines", "ingest-reviews"), ("business_lines", "ingest-businesses")):
+        read_table(spark, medium_dir, name).select("raw_line").write.text(f"{tmp_path}/{name}")
+        run(job, lines=tmp_path / name, output=tmp_path / job)
+    reviews = dict(reviews=tmp_path / "ingest-reviews/accepted", format="parquet")
+    tables = dict(reviews, businesses=tmp_path / "ingest-businesses/accepted")
+
+    run("profile", output=tmp_path / "profile", **tables)
+    profile = profiling.read_profile(spark, f"{tmp_path}/profile")
+    counts = dict(profile.where("section = 'counts'").select("item", "value").collect())
+    assert counts["review_rows"] > 500 and min(counts.values()) > 0
+
+    run("score", model=medium_dir, output=tmp_path / "score", **tables)
+    assert spark.read.parquet(f"{tmp_path}/score/states").where("positive > 0").count() > 0
+    listed = read_businesses(spark, str(tables["businesses"]), file_format="parquet")
+    assert listed.where("name IS NOT NULL").count() > 0.9 * listed.count()
+
+    run("prepare", output=tmp_path / "prepared", **reviews)
+    search = dict(penalties=0.1, iteration_limits=3)
+    run("train", "--prepared", reviews=tmp_path / "prepared", output=tmp_path / "train", **search)
+    held_out = training.read_training_table(spark, f"{tmp_path}/prepared").where("split != 'train'")
+    predictions = training.read_predictions(spark, f"{tmp_path}/train").dropna()
+    assert predictions.count() > 100
+    assert as_tuples(predictions["review_id", "text", "label"]) == as_tuples(held_out["review_id", "text", "label"])
+
+
+def test_ingested_businesses_give_the_top_lists_their_names(run, empty_dir, tmp_path):
+    run("ingest-reviews", lines=REVIEWS, output=tmp_path / "r")
+    run("ingest-businesses", lines=BUSINESSES, output=tmp_path / "b")
+    tables = dict(reviews=tmp_path / "r/accepted", businesses=tmp_path / "b/accepted", format="parquet")
+    run("score", model=empty_dir, output=tmp_path / "out", **tables)
+    assert [row[2] for row in read_csv(tmp_path / "out" / "top_positive")[1:]] == ['"Two", Ltd', "Name of b1"]
+
+
+def test_a_field_that_no_review_has_is_ignored_unless_it_is_declared_or_essential(spark, run, tmp_path):
+    reviews = [dict(review_id="a", business_id="b1", stars=4, text="fine")]
+    run("profile", reviews=reviews, businesses=BUSINESSES, output=tmp_path / "out")
+    assert profiling.read_profile(spark, f"{tmp_path}/out").where("item = 'review_rows'").first().value == 1
+    with pytest.raises(ValueError, match="no record has .* mood"):
+        run("prepare", reviews=reviews, review_schema="text string, mood string", output=tmp_path / "declared")
+    with pytest.raises(ValueError, match="no record has .* stars"):
+        run("prepare", reviews=[reviews[0] | dict(stars="four")], output=tmp_path / "essential")
 
 
 def test_train_fails_clearly_with_one_class_and_writes_nothing(run, tmp_path):
@@ -128,7 +174,7 @@ def test_a_retrained_head_can_be_scored_with(spark, run, empty_dir, tmp_path):
 
 def test_jobs_that_keep_a_table(spark, run, empty_dir, tmp_path):
     run("score-history", reviews=REVIEWS, model=empty_dir, head="network_units", table=tmp_path / "history")
-    assert backfill.history_table(spark, f"{tmp_path}/history").read().count() == 6
+    assert backfill.read_history(spark, f"{tmp_path}/history").count() == 6
 
     run("merge-edits", reviews=REVIEWS, edits=[made_up.edit(1, "new", 0)], model=empty_dir, table=tmp_path / "scored")
     assert edits.current_reviews(edits.scored_table(spark, f"{tmp_path}/scored")).count() == 7
@@ -143,7 +189,7 @@ def test_jobs_that_keep_a_table(spark, run, empty_dir, tmp_path):
         ("stream-scores", dict(lines=REVIEWS), files.read_scored, 5),
         ("stream-f1", dict(reviews=REVIEWS), dashboards.window_f1_table, 4),
         ("stream-states", dict(reviews=REVIEWS, businesses=BUSINESSES), dashboards.state_table, 4),
-        ("stream-leaders", dict(reviews=REVIEWS, businesses=BUSINESSES), dashboards.leader_table, 3),
+        ("stream-leaders", dict(reviews=REVIEWS, businesses=BUSINESSES), dashboards.read_leaders, 3),
         ("stream-bursts", dict(reviews=REVIEWS), bursts.runs_table, 1),
         ("stream-edits", dict(edits=[made_up.edit(1, "a", 0)]), edit_counts.counts_table, 1),
     ],
@@ -156,16 +202,36 @@ def test_streams(spark, run, empty_dir, tmp_path, set_conf, job, inputs, read, n
 
 
 @pytest.mark.parametrize(
-    "job, inputs, n_rows",
+    "job, inputs, table, n_rows",
     [
-        ("ingest-reviews", dict(lines=REVIEWS), 6),
-        ("ingest-businesses", dict(lines=BUSINESSES * 2), 2),
-        ("prepare", dict(reviews=REVIEWS), 4),
+        ("ingest-reviews", dict(lines=REVIEWS), "accepted", 6),
+        ("ingest-businesses", dict(lines=BUSINESSES * 2), "accepted", 2),
+        ("prepare", dict(reviews=REVIEWS), "", 4),
     ],
 )
-def test_loading_jobs(spark, run, tmp_path, job, inputs, n_rows):
+def test_loading_jobs(spark, run, tmp_path, job, inputs, table, n_rows):
     run(job, output=tmp_path / "out", **inputs)
-    assert spark.read.parquet(f"{tmp_path}/out").count() == n_rows
+    assert spark.read.parquet(f"{tmp_path}/out/{table}").count() == n_rows
+
+
+def test_jobs_over_a_raw_delivery(spark, run, empty_dir, tmp_path):
+    lines = [dict(review_id="x", business_id="b1", text=BAD), dict(review_id="y", business_id=7, text=[])]
+    lines += [dict(text=""), "no object"]
+    delivery = dict(review_lines=lines, business_lines=[dict(business_id="b3", state=1), dict(categories="A, A,B")])
+    run("profile-raw", output=tmp_path / "profile", **delivery)
+    profile = {row[:2]: row.value for row in profiling.read_profile(spark, f"{tmp_path}/profile").collect()}
+    assert profile == {
+        **{("unfilled", name): 3 for name in REVIEWS[0]},
+        **{("unfilled", "review_id"): 1, ("unfilled", "business_id"): 1, ("unfilled", "text"): 0},
+        **{("counts", "review_rows"): 2, ("counts", "businesses_reviewed"): 2},
+        **{("counts", "business_rows"): 2, ("counts", "businesses_listed"): 2},
+        **{("category", "A"): 1, ("category", "A,B"): 1, ("state", None): 2},
+    }
+
+    stored = dict(reviews=REVIEWS, businesses=BUSINESSES, model=empty_dir, table=tmp_path / "tables")
+    run("apply-delivery", output=tmp_path / "out", **stored, **delivery)
+    summary = spark.read.parquet(f"{tmp_path}/out/business_sentiment").select("business_id", "negative", "n_new")
+    assert as_tuples(summary) == [("b1", 2, 1), ("b2", 0, 0)]
 
 
 def test_a_reloaded_classifier_gives_the_same_margins(spark, tmp_path):

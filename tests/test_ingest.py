@@ -1,13 +1,19 @@
+import json
+
 from plaudit.jobs import ingest
+from plaudit.jobs.refresh import SentimentTables
 from plaudit.operators.validation import infer_fields
-from plaudit.sources.records import read_lines
+from plaudit.sources.records import read_lines, stream_lines
 from plaudit.sources.reports import small_table
+from plaudit.streaming import files
 from tests.comparison import as_tuples
-from tests.made_up import BROKEN_LINES
+from tests.failures import CountingModel
+from tests.made_up import BAD, BROKEN_LINES, GOOD, as_frame, business, review
 
 
 def lines_of(spark, lines):
-    return small_table(spark, [("made up", line) for line in lines], "source string, raw_line string")
+    rows = [("made up", *numbered) for numbered in enumerate(lines)]
+    return small_table(spark, rows, "source string, line_id long, raw_line string")
 
 
 def test_only_well_formed_and_well_typed_lines_are_accepted(spark, tmp_path):
@@ -20,7 +26,7 @@ def test_only_well_formed_and_well_typed_lines_are_accepted(spark, tmp_path):
         '{"Review_id":"a"}',
         '{"review_id":"a"}]',
         '{"review_id":"a",}',
-        '{"review_id":"a","review_id":"b"}',
+        '{"review_id":"a","review_id":7}',
         '{"review_id":"a","stars":NaN}',
         '{"review_id":"a","stars":true}',
         '{"review_id":"a","useful":01}',
@@ -31,11 +37,11 @@ def test_only_well_formed_and_well_typed_lines_are_accepted(spark, tmp_path):
     ]
     ingest.ingest_reviews(lines_of(spark, [*good, *bad, "", "\t "]), f"{tmp_path}/out")
 
-    (accepted,) = spark.read.parquet(f"{tmp_path}/out/status=ok").collect()
+    (accepted,) = spark.read.parquet(f"{tmp_path}/out/accepted").collect()
     assert (accepted.review_id, accepted.useful, accepted.stars) == ("", -(2**63), 1.2345678901234568e29)
-    quarantine = spark.read.parquet(f"{tmp_path}/out/status=bad").collect()
+    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine").collect()
     assert sorted(row.bad_line for row in quarantine) == sorted(bad)
-    assert {row[:-1] for row in quarantine} == {(None,) * 9}
+    assert "bad_line" not in accepted.asDict()
 
 
 def test_the_last_line_of_the_last_file_wins(spark, tmp_path, set_conf):
@@ -45,9 +51,9 @@ def test_the_last_line_of_the_last_file_wins(spark, tmp_path, set_conf):
         lines = [f'{{"business_id":"b","name":"{file_name} line {number}"}}' for number in range(n_lines)]
         (tmp_path / "in" / file_name).write_text("\n".join([*lines, "made-up junk"]))
 
-    dimension = ingest.ingest_businesses(read_lines(spark, f"{tmp_path}/in"), f"{tmp_path}/out")
+    dimension = ingest.ingest_businesses(read_lines(spark, f"{tmp_path}/in"), f"{tmp_path}/out").accepted
     assert as_tuples(dimension) == [("b", "2.json line 199", None, None, None, 500)]
-    quarantine = spark.read.parquet(f"{tmp_path}/out/status=bad").select("bad_line", "n_lines")
+    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine").select("bad_line", "n_lines")
     assert as_tuples(quarantine) == [("made-up junk", 2)]
 
 
@@ -68,3 +74,42 @@ def test_inferred_types_by_hand(spark):
         ("n", "double", 2),
         ("nothing", "string", 0),
     ]
+
+
+def test_a_repeated_name_keeps_its_last_value_in_every_job(spark, toy_model, tmp_path, set_conf):
+    line = '{"review_id":"a","business_id":"x","business_id":"b","text":"good","extra":{"k":1,"k":"two"}}'
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "1.json").write_text(line)
+    set_conf("spark.sql.variant.allowDuplicateKeys", "false")
+    files.start_scoring(stream_lines(spark, f"{tmp_path}/in"), toy_model, f"{tmp_path}/scored").awaitTermination()
+    assert files.read_scored(spark, f"{tmp_path}/scored").first()[:2] == ("a", "positive")
+
+    lines = lines_of(spark, [line])
+    assert ingest.ingest_reviews(lines, f"{tmp_path}/reviews").accepted.first().business_id == "b"
+    assert ingest.ingest_businesses(lines, f"{tmp_path}/businesses").accepted.first().business_id == "b"
+    assert ("extra.k", "string", 1) in as_tuples(infer_fields(lines).drop("source"))
+
+
+def test_a_delivery_scores_only_its_new_reviews_and_a_second_time_changes_nothing(spark, toy_model, tmp_path):
+    def open_tables(model):
+        return SentimentTables(spark, f"{tmp_path}/tables", model)
+
+    def lines(*records):
+        return lines_of(spark, map(json.dumps, records))
+
+    old_reviews = [review("old"), review("old"), review("silent", None), review("early", BAD, business_id="b2")]
+    old_businesses = as_frame(spark, "businesses", [business("b1")])
+    open_tables(toy_model).load_initial(as_frame(spark, "reviews", old_reviews), old_businesses)
+    written = [("old", BAD), ("silent", GOOD), ("new", BAD), ("new", GOOD)]
+    delivery = (
+        lines(*(dict(review_id=review_id, business_id="b1", text=text) for review_id, text in written)),
+        lines(dict(business_id="b1", name="Renamed"), dict(business_id="b2", name="Opened", state="BB")),
+    )
+    expected = [("b1", "Renamed", None, 1, 0, 1, 1), ("b2", "Opened", "BB", 1, 0, 0, 0)]
+
+    model = CountingModel(toy_model)
+    assert as_tuples(open_tables(model).apply_delivery(*delivery, f"{tmp_path}/first")) == expected
+    assert "Opened" in next((tmp_path / "first" / "top_negative").glob("*.csv")).read_text()
+    before = sorted((tmp_path / "tables").rglob("*"))
+    assert as_tuples(open_tables(model).apply_delivery(*delivery, f"{tmp_path}/again")) == expected
+    assert model.n_scored == 1 and sorted((tmp_path / "tables").rglob("*")) == before

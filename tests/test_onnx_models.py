@@ -43,7 +43,7 @@ def tokenizer_file(tmp_path):
 def test_long_texts_are_encoded_window_by_window(monkeypatch, tokenizer_file):
     session = OneHotSession()
     monkeypatch.setattr(onnx_models, "_open_session", lambda _: session)
-    encoder = onnx_models.OnnxEncoder("unused", tokenizer_file, window=4, windows_per_run=3)
+    encoder = onnx_models.OnnxEncoder("unused", tokenizer_file, window=4, tokens_per_run=10)
 
     embeddings = encoder(["good good good good good bad bad", "", "bad"])
     assert sorted(session.fed) == [[1], [1, 2, 2, 2], [1, 2, 2, 3], [1, 3], [1, 3]]
