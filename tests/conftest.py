@@ -18,22 +18,33 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that any calendar logic that leans on the session's zone fails.
         "spark.sql.session.timeZone": "Pacific/Auckland",
+        # The tests run thousands of tiny jobs, whose time goes into compiling code and creating files.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
     with build_session("plaudit tests", settings) as session:
         session.sparkContext.setLogLevel("ERROR")
         yield session
 
 
+def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """About 500 reviews."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return data_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """About 5,000 reviews, enough for statistics and for learning."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
