@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +30,8 @@ from plaudit.session import store
 
 WINDOW_WORDS = 10
 
-# The compiled form of a shard is about ten times its text.
-MAX_SHARD_BYTES = 16 << 20
+# The compiled form of a shard is about fifteen times its text.
+MAX_SHARD_BYTES = 8 << 20
 
 _FOUND = "n_words long, hit_words array<int>, item_ids array<string>"
 
@@ -89,26 +90,37 @@ def _merged(before: Column, now: Column) -> Column:
 
 
 class _WindowIndex:
-    """One matcher per window length, so that a few short items don't shorten the shifts for all others."""
+    """One matcher per window length, so that a few short items don't shorten the shifts for all others.
+
+    Equal windows make one pattern, so that a repetitive item in a repetitive document is not quadratic work.
+    Patterns are known by their first word, and ``_owners`` holds ``pattern * n_items + item`` in order.
+    """
 
     def __init__(self, items: pa.Table, window: int):
         self._item_ids = items["item_id"].combine_chunks()
-        self._items = Words.split(items["text"].combine_chunks(), AT_ASCII_NON_ALPHANUMERICS)
-        counts = self._items.counts
-        lengths = np.minimum(counts, window)
-        self._matchers = []
+        source = Words.split(items["text"].combine_chunks(), AT_ASCII_NON_ALPHANUMERICS)
+        word_ids = source.spelled(np.arange(len(source.starts))).dictionary_encode().indices.to_numpy()
+        lengths = np.minimum(source.counts, window)
+        self._matchers, self._owners = [], np.zeros(0, np.int64)
         for length in np.unique(lengths[lengths > 0]).tolist():
-            firsts = ranges(self._items.bounds[:-1], np.where(lengths == length, counts - length + 1, 0))
-            self._matchers.append(Matcher(self._items, firsts, length))
+            firsts = ranges(source.bounds[:-1], np.where(lengths == length, source.counts - length + 1, 0))
+            windows = sliding_window_view(word_ids, length)[firsts].view(f"V{word_ids.itemsize * length}").ravel()
+            _, examples, example_of = np.unique(windows, return_index=True, return_inverse=True)
+            self._matchers.append(Matcher(source, firsts[examples], length))
+            self._owners = np.union1d(self._owners, firsts[examples][example_of] * len(items) + _owner(source, firsts))
 
     def search(self, texts: pa.Array) -> pa.Array:
         words = Words.split(texts, AT_ASCII_NON_ALPHANUMERICS)
-        n_items = max(len(self._item_ids), 1)
-        is_hit, text_items = np.zeros(len(words.starts), bool), np.zeros(0, np.int64)
+        is_hit, sightings = np.zeros(len(words.starts), bool), np.zeros(0, np.int64)
         for matcher in self._matchers:
             places, patterns = matcher.search(words)
             is_hit[places[:, None] + np.arange(matcher.length)] = True
-            text_items = np.union1d(text_items, _owner(words, places) * n_items + _owner(self._items, patterns))
+            sightings = np.union1d(sightings, patterns * len(texts) + _owner(words, places))
+
+        n_items, (patterns, seen_in) = max(len(self._item_ids), 1), np.divmod(sightings, len(texts))
+        first, stop = np.searchsorted(self._owners, [patterns * n_items, (patterns + 1) * n_items])
+        items = self._owners[ranges(first, stop - first)] % n_items
+        text_items = np.unique(np.repeat(seen_in, stop - first) * n_items + items)
 
         hits = np.flatnonzero(is_hit)
         hit_texts = _owner(words, hits)
