@@ -1,6 +1,6 @@
 """From a raw corpus to token ids for training: filter by quality, deduplicate, decontaminate, mix and encode.
 
-Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that holds the tables
+Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with ``documents``,
 ``labels`` and ``benchmark``. All stages but the last return rows of ``docs`` with the columns they came with.
 The operators' docstrings say what becomes of nulls, empty texts and repeated rows.
 """
@@ -15,8 +15,9 @@ from plaudit.session import store
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Fit the quality classifier to the labelled documents, and drop those that it rejects."""
-    return quality.fit_quality_model(docs, training_labels(spark, sf_dir)).keep_good(docs)
+    """Fit the quality classifier to the folder's labelled documents, and drop those of ``docs`` that it rejects."""
+    model = quality.fit_quality_model(read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
+    return model.keep_good(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
