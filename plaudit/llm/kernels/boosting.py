@@ -11,7 +11,7 @@ _N_BINS = 32
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Complete trees, a row each. Node ``i`` leads to ``2i + 1`` if its feature exceeds its threshold, else to ``2i``."""
+    """Complete trees, a row each. Node ``i`` leads to ``2i + 1`` above its threshold, else to ``2i``."""
 
     features: np.ndarray
     thresholds: np.ndarray

@@ -114,7 +114,7 @@ def candidates(text: str) -> list[Span]:
     return sorted(found)
 
 
-# Words that announce each kind in English, German, French and Spanish, and then those that announce harmless numbers.
+# Words that announce each kind in English, German, French and Spanish, and then those for harmless numbers.
 CUES = (
     ("email", "e-mail", "mail", "contact", "write to", "kontakt", "courriel", "correo"),
     ("ip", "ipv6", "host", "client", "connected from"),

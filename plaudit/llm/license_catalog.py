@@ -50,7 +50,9 @@ _VERSION = "(?: version | v ?| )"
 _STANDARD_TEXTS = {
     "MitGrant": "permission is hereby granted free of charge to any person obtaining a copy",
     "MitNotice": "the above copyright notice and this permission notice shall be included in all copies",
-    "IscGrant": "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee",
+    "IscGrant": (
+        "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee"
+    ),
     "BsdGrant": "redistribution and use in source and binary forms with or without modification are permitted",
     "BsdSource": "redistributions of source code must retain the above copyright notice",
     "BsdBinary": "redistributions in binary form must reproduce the above copyright notice",
@@ -126,8 +128,12 @@ def _standard_catalog() -> Catalog:
 
     # Right before a grant, "all rights reserved" is just the end of the copyright line.
     after_copyright = [rule._replace(sequence=f"RightsReserved {rule.sequence}") for rule in rules]
-    last = [Rule("PublicDomain", "Public-Domain", PUBLIC_DOMAIN), Rule("RightsReserved", "All-Rights-Reserved", PROPRIETARY)]
-    return Catalog(_KEYWORDS, sentences, [*itertools.chain.from_iterable(zip(after_copyright, rules)), *last])
+    ordered = [
+        *itertools.chain.from_iterable(zip(after_copyright, rules)),
+        Rule("PublicDomain", "Public-Domain", PUBLIC_DOMAIN),
+        Rule("RightsReserved", "All-Rights-Reserved", PROPRIETARY),
+    ]
+    return Catalog(_KEYWORDS, sentences, ordered)
 
 
 STANDARD = _standard_catalog()

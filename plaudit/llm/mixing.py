@@ -49,7 +49,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """``(doc_id, source, size, source_size, target, copies)`` for each row. No text is shuffled."""
     plan = _plan(docs, recipe)
     copies = F.expr("(copies + copy_no) div n_rows").alias("copies")
-    return _repeated(plan, plan, "n_rows").select("key.doc_id", "origin.source", "size", "source_size", "target", copies)
+    rows = _repeated(plan, plan, "n_rows")
+    return rows.select("key.doc_id", "origin.source", "size", "source_size", "target", copies)
 
 
 def mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:

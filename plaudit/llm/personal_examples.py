@@ -32,19 +32,25 @@ _ALPHABETS = {
 }
 _FORMATS = {
     "email": ("~ [at] ~ [dot] com", "~.~(at)~.org", "~## at ~ dot net", "~[AT]~[DOT]de", "~ at ~ dot ~ dot fr"),
-    "ip": ("2***:****:****:****:****:****:****:****", "2***:***::****:****", "2***:****:0:*:***:****:*:***", "fe80::****"),
+    "ip": ("2***" + ":****" * 7, "2***:***::****:****", "2***:****:0:*:***:****:*:***", "fe80::****"),
     "card": ("%###############", "%###.####.####.####", "%### #### #### ####", "%###-####-####-####"),
-    "phone": ("(%##) %##-####", "%##-%##-####", "%##.%##.####", "0# ## ## ## ##", "0##/%######", "%## ### ####", "%#########"),
+    "phone": (
+        *("(%##) %##-####", "%##-%##-####", "%##.%##.####", "0# ## ## ## ##"),
+        *("0##/%######", "%## ### ####", "%#########"),
+    ),
     "ssn": ("%##-##-####", "###-##-####", "%## ## ####", "%########"),
     "iban": ("DE00 #### #### #### #### ##", "FR00#######################", "GB00 ^^^^ #### #### #### ##"),
-    "secret": ("*" * 40, "*" * 32, "!" * 40, "?" * 24, "?" * 48, "AKIA" + "^" * 16, "ghp_" + "?" * 36, "sk-" + "?" * 32),
+    "secret": (
+        *("*" * 40, "*" * 32, "!" * 40, "?" * 24, "?" * 48),
+        *("AKIA" + "^" * 16, "ghp_" + "?" * 36, "sk-" + "?" * 32),
+    ),
 }
 _HARMLESS_FORMATS = (
     *("20##-0%-1#", "1#.0%.19##", "1#/0%/20##", "19##-20##", "1#:3#:4#", "**:**:**:**:**:**", "%# ### ###", "%##.##"),
     *("%#.######", "978-#-###-#####-#", "978##########", "1#########", "%########", "%#########", "%####-####"),
     *("################", "#### #### #### ####", "## ## ## ##", "%##-#######-#######", "%##.###.##.###", "%#.##.###"),
-    *("*" * 40, "*" * 32, "*" * 64, "********-****-4***-****-************", "~_~_~_##", "~-~-~-20##", "XY##" + "^" * 16),
-    *("~ at ~.~ ##", "~ at 1#.3#"),
+    *("*" * 40, "*" * 32, "*" * 64, "********-****-4***-****-************", "~_~_~_##", "~-~-~-20##"),
+    *("XY##" + "^" * 16, "~ at ~.~ ##", "~ at 1#.3#"),
 )
 _LINKS = (" ", ": ", " = ", ' = "', "=", " is ", " number ", " no. ", " me at ", '": "')
 _ENDINGS = (" ", ". ", ", ", '" ', "\n", " ##/## ")

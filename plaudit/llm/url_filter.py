@@ -36,7 +36,8 @@ _VALUE = r"""\s*=\s*["']?\s*([^"'\s#]*)"""
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
     """A few ``(verdict, host, path)`` as a table of rules."""
     structs = F.array(*(F.struct(*map(F.lit, rule)) for rule in rules))
-    return spark.range(0, 1, 1, 1).select(F.inline(structs.cast("array<struct<verdict string,host string,path string>>")))
+    named = structs.cast("array<struct<verdict string, host string, path string>>")
+    return spark.range(1, numPartitions=1).select(F.inline(named))
 
 
 def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
@@ -84,7 +85,8 @@ def _address(url: Column) -> Column:
 
     def follow(segments: Column, segment: Column) -> Column:
         parent = F.slice(segments, 1, F.greatest(F.size(segments) - 1, F.lit(0)))
-        return F.when(segment == "..", parent).when(segment == ".", segments).otherwise(F.array_append(segments, segment))
+        child = F.array_append(segments, segment)
+        return F.when(segment == "..", parent).when(segment == ".", segments).otherwise(child)
 
     steps = F.split(F.regexp_replace(F.substr(path, F.lit(2)), r"(^|/)\.\.?$", "$0/"), "/")
     walked = F.concat(F.lit("/"), F.array_join(F.aggregate(steps, F.array().cast("array<string>"), follow), "/"))
@@ -132,6 +134,6 @@ def _best_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
     path = F.substr("place", F.length(host) + 1)
     proposed = lookup(places.select("place", path.alias("path"), F.explode(domains).alias("domain")), lengths, "domain")
     prefixes = F.transform("lengths", lambda length: F.concat("domain", F.left("path", length)))
-    fitting = lookup(proposed.select("place", "domain", F.explode(prefixes).alias("rule")), store(verdicts, "rules"), "rule")
+    fitting = lookup(proposed.withColumn("rule", F.explode(prefixes)), store(verdicts, "rules"), "rule")
     best = F.max(F.struct(F.length("rule"), F.length("domain"), "rule", "verdict")).alias("best")
     return fitting.groupBy("place").agg(best).select("place", "best.rule", "best.verdict")
