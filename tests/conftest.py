@@ -19,7 +19,6 @@ def spark():
         # Far from UTC, so that any calendar logic that leans on the session's zone fails.
         "spark.sql.session.timeZone": "Pacific/Auckland",
         # The tests run thousands of tiny jobs, whose time goes into compiling code and creating files.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
