@@ -3,6 +3,9 @@
 A filter is a direction, and a unit vector passes it if their dot product reaches the cap's height. After a
 random rotation, every direction is one short random word from each of a few codebooks, laid end to end.
 That gives a vast number of filters, and a vector finds its own among them without looking at the others.
+
+Under one height for all, some vectors pass dozens of filters and others none. So a vector also passes the
+filters that come within a margin of its best one, which reaches the same recall with a third of the copies.
 """
 
 from __future__ import annotations
@@ -17,10 +20,8 @@ from plaudit.llm.kernels.arrays import ranges
 _MAX_CODEBOOK_WORDS = 512
 _MIN_BLOCK_DIMENSIONS = 4
 _TRIAL_PAIRS = 2000
-_HEIGHT_STEP = 0.005
-
-# Every vector also passes the filters this close to its best one, so that no vector is left without any.
-_NEAR_BEST = 0.02
+_FIRST_MARGIN = 0.01
+_MARGIN_GROWTH = 1.07
 
 
 @dataclass(frozen=True)
@@ -29,12 +30,26 @@ class ProductCode:
 
     codebooks: tuple[np.ndarray, ...]
     height: float
+    margin: float
+
+    @classmethod
+    def for_table(
+        cls, dimensions: int, n_vectors: int, bucket_vectors: int, cosine: float, recall: float, seed: int
+    ) -> ProductCode:
+        """A code with enough filters that each is passed by about ``bucket_vectors`` of ``n_vectors`` random ones."""
+        trial_vectors, _ = _pairs_at(cosine, dimensions, np.random.default_rng(seed))
+        filters_per_vector = 4.0
+        for _ in range(3):
+            n_filters = math.ceil(n_vectors * filters_per_vector / bucket_vectors)
+            code = cls.design(dimensions, n_filters, cosine, recall, seed)
+            filters_per_vector = max(len(code.decode(trial_vectors)[0]) / len(trial_vectors), filters_per_vector)
+        return code
 
     @classmethod
     def design(cls, dimensions: int, n_filters: int, cosine: float, recall: float, seed: int) -> ProductCode:
-        """About ``n_filters`` caps, as high as they can be while ``recall`` of the pairs at ``cosine`` share one.
+        """About ``n_filters`` caps that cover half of the sphere, and the least margin that gives ``recall``.
 
-        The height is found on random pairs. Because of the rotation, those stand for any data.
+        Recall is measured on random pairs at ``cosine``. Because of the rotation, those stand for any data.
         """
         random = np.random.default_rng(seed)
         wanted_blocks = max(2, math.ceil(math.log(n_filters, _MAX_CODEBOOK_WORDS)))
@@ -47,19 +62,20 @@ class ProductCode:
         )
 
         first, second = _pairs_at(cosine, dimensions, random)
-        code = cls(codebooks, float(np.median(sum((first @ words).max(axis=1) for words in codebooks))))
-        while code.height > -1 and code._share_meeting(first, second) < recall:
-            code = replace(code, height=code.height - _HEIGHT_STEP)
+        height = float(np.median(sum((first @ words).max(axis=1) for words in codebooks)))
+        code = cls(codebooks, height, _FIRST_MARGIN)
+        while code.margin < 2 and code._share_meeting(first, second) < recall:
+            code = replace(code, margin=code.margin * _MARGIN_GROWTH)
         return code
 
     def decode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ``(row, filter)`` for which a row of unit ``vectors`` passes the filter, in ascending order.
 
-        Codebook by codebook, a partial direction is extended by just those words that could still reach the
-        height if all later words were the best ones. So no partial direction is a dead end.
+        Codebook by codebook, a partial direction is extended by just those words that could still pass
+        if all later words were the best ones. So no partial direction is a dead end.
         """
         scores = [vectors @ words for words in self.codebooks]
-        slack = np.maximum(sum(block.max(axis=1) for block in scores) - self.height, _NEAR_BEST)
+        slack = np.maximum(sum(block.max(axis=1) for block in scores) - self.height, self.margin)
         rows, filters = np.arange(len(vectors)), np.zeros(len(vectors), np.int64)
         for block in scores:
             n_words, order = block.shape[1], np.argsort(-block, axis=1)

@@ -5,6 +5,10 @@ grows with the table, so that a filter's bucket stays small. A task compares a b
 of a large one. It returns a count per vector and a spanning forest, never the pairs. A link is counted in
 the first filter that its ends share, and so only once.
 
+A mass of near copies would make that quadratic. So each overfull bucket names a centre, and the vectors
+within half the threshold's angle of a centre form a *clique*. By the triangle inequality they all link with
+each other, so they are counted without being compared, and meet only the vectors outside their clique.
+
 Vectors that are null, empty or zero, or hold null or non-finite components, link with nothing. Nor do
 vectors of different lengths link. Every row is a vector whatever its id, so repeated rows link with each
 other. A null id names no component and is not kept.
@@ -12,6 +16,8 @@ other. A null id names no component and is not kept.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,7 +34,13 @@ from plaudit.llm.relations import fingerprint, lookup
 from plaudit.session import ship_package, store
 from plaudit.sources.tables import collect_setting
 
-_DECODE_ROWS = 2048
+_ROWS_PER_CALL = 2048
+
+# Clusters beyond those in this many of the fullest buckets are compared block against block.
+_MAX_CENTRES = 1024
+_NO_CLIQUE = -1
+
+_TILE_COLUMNS = ("bucket", "block", "key", "embedding", "copies", "clique", "earlier")
 
 
 @dataclass(frozen=True)
@@ -37,8 +49,8 @@ class Settings:
 
     threshold: float = 0.9
     recall: float = 0.98
-    vectors_per_filter: int = 16
-    block_vectors: int = 512
+    bucket_vectors: int = 320
+    block_vectors: int = 640
     seed: int = DEFAULT_SEED
 
 
@@ -53,8 +65,11 @@ def link_vectors(embeddings: DataFrame, settings: Settings = Settings()) -> Data
     merged = F.first("embedding").alias("embedding"), F.count("*").alias("copies"), F.min("vec_id").alias("first_id")
     vectors = store(rows.groupBy("key").agg(*merged).where(F.col("key").isNotNull()), "vectors")
 
-    found = store(_compare_in_buckets(vectors, settings), "vector-links")
+    decoded = store(vectors.withColumn("filters", _filters(vectors, settings)), "filters")
+    decoded = _with_cliques(decoded, settings)
+    found = store(_compare_in_buckets(decoded, settings).union(_clique_links(decoded)), "vector-links")
     components = connected_components(found.select("key", "root"))
+
     counted = vectors.drop("embedding").join(found.groupBy("key").agg(F.sum("n_links").alias("n_links")), "key", "left")
     linked = counted.withColumn("n_links", F.zeroifnull("n_links") + F.col("copies") - 1).where(F.col("n_links") > 0)
     linked = store(with_component(linked, "key", components), "linked-vectors")
@@ -77,49 +92,91 @@ def _key(vector: Column) -> Column:
     return F.when(all_finite & F.exists(vector, lambda value: value != 0), fingerprint(F.concat_ws(" ", *hashes)))
 
 
+def _by_length(kernel: Callable[[np.ndarray], pa.Array], return_type: str) -> Column:
+    """Apply a kernel, which maps a matrix of unit vectors to a value for each, to embeddings of any lengths."""
+
+    @F.arrow_udf(return_type)
+    def apply(vectors: pa.Array) -> pa.Array:
+        lengths = np.asarray(pc.list_value_length(vectors))
+        order = np.argsort(lengths, kind="stable")
+        cuts = {*(np.flatnonzero(np.diff(lengths[order])) + 1), *range(_ROWS_PER_CALL, len(order), _ROWS_PER_CALL)}
+        results = [kernel(_unit_matrix(vectors.take(rows))) for rows in np.split(order, sorted(cuts))]
+        return pa.concat_arrays(results).take(np.argsort(order))
+
+    return apply("embedding")
+
+
 def _filters(vectors: DataFrame, settings: Settings) -> Column:
     """The ascending filters of each vector, from one code for each length that occurs."""
     counts = collect_setting(vectors.groupBy(F.size("embedding")).count(), "vector lengths")
-    design = settings.threshold, settings.recall, settings.seed
-    codes = {length: ProductCode.design(length, n // settings.vectors_per_filter + 1, *design) for length, n in counts}
-
-    def decode(some: pa.Array) -> pa.Array:
-        lengths, rows, filters = np.asarray(pc.list_value_length(some)), [], []
-        for length in np.unique(lengths).tolist():
-            chosen = np.flatnonzero(lengths == length)
-            passing, passed = codes[length].decode(_unit_matrix(some.take(chosen)))
-            rows.append(chosen[passing])
-            filters.append(passed)
-        rows = np.concatenate(rows)
-        offsets = offsets_of(np.bincount(rows, minlength=len(some))).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.concatenate(filters)[np.argsort(rows, kind="stable")])
-
-    @F.arrow_udf("array<long>")
-    def filters_of(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([decode(batch.slice(at, _DECODE_ROWS)) for at in range(0, len(batch), _DECODE_ROWS)])
-
-    return filters_of("embedding")
-
-
-def _compare_in_buckets(vectors: DataFrame, settings: Settings) -> DataFrame:
-    """``(key, n_links, root)`` for each tile in which a vector has links."""
-    decoded = store(vectors.select("key", "embedding", "copies", _filters(vectors, settings).alias("filters")), "filters")
-    entries = decoded.select("*", F.posexplode("filters").alias("rank", "filter")).select(
-        F.struct(F.size("embedding").alias("length"), "filter").alias("bucket"),
-        "key",
-        "embedding",
-        "copies",
-        F.slice("filters", 1, F.col("rank")).alias("earlier"),
-    )
-    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / settings.block_vectors).alias("n_blocks"))
-    split = store(sizes.where(F.col("n_blocks") > 1), "split-buckets")
-
-    n_blocks = F.coalesce("n_blocks", F.lit(1))
-    placed = lookup(entries, split, "bucket", "left").select(
-        *entries.columns,
-        F.pmod(F.xxhash64("key"), n_blocks).alias("block"),
-        F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("partner"),
+    design = settings.bucket_vectors, settings.threshold, settings.recall, settings.seed
+    codes = {length: ProductCode.for_table(length, n, *design) for length, n in counts}
+
+    def decode(units: np.ndarray) -> pa.Array:
+        rows, filters = codes[units.shape[1]].decode(units)
+        return pa.ListArray.from_arrays(offsets_of(np.bincount(rows)).astype(np.int32), filters)
+
+    return _by_length(decode, "array<long>")
+
+
+def _entries(decoded: DataFrame) -> DataFrame:
+    """A row for each vector and ``bucket``, with the vector's ``earlier`` filters."""
+    bucket = F.struct(F.size("embedding").alias("length"), "filter")
+    exploded = decoded.select("*", F.posexplode("filters").alias("rank", "filter"))
+    return exploded.withColumns({"bucket": bucket, "earlier": F.slice("filters", 1, F.col("rank"))})
+
+
+def _with_cliques(decoded: DataFrame, settings: Settings) -> DataFrame:
+    """Add ``clique``: the number of the first centre that a vector is close to, or else ``_NO_CLIQUE``."""
+    tag = F.xxhash64("key")
+    sizes = _entries(decoded).groupBy("bucket").agg(F.count("*").alias("size"), F.min(tag).alias("tag"))
+    fullest = sizes.where(F.col("size") > settings.block_vectors).orderBy(F.desc("size"), "tag").take(_MAX_CENTRES)
+    if not fullest:
+        return decoded.withColumn("clique", F.lit(_NO_CLIQUE))
+    chosen = decoded.where(tag.isin([bucket.tag for bucket in fullest])).select("key", "embedding")
+    centres = [unit_rows(np.array([embedding]))[0] for _, embedding in sorted(chosen.collect())]
+    # A hair inside half the angle, so that rounding cannot link a pair below the threshold.
+    least_cosine = math.cos(math.acos(settings.threshold) / 2) + 1e-9
+
+    def first_close_centre(units: np.ndarray) -> pa.Array:
+        length = units.shape[1]
+        comparable = np.array([centre if len(centre) == length else np.zeros(length) for centre in centres])
+        is_close = units @ comparable.T >= least_cosine
+        return pa.array(np.where(is_close.any(axis=1), is_close.argmax(axis=1), _NO_CLIQUE), pa.int32())
+
+    return store(decoded.withColumn("clique", _by_length(first_close_centre, "int")), "cliques")
+
+
+def _clique_links(decoded: DataFrame) -> DataFrame:
+    """``(key, n_links, root)`` for the links within cliques."""
+    members = decoded.where(F.col("clique") != _NO_CLIQUE)
+    one_per_centre = members.groupBy("clique").agg(F.sum("copies").alias("size"), F.min("key").alias("root"))
+    return members.join(F.broadcast(one_per_centre), "clique").select("key", F.col("size") - F.col("copies"), "root")
+
+
+def _compare_in_buckets(decoded: DataFrame, settings: Settings) -> DataFrame:
+    """``(key, n_links, root)`` for each tile in which a vector has links outside its clique.
+
+    In a split bucket, the largest clique has the last blocks to itself, and no two of those form a tile.
+    """
+    entries, size = _entries(decoded), F.col("count")
+    largest = F.max(F.when(F.col("clique") != _NO_CLIQUE, F.struct("count", "clique")))
+    n_inside = F.zeroifnull(largest["count"])
+    buckets = entries.groupBy("bucket", "clique").count().groupBy("bucket")
+    layouts = buckets.agg(
+        F.sum(size).alias("count"),
+        largest["clique"].alias("main"),
+        F.ceil(n_inside / settings.block_vectors).alias("main_blocks"),
+        F.ceil((F.sum(size) - n_inside) / settings.block_vectors).alias("other_blocks"),
     )
+    split = store(layouts.where(size > settings.block_vectors), "split-buckets")
+
+    n_main, n_other, draw = F.zeroifnull("main_blocks"), F.coalesce("other_blocks", F.lit(1)), F.xxhash64("key")
+    is_main = F.col("clique") == F.col("main")
+    block = F.when(is_main, n_other + F.pmod(draw, n_main)).otherwise(F.pmod(draw, n_other))
+    partners = F.sequence(F.lit(0), F.when(is_main, n_other).otherwise(n_other + n_main) - 1)
+    placed = lookup(entries, split, "bucket", "left").where(n_other > 0).withColumn("block", block)
+    placed = placed.select(*_TILE_COLUMNS, F.explode(partners).alias("partner"))
     tiles = placed.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     return tiles.groupBy("bucket", "low", "high").applyInArrow(
         lambda tile: _compare(tile, settings.threshold), "key binary, n_links long, root binary"
@@ -128,8 +185,9 @@ def _compare_in_buckets(vectors: DataFrame, settings: Settings) -> DataFrame:
 
 def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     vectors = _unit_matrix(tile["embedding"].combine_chunks())
-    linked = (vectors @ vectors.T >= threshold) & np.equal.outer(tile["partner"].to_numpy(), tile["block"].to_numpy())
-    np.fill_diagonal(linked, False)
+    blocks, partners, cliques = (tile[name].to_numpy() for name in ("block", "partner", "clique"))
+    groups = np.where(cliques == _NO_CLIQUE, -1 - np.arange(len(cliques)), cliques)
+    linked = (vectors @ vectors.T >= threshold) & np.equal.outer(partners, blocks) & np.not_equal.outer(groups, groups)
 
     involved = np.flatnonzero(linked.any(axis=1))
     involved = involved[pc.sort_indices(tile["key"].take(involved)).to_numpy()]
