@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.llm.relations import lookup
+from plaudit.llm import relations
+from plaudit.operators.joins import salted_join
 from plaudit.session import store
 
+_ENDS = ("node", "component")
+_ROW_BYTES = 24
+_TASK_BYTES = 8 << 20
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)``: the smallest node that each node reaches, for all but those smallest nodes themselves.
@@ -18,42 +25,52 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and contracts them. Two passes at least halve the nodes, so long chains take logarithmic time. A hub's
     edges are reduced by partial aggregation, and every step is stored in the shared folder.
     """
-    edges = _simple_graph(edges.toDF("node", "component"))
-    forests = []
-    while not edges.isEmpty():
-        forest = _flatten(store(edges.groupBy("node").agg(F.min("component").alias("component")), "forest"))
-        forests.append(forest)
-        edges = _simple_graph(_relabel(_relabel(edges, "node", forest), "component", forest))
-
-    components = forests.pop() if forests else edges
-    for forest in reversed(forests):
-        components = store(_relabel(forest, "component", components).unionByName(components), "components")
-    return components
+    return _components(store(_simple_graph(edges.toDF(*_ENDS)), "edges"))
 
 
 def with_component(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:
     """Add the ``component`` of the column ``node``. A node that is not listed is its own."""
-    return _relabel(rows.withColumn("component", F.col(node)), "component", components)
+    joined = relations.lookup(rows, components.withColumnRenamed("node", node), node, "left")
+    return joined.withColumn("component", F.coalesce("component", node))
 
 
 def _simple_graph(edges: DataFrame) -> DataFrame:
-    ends = ("node", "component")
     proper = edges.where(F.col("node") != F.col("component"))
-    return store(proper.select(F.greatest(*ends), F.least(*ends)).toDF(*ends).distinct(), "edges")
+    return proper.select(F.greatest(*_ENDS), F.least(*_ENDS)).toDF(*_ENDS).distinct()
+
+
+def _components(edges: DataFrame) -> DataFrame:
+    widest = F.max(F.greatest(*(F.octet_length(F.col(end).cast("string")) for end in _ENDS)))
+    n_edges, node_bytes = edges.agg(F.count("*"), widest).first()
+    if n_edges == 0:
+        return edges
+    steps = _Steps(n_edges * (2 * node_bytes + _ROW_BYTES))
+    forest = steps.flatten(edges.groupBy("node").agg(F.min("component").alias("component")))
+    contracted = _simple_graph(steps.relabel(steps.relabel(edges, "node", forest), "component", forest))
+    roots = _components(steps.store(contracted))
+    return steps.store(steps.relabel(forest, "component", roots).union(roots))
+
 
+@dataclass(frozen=True)
+class _Steps:
+    """The steps of a pass. None of its tables has more rows than it has edges, so one measured bound sizes them all."""
 
-def _relabel(rows: DataFrame, column: str, forest: DataFrame) -> DataFrame:
-    joined = lookup(rows, _parents(forest, column), column, "left")
-    return joined.withColumn(column, F.coalesce("_parent", column)).select(rows.columns)
+    max_bytes: int
 
+    def store(self, rows: DataFrame) -> DataFrame:
+        return store(rows.coalesce(self.max_bytes // _TASK_BYTES + 1), "graph")
 
-def _parents(forest: DataFrame, key: str) -> DataFrame:
-    return forest.select(F.col("node").alias(key), F.col("component").alias("_parent"))
+    def relabel(self, edges: DataFrame, end: str, forest: DataFrame) -> DataFrame:
+        return self._with_parent(edges, end, forest).withColumn(end, F.coalesce("parent", end)).select(*_ENDS)
 
+    def flatten(self, forest: DataFrame) -> DataFrame:
+        forest = self.store(forest)
+        while not self._with_parent(forest, "component", forest).where(F.col("parent").isNotNull()).isEmpty():
+            forest = self.store(self.relabel(forest, "component", forest))
+        return forest
 
-def _flatten(forest: DataFrame) -> DataFrame:
-    while True:
-        jumped = lookup(forest, _parents(forest, "component"), "component", "left")
-        if jumped.where(F.col("_parent").isNotNull()).isEmpty():
-            return forest
-        forest = store(jumped.select("node", F.coalesce("_parent", "component").alias("component")), "forest")
+    def _with_parent(self, edges: DataFrame, end: str, forest: DataFrame) -> DataFrame:
+        parents = forest.toDF(end, "parent")
+        if self.max_bytes <= relations.MAX_BROADCAST_BYTES:
+            return edges.join(F.broadcast(parents), end, "left")
+        return salted_join(edges, parents, end, "left")
