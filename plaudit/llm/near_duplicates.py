@@ -93,7 +93,8 @@ def _classified(docs: DataFrame, settings: Settings) -> DataFrame:
     texts = store(one_row_each(docs.select(_text_key(), text_bytes().alias("text")), candidates, "text_key"), "texts")
 
     split = store(_block_counts(members, "n_blocks", settings).where(F.col("n_blocks") > 1), "split-groups")
-    n_blocks = F.coalesce("n_blocks", F.lit(1))
+    # A member of a split group is in two blocks, which are only half full since their overlap alone connects them.
+    n_blocks = F.coalesce(4 * F.col("n_blocks"), F.lit(1))
     two_blocks = F.explode(F.array_distinct(F.array(_block(n_blocks, 0), _block(n_blocks, 1))))
     placed = lookup(members, split, "leader", "left").select("text_key", "leader", two_blocks.alias("block"))
     components = connected_components(_verified_links(placed, texts, settings))
