@@ -37,7 +37,7 @@ from plaudit.session import ship_package, store
 MIN_LENGTH = 400
 
 # An anchor with more different passages than this is split by longer anchors.
-MAX_ANCHOR_PASSAGES = 1024
+MAX_ANCHOR_PASSAGES = 512
 
 # Anchors begin in the first 64% of a window, and in a sixteenth of that with every split.
 _REACH_SHARE = 0.64
@@ -134,7 +134,7 @@ class _Search:
         example = F.min(F.struct("text_key", "start", "length", "offset")).alias("example")
         merged = places.groupBy("anchor", "passage").agg(F.sum("copies").alias("copies"), example)
         passages = store(merged.select("anchor", "passage", "copies", "example.*"), "passages")
-        found = store(self._search_passages(texts, passages), "found")
+        found = self._search_passages(texts, passages)
 
         placed = lookup(places, found, "passage").withColumn("repeat", F.explode("repeats"))
         start, length = F.col("start") + F.col("repeat.start"), F.col("repeat.length")
@@ -157,13 +157,14 @@ class _Search:
         crowded = store(sizes.where(F.col("count") > self.max_anchor_passages).select("anchor"), "crowded-anchors")
         call = F.pmod("anchor", F.lit(passages.count() // _PASSAGES_PER_CALL + 1))
         contents = _contents(texts, lookup(passages, crowded, "anchor", "left_anti")).withColumn("call", call)
-        found = contents.groupBy("call").applyInArrow(lambda table: self._scan(table), from_arrow_schema(_FOUND))
+        scans = contents.groupBy("call").applyInArrow(lambda table: self._scan(table), from_arrow_schema(_FOUND))
+        found = store(scans, "found")
         if crowded.isEmpty():
             return found
 
         crowd = _contents(texts, lookup(passages, crowded, "anchor")).withColumnRenamed("passage", "text_key")
         finer = replace(self, reach=max(self.reach // _SPLIT_FACTOR, 1))
-        return found.union(_repeats_per_text(finer.run(store(crowd, "crowded-passages"))))
+        return found.union(store(_repeats_per_text(finer.run(store(crowd, "crowded-passages"))), "found"))
 
     def _cut(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchor_bytes = self.window - self.reach + 1
