@@ -27,6 +27,17 @@ def test_lookup_join_is_an_inner_join_at_any_size(facts, dimension, limit, strat
     assert as_tuples(joined) == as_tuples(facts.join(dimension, "key"))
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_salted_join_keeps_null_and_unknown_keys(facts, dimension, how):
+    assert as_tuples(joins.salted_join(facts, dimension, "key", how)) == as_tuples(facts.join(dimension, "key", how))
+
+
+@pytest.mark.parametrize("limit", [joins.MAX_BROADCAST_BYTES, 0])
+def test_copies_are_dropped_at_any_size(facts, limit):
+    rows = facts.select("fact", "key")
+    assert as_tuples(joins.drop_copies(rows, "fact", limit)) == as_tuples(rows.distinct())
+
+
 def test_salting_spreads_identical_rows_of_a_hot_key(facts, dimension, set_conf):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     placed = joins.salted_join(facts, dimension, "key").withColumn("task", F.spark_partition_id())
