@@ -125,7 +125,8 @@ CUES = (
     ("token", "key", "secret", "password", "bearer", "passwort", "clé", "clave"),
     (
         *("order", "invoice", "serial", "sku", "isbn", "tracking", "ticket", "item", "part", "ref", "version", "build"),
-        *("commit", "sha", "md5", "checksum", "hash", "uuid", "date", "total", "page", "rechnung", "commande", "pedido"),
+        *("commit", "sha", "md5", "checksum", "hash", "uuid", "date", "total", "page"),
+        *("rechnung", "commande", "pedido"),
     ),
 )
 _CUE = re.compile("(?<![a-z])(?:{})(?![a-z])".format("|".join(f"({'|'.join(words)})" for words in CUES)))

@@ -14,6 +14,7 @@ Tasks reach the folder through PyArrow, so it may be on HDFS, S3, GCS, Azure or
 from __future__ import annotations
 
 import itertools
+import logging
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -33,6 +34,8 @@ from plaudit.operators.ranking import running_totals
 from plaudit.session import ship_package, store
 from plaudit.sources.files import Location
 
+log = logging.getLogger(__name__)
+
 MAGIC = b"TOKDAC01"
 END_ID = 1
 
@@ -76,9 +79,10 @@ def write_tokens(
     order = [F.asc_nulls_last("doc_id"), "text_hash", "origin"]
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
     shards = store(ordered.mapInArrow(write_range, "file string, n_docs long, n_tokens long"), "shards")
-    totalled, _ = running_totals(shards, ["file"], {"end": F.col("n_tokens")})
+    totalled, totals = running_totals(shards, ["file"], {"end": F.col("n_tokens")})
     manifest = totalled.select(*shards.columns, (F.col("end") - F.col("n_tokens")).alias("start"))
     manifest.write.parquet(f"{folder}/manifest")
+    log.info("wrote %d tokens to %s", totals["end"], folder)
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
