@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plaudit.functions.draws import DEFAULT_SEED, ticket, uniform
-from plaudit.llm.relations import lookup, one_row_each
+from plaudit.llm.relations import lookup, one_row_each, prefilter
 from plaudit.operators.ranking import running_totals
 from plaudit.session import store
 
@@ -56,8 +56,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
 def mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """The rows of ``docs``, each as many times as ``plan_mix`` says."""
     taken = _plan(docs, recipe).where(F.col("copies") > 0).select("key", "copies")
-    rows = one_row_each(docs.select(_key(), F.struct("*").alias("row")), taken, "key")
-    return _repeated(rows, taken, "copies").select("row.*")
+    rows = prefilter(docs.select(_key(), F.struct("*").alias("row")), taken, "key")
+    return _repeated(one_row_each(rows, taken, "key"), taken, "copies").select("row.*")
 
 
 def _key() -> Column:

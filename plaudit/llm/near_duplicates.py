@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from plaudit.llm.components import connected_components, with_component
 from plaudit.llm.kernels.arrays import local_components, offsets_of
 from plaudit.llm.kernels.bag_minhash import Bags, band_keys
-from plaudit.llm.relations import fingerprint, lookup, one_row_each, text_bytes
+from plaudit.llm.relations import fingerprint, lookup, one_row_each, prefilter, text_bytes
 from plaudit.llm.text_udf import map_texts
 from plaudit.session import store
 
@@ -90,7 +90,8 @@ def _classified(docs: DataFrame, settings: Settings) -> DataFrame:
 
     members = _group_members(signed)
     candidates = store(members.select("text_key").distinct(), "candidates")
-    texts = store(one_row_each(docs.select(_text_key(), text_bytes().alias("text")), candidates, "text_key"), "texts")
+    texts = prefilter(docs.select(_text_key(), text_bytes().alias("text")), candidates, "text_key")
+    texts = store(one_row_each(texts, candidates, "text_key"), "texts")
 
     split = store(_block_counts(members, "n_blocks", settings).where(F.col("n_blocks") > 1), "split-groups")
     # A member of a split group is in two blocks, which are only half full since their overlap alone connects them.

@@ -37,4 +37,4 @@ def one_row_each(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
     Copies are dropped before the one shuffle, which the join then reuses.
     """
-    return prefilter(rows, wanted, key).dropDuplicates([key]).join(wanted.hint("merge"), key)
+    return rows.dropDuplicates([key]).join(wanted.hint("merge"), key)

@@ -31,7 +31,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from plaudit.llm.kernels.arrays import merge_spans
 from plaudit.llm.kernels.repeats import cut_passages, maximal_repeats
-from plaudit.llm.relations import fingerprint, lookup, one_row_each, text_bytes
+from plaudit.llm.relations import fingerprint, lookup, one_row_each, prefilter, text_bytes
 from plaudit.session import ship_package, store
 
 MIN_LENGTH = 400
@@ -220,7 +220,8 @@ def _contents(texts: DataFrame, passages: DataFrame) -> DataFrame:
                 for *labels, start, length in zip(*(field.to_pylist() for field in text_cuts.values.flatten())):
                     yield *labels, content[start : start + length]
 
-    sources = one_row_each(texts.select("text_key", "content"), wanted, "text_key").select("content", "cuts")
+    needed = prefilter(texts.select("text_key", "content"), wanted, "text_key")
+    sources = one_row_each(needed, wanted, "text_key").select("content", "cuts")
     return sources.mapInArrow(lambda batches: _batches(extract(batches), _CONTENT), from_arrow_schema(_CONTENT))
 
 
