@@ -5,6 +5,9 @@ from __future__ import annotations
 import functools
 import itertools
 import json
+import re
+import struct
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,18 +18,22 @@ from plaudit.llm.kernels.arrays import binary_array, flat_bytes, offsets_of, ran
 # About 150 MB per worker.
 MAX_REMEMBERED_WORDS = 1 << 20
 
-# Tokenizer settings under which no token reaches across white space or from a letter into punctuation.
-_LOCAL_NORMALIZERS = (
+# Tokenizer settings under which no token reaches across white space or from a letter into punctuation, and
+# a word of ASCII letters comes to the model just lower-cased.
+_NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
-)
-_WORD_SPLIT = {
-    "type": "Split",
-    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-    "behavior": "Removed",
-    "invert": True,
-}
+]
+_PRE_TOKENIZERS = [
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
 _WHITESPACE = b" \t\n\v\f\r"
 _PUNCTUATION = b"!\"#$%&()*+,-./:;=?@"
 
@@ -72,26 +79,33 @@ class Encoder:
         unknown = [number for number, ids in enumerate(packed) if ids is None]
         if len(self._remembered) > MAX_REMEMBERED_WORDS:
             self._remembered.clear()
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            numbers = unknown[start : start + _WORDS_PER_CALL]
-            spelled = [words[number].decode() for number in numbers]
-            encoding = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, "<u4").tobytes()
-            bounds = (4 * np.searchsorted(encoding.word_ids, np.arange(len(numbers) + 1))).tolist()
-            for number, (first, last) in zip(numbers, itertools.pairwise(bounds)):
-                packed[number] = self._remembered[words[number]] = ids[first:last]
+        others, tokenize = [], self._tokenizer.model.tokenize
+        for number in unknown:
+            letters = words[number].lstrip()
+            if letters.isalpha():
+                ids = [token.id for token in tokenize(letters.lower().decode())]
+                packed[number] = self._remembered[words[number]] = struct.pack(f"<{len(ids)}I", *ids)
+            else:
+                others.append(number)
+        for number, ids in zip(others, self._encode_in_full([words[number].decode() for number in others])):
+            packed[number] = self._remembered[words[number]] = ids
         return packed
 
+    def _encode_in_full(self, words: list[str]) -> Iterator[bytes]:
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words[start : start + _WORDS_PER_CALL]
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(encoding.ids, "<u4").tobytes()
+            bounds = (4 * np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))).tolist()
+            yield from (ids[first:last] for first, last in itertools.pairwise(bounds))
 
-def _keeps_words_apart(definition: dict) -> bool:
-    def steps(part: str, members: str) -> list[dict]:
-        return definition[part].get(members, [definition[part]]) if definition.get(part) else []
 
-    added_bytes = {byte for token in definition.get("added_tokens", []) for byte in token["content"].encode()}
+def _keeps_words_apart(definition: dict) -> bool:
+    added_tokens = definition.get("added_tokens", [])
     return (
-        all(step in _LOCAL_NORMALIZERS for step in steps("normalizer", "normalizers"))
-        and steps("pre_tokenizer", "pretokenizers")[:1] == [_WORD_SPLIT]
-        and added_bytes.isdisjoint(_WHITESPACE + _PUNCTUATION)
+        definition.get("normalizer") == {"type": "Sequence", "normalizers": _NORMALIZERS}
+        and definition.get("pre_tokenizer") == {"type": "Sequence", "pretokenizers": _PRE_TOKENIZERS}
+        and all(re.fullmatch(r"<\|[a-z]+\|>", token["content"]) for token in added_tokens)
         and not definition["model"].get("dropout")
     )
 
