@@ -136,7 +136,8 @@ class _Search:
         passages = store(merged.select("anchor", "passage", "copies", "example.*"), "passages")
         found = self._search_passages(texts, passages)
 
-        placed = lookup(places, found, "passage").withColumn("repeat", F.explode("repeats"))
+        # Both sides grow alike. Adaptive execution splits the partitions of much copied passages.
+        placed = places.join(found, "passage").withColumn("repeat", F.explode("repeats"))
         start, length = F.col("start") + F.col("repeat.start"), F.col("repeat.length")
         period, more_times = F.col("length") - self.window + 1, F.col("times") - 1
         if self.lists_all:
