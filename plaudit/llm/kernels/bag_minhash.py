@@ -60,10 +60,14 @@ class Bags:
             clocks, n_drawn = times[-1, running], n_drawn + len(draws)
         return earliest
 
+    def occurrences(self) -> tuple[np.ndarray, np.ndarray]:
+        """The bag and a hash for each unit of weight. As sets, these overlap just as much as the bags do."""
+        hashes = np.repeat(self.elements, self.weights) + ranges(0, self.weights).view(np.uint64) * GOLDEN
+        return np.repeat(self.owners, self.weights), hashes
+
     def similarities(self) -> np.ndarray:
         """For all pairs of bags, the sum of the smaller weights over the sum of the larger; 0 for two empty bags."""
-        owners = np.repeat(self.owners, self.weights)
-        occurrences = np.repeat(self.elements, self.weights) + ranges(0, self.weights).view(np.uint64) * GOLDEN
+        owners, occurrences = self.occurrences()
         order = np.argsort(occurrences)
         same_as_before = np.zeros(len(order) + 1, bool)
         same_as_before[1:-1] = np.diff(occurrences[order]) == 0

@@ -7,6 +7,8 @@
    group is split into overlapping blocks, which connects a mass of near copies in linear time.
 4. Whatever is still outside the main class of a split group is compared with the whole group, block against
    block. So no candidate pair that could join two classes goes unchecked.
+5. Many texts that only share a long passage would make that quadratic. There, each text first counts the
+   shingles that no other has, and pairs that those counts prove to be below the threshold are not formed.
 
 Words lie between ASCII white space, with A to Z lower-cased. A text shorter than a shingle is one shingle.
 Equal texts are always one class, and null equals empty; other texts without words match nothing. Classes
@@ -32,6 +34,9 @@ from plaudit.session import store
 _BLOCK_BYTES = 2 << 20
 _MAX_BLOCK_TEXTS = 1024
 
+# Counting a group's shingles costs about as much as comparing it with this many blocks.
+_MAX_PROBE_BLOCKS = 4
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -93,14 +98,15 @@ def _classified(docs: DataFrame, settings: Settings) -> DataFrame:
     texts = prefilter(docs.select(_text_key(), text_bytes().alias("text")), candidates, "text_key")
     texts = store(one_row_each(texts, candidates, "text_key"), "texts")
 
-    split = store(_block_counts(members, "n_blocks", settings).where(F.col("n_blocks") > 1), "split-groups")
+    sizes = members.groupBy("leader").agg(_n_blocks(F.col("n_bytes"), settings).alias("n_blocks"))
+    split = store(sizes.where(F.col("n_blocks") > 1), "split-groups")
     # A member of a split group is in two blocks, which are only half full since their overlap alone connects them.
     n_blocks = F.coalesce(4 * F.col("n_blocks"), F.lit(1))
     two_blocks = F.explode(F.array_distinct(F.array(_block(n_blocks, 0), _block(n_blocks, 1))))
     placed = lookup(members, split, "leader", "left").select("text_key", "leader", two_blocks.alias("block"))
     components = connected_components(_verified_links(placed, texts, settings))
     if not split.isEmpty():
-        components = _settle(lookup(members, split, "leader"), texts, components, settings)
+        components = _settle(lookup(members, split.select("leader"), "leader"), texts, components, settings)
     return with_component(signed, "text_key", components).select("row_key", "component")
 
 
@@ -120,9 +126,10 @@ def _group_members(signed: DataFrame) -> DataFrame:
     return store(lookup(banded, shared, "band").drop("band").distinct(), "group-members")
 
 
-def _block_counts(members: DataFrame, name: str, settings: Settings) -> DataFrame:
-    by_bytes = F.least(F.sum("n_bytes") / _BLOCK_BYTES, F.count("*"))
-    return members.groupBy("leader").agg(F.ceil(F.greatest(F.count("*") / settings.block_texts, by_bytes)).alias(name))
+def _n_blocks(n_bytes: Column, settings: Settings) -> Column:
+    """An aggregate: how many blocks the texts of these sizes fill. Null sizes don't count."""
+    n_texts = F.count(n_bytes)
+    return F.ceil(F.greatest(n_texts / settings.block_texts, F.least(F.sum(n_bytes) / _BLOCK_BYTES, n_texts)))
 
 
 def _block(n_blocks: Column | str, draw: int) -> Column:
@@ -130,28 +137,80 @@ def _block(n_blocks: Column | str, draw: int) -> Column:
 
 
 def _settle(members: DataFrame, texts: DataFrame, components: DataFrame, settings: Settings) -> DataFrame:
-    """The components after comparing each member outside its group's main class with all other members."""
+    """The components after comparing the *probes* of each split group with all its members.
+
+    Every link that is still missing has a probe at one end. At first, those are the members outside the main class.
+    """
     members = store(with_component(members, "text_key", components), "split-members")
     class_sizes = members.groupBy("leader", "component").count()
     largest = F.max(F.struct("count", "component"))["component"].alias("main")
     mains = store(class_sizes.groupBy("leader").agg(largest), "main-classes")
-    outsiders = lookup(members, mains, "leader").where(F.col("component") != F.col("main"))
-    unsettled = store(_block_counts(outsiders, "n_outside", settings), "unsettled-groups")
-    if unsettled.isEmpty():
+    is_probe = (F.col("component") != F.col("main")).alias("is_probe")
+    members = lookup(members, mains, "leader").select("leader", "text_key", "n_bytes", is_probe)
+
+    tilings = _tilings(members, settings)
+    crowded = tilings.where(F.col("n_probe_blocks") > _MAX_PROBE_BLOCKS).select("leader")
+    if not crowded.isEmpty():
+        narrowed = _narrowed(lookup(members, crowded, "leader"), texts, settings)
+        members = store(lookup(members, crowded, "leader", "left_anti").unionByName(narrowed), "narrowed-members")
+        tilings = _tilings(members, settings)
+    if tilings.isEmpty():
         return components
 
     def every(n_blocks: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(n_blocks) - 1))
 
-    def tiled(side: DataFrame, outside_block: Column, block: Column) -> DataFrame:
-        columns = "text_key", "leader", outside_block.alias("outside_block"), block.alias("block")
-        return lookup(side, unsettled, "leader").select(*columns)
+    def tiled(side: DataFrame, probe_block: Column, block: Column) -> DataFrame:
+        return side.select("text_key", "leader", probe_block.alias("probe_block"), block.alias("block"))
 
-    placed = tiled(outsiders, _block("n_outside", 2), every("n_blocks"))
-    placed = placed.union(tiled(members, every("n_outside"), _block("n_blocks", 3)))
+    members = lookup(members, tilings, "leader")
+    placed = tiled(members.where("is_probe"), _block("n_probe_blocks", 2), every("n_blocks"))
+    placed = placed.union(tiled(members, every("n_probe_blocks"), _block("n_blocks", 3)))
     return connected_components(components.union(_verified_links(placed, texts, settings)))
 
 
+def _tilings(members: DataFrame, settings: Settings) -> DataFrame:
+    """``(leader, n_blocks, n_probe_blocks)`` for the groups that have probes."""
+    sizes = members.groupBy("leader").agg(
+        _n_blocks(F.col("n_bytes"), settings).alias("n_blocks"),
+        _n_blocks(F.when(F.col("is_probe"), F.col("n_bytes")), settings).alias("n_probe_blocks"),
+    )
+    return store(sizes.where(F.col("n_probe_blocks") > 0), "tilings")
+
+
+def _narrowed(members: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
+    """The members that can link at all. A group's unoriginal texts become its probes if they are fewer."""
+    originals = _originals(texts.join(members, "text_key", "left_semi"), settings)
+    linkable = lookup(members, originals, "text_key", "left").where(~F.col("is_alone").eqNullSafe(True))
+    is_unoriginal = F.col("is_alone").isNull()
+    are_fewer = F.count_if(is_unoriginal) < F.count_if("is_probe")
+    choices = store(linkable.groupBy("leader").agg(are_fewer.alias("are_fewer")), "probe-choices")
+    is_probe = F.when(F.col("are_fewer"), is_unoriginal).otherwise(F.col("is_probe"))
+    return lookup(linkable, choices, "leader").withColumn("is_probe", is_probe).select(members.columns)
+
+
+def _originals(texts: DataFrame, settings: Settings) -> DataFrame:
+    """``(text_key, is_alone)`` for the texts with so many shingles of their own that no two of them link.
+
+    If ``own`` of a text's ``n`` shingles are in no other text, it reaches at most ``(n - own) / n`` with any,
+    and it ``is_alone`` if that is too little. A pair reaches at most the higher ``(n - own) / (n + own)`` of the two.
+    """
+
+    def listed(batch: pa.Array) -> pa.Array:
+        owners, occurrences = Bags.of_shingles(batch, settings.shingle_words).occurrences()
+        offsets = offsets_of(np.bincount(owners, minlength=len(batch)))
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), occurrences.view(np.int64))
+
+    shingled = texts.select("text_key", map_texts(listed, "array<long>", F.col("text").cast("string")).alias("all"))
+    sized = shingled.select(F.struct("text_key", F.size("all").alias("n")).alias("owner"), "all")
+    shingles = sized.select("owner", F.explode_outer("all").alias("shingle"))
+    owned = shingles.groupBy("shingle").agg(F.first("owner").alias("owner"), F.count("*").alias("n_texts"))
+    counts = owned.where(F.col("n_texts") == 1).groupBy("owner.text_key", "owner.n").agg(F.count("*").alias("own"))
+    n, own = F.col("n"), F.col("own")
+    originals = counts.where((n - own) / (n + own) < settings.threshold)
+    return store(originals.select("text_key", ((n - own) / n < settings.threshold).alias("is_alone")), "originals")
+
+
 def _verified_links(placed: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
     """A spanning forest of the links within each tile, which all columns but ``text_key`` name."""
 

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from plaudit.llm import queries
+from plaudit.llm import near_duplicates, queries
 from plaudit.llm.kernels.bag_minhash import Bags
 from plaudit.llm.near_duplicates import Settings, drop_near_duplicates, duplicate_classes
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, rows_of, smallest_connected
@@ -77,6 +77,33 @@ def test_classes_match_brute_force_in_whole_and_in_split_groups(spark, block_tex
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def with_common_passage(random, tail_lengths):
+    passage = prose(Random(0), 100)
+    return [passage + prose(random, n_words, 10**9) for n_words in tail_lengths]
+
+
+def test_a_common_passage_hides_no_link(spark, no_broadcasts):
+    random = Random(8)
+    # The last text reaches exactly 96 / 120 with those that have 20 words of their own, and less with the others.
+    crowd = with_common_passage(random, [20, 21, 24, 25, 60] * 30 + [4])
+    texts = [*map(" ".join, crowd), *(edited(random, words, 1) for words in crowd[:10])]
+    found = duplicate_classes(documents(spark, texts), Settings(block_texts=6))
+    assert [row.class_id for row in sorted(found.collect())] == brute_force(texts)
+
+
+def test_texts_that_only_share_a_passage_are_not_compared_all_with_all(spark, monkeypatch):
+    verify, n_placed = near_duplicates._verified_links, []
+
+    def counting(placed, *others):
+        n_placed.append(placed.count())
+        return verify(placed, *others)
+
+    monkeypatch.setattr(near_duplicates, "_verified_links", counting)
+    texts = list(map(" ".join, with_common_passage(Random(9), [20] * 1000)))
+    assert duplicate_classes(documents(spark, texts), Settings(block_texts=32)).where("kept").count() == len(texts)
+    assert sum(n_placed) < 12 * len(texts)
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark, no_broadcasts):
     rows = [(5, "same", "a")] * 3 + [(6, "SAME", "b"), (None, "same", "c"), (5, "other", "d"), (None, "lone", "e")]
     docs = rows_of(spark, [*rows, (8, None, "f"), (9, "", "g")])
