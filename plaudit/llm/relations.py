@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plaudit.operators.joins import lookup_join, measure_bytes
+from plaudit.operators.joins import lookup_join
 
 # Tables that grow with the corpus are broadcast only up to this measured size.
 MAX_BROADCAST_BYTES = 16 << 20
 
+# The bitmap of ``prefilter`` is a table of at most this many rows, each a number and 64 bits: 16 MiB.
+_BITMAP_WORDS = 1 << 20
+
 
 def text_bytes(text: Column | str = "text") -> Column:
     """A text's UTF-8 bytes. Null counts as empty."""
@@ -27,9 +30,18 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner")
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop rows whose key is not ``wanted`` if that needs no shuffle. It saves work for a join that follows."""
-    keys = wanted.select(key)
-    return rows.join(F.broadcast(keys), key, "left_semi") if measure_bytes(keys) <= MAX_BROADCAST_BYTES else rows
+    """Drop most rows whose key is not ``wanted``, without shuffling them. It saves work for a join that follows.
+
+    The keys are hashed into a bitmap of bounded size. All wanted rows pass. Of the others, one in 70 does
+    with a million keys, half of them with 46 million, and nearly all with billions.
+    """
+    common_type = rows.select(key).union(wanted.select(key)).schema[key].dataType
+    hashed = F.xxhash64(F.col(key).cast(common_type))
+    word = F.shiftright(hashed, 6).bitwiseAND(_BITMAP_WORDS - 1)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    probed = rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word")
+    return probed.where(F.col("_bits").bitwiseAND(bit) != 0).drop("_word", "_bits")
 
 
 def one_row_each(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
