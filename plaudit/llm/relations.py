@@ -49,4 +49,6 @@ def one_row_each(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
     Copies are dropped before the one shuffle, which the join then reuses.
     """
+    # A stored struct's fields are all nullable. If the join had to make this cast, it would shuffle again.
+    rows = rows.withColumn(key, F.col(key).cast(wanted.schema[key].dataType))
     return rows.dropDuplicates([key]).join(wanted.hint("merge"), key)

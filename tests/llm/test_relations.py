@@ -3,6 +3,8 @@ from __future__ import annotations
 import pytest
 
 from plaudit.llm import relations
+from plaudit.session import store
+from tests.llm.corpora import plan_of
 
 
 def keys(spark, expression, step=1):
@@ -30,3 +32,9 @@ def test_keys_of_different_types_meet_as_in_a_join(spark, wanted_type):
 def test_nothing_passes_if_nothing_is_wanted(spark):
     rows = keys(spark, "nullif(id, 0)")
     assert relations.prefilter(rows, rows.limit(0), "key").isEmpty()
+
+
+def test_each_side_is_shuffled_once_when_the_key_is_a_struct(spark):
+    rows = keys(spark, "struct(id, xxhash64(id) AS hash)")
+    joined = relations.one_row_each(rows, store(rows.select("key"), "keys"), "key")
+    assert plan_of(joined).count("Exchange hashpartitioning") == 2
