@@ -13,6 +13,7 @@ Tasks reach the folder through PyArrow, so it may be on HDFS, S3, GCS, Azure or
 
 from __future__ import annotations
 
+import functools
 import itertools
 import logging
 import uuid
@@ -21,9 +22,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plaudit.llm.kernels import addressable_codes
@@ -45,6 +47,9 @@ SHARD_TOKENS = 2 << 20
 _SLICE_BYTES = 1 << 20
 _SHARDS_PER_READER = 8
 
+# Positions find their shard through stretches of the token stream that are about as long as a shard.
+_STRETCH_BITS = 21
+
 
 def write_tokens(
     docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = END_ID, shard_tokens: int = SHARD_TOKENS
@@ -102,6 +107,40 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return manifest.repartition(n_readers).mapInArrow(read_shards, "doc_id long, start long, n_tokens long, ids binary")
 
 
+def read_tokens(wanted: DataFrame, folder: str) -> DataFrame:
+    """``(position, token_id)`` for each distinct ``position`` in ``wanted``, counted from 0 over the whole store.
+
+    Only the shards that hold a wanted token are opened, and no other token is decoded. Positions that are
+    null or lie outside the store give no row.
+    """
+    spark = wanted.sparkSession
+    ship_package(spark)
+    shard_folder = f"{Location(spark, folder).uri}/shards"
+
+    def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_shard = functools.lru_cache(maxsize=1)(Shard)
+        for batch in batches:
+            files = pc.run_end_encode(batch["file"])
+            bounds = itertools.pairwise([0, *files.run_ends.to_pylist()])
+            for file, (first, stop) in zip(files.values.to_pylist(), bounds):
+                ids = open_shard(f"{shard_folder}/{file}").tokens.at(batch["offset"][first:stop].to_numpy())
+                yield pa.record_batch([batch["position"][first:stop], ids.astype(np.int64)], ["position", "token_id"])
+
+    position, start = F.col("position"), F.col("start")
+    last = start + F.col("n_tokens") - 1
+    shards = spark.read.parquet(f"{folder}/manifest")
+    shards = shards.withColumn("stretch", F.explode(F.sequence(_stretch(start), _stretch(last))))
+    # Once the positions are distinct, no stretch is asked for more tokens than it has.
+    positions = wanted.select(position.cast("long")).distinct().withColumn("stretch", _stretch(position))
+    located = positions.join(shards.hint("merge"), "stretch").where(position.between(start, last))
+    by_file = located.select("file", "position", (position - start).alias("offset")).sortWithinPartitions("position")
+    return by_file.mapInArrow(pick, "position long, token_id long")
+
+
+def _stretch(position: Column) -> Column:
+    return F.shiftright(position, _STRETCH_BITS)
+
+
 class Shard:
     """One file of a store. A local file is memory-mapped, so ``tokens.at(positions)`` reads only the pages it needs.
 

@@ -13,10 +13,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from plaudit.llm import queries
+from plaudit.llm import queries, token_store
 from plaudit.llm.kernels.addressable_codes import AddressableCodes, encode
 from plaudit.llm.kernels.tokenizing import Encoder
-from plaudit.llm.token_store import Shard, read_documents, write_tokens
+from plaudit.llm.token_store import Shard, read_documents, read_tokens, write_tokens
 from tests.llm.corpora import ODD_TEXTS, documents, prose, rows_of
 
 PIECES = [*"aZ9 \n\t\v.,'!<|>=sΣİ\u0301\u0338\u00a0\u2003\x1c\x85😀", "'ll", "<|endoftext|>", "ᄀ", "ᅡ"]
@@ -85,9 +85,25 @@ def test_round_trip_over_many_shards(spark, tmp_path, set_conf, name):
         assert np.array_equal(shard.tokens.at(positions), stream[entry.start + positions])
 
 
+def test_single_tokens_are_read_from_their_shards_alone(spark, tmp_path, monkeypatch, tokenizer):
+    monkeypatch.setattr(token_store, "_STRETCH_BITS", 6)
+    random, folder = Random(6), str(tmp_path / "store")
+    texts = [" ".join(prose(random, n_words)) for n_words in [*range(30), 400, 3]]
+    write_tokens(documents(spark, texts), folder, tokenizer_file(), shard_tokens=40)
+    stream = [token for text in texts for token in [*tokenizer.encode(text, add_special_tokens=False).ids, 1]]
+
+    unwanted = spark.read.parquet(f"{folder}/manifest").orderBy("start").collect()[3]
+    # Deliberately corrupted for the test: reading this shard would fail.
+    Path(folder, "shards", unwanted.file).write_bytes(b"not a shard")
+    inside = [position for position in range(len(stream)) if not 0 <= position - unwanted.start < unwanted.n_tokens]
+    wanted = rows_of(spark, zip([*inside, *[0] * 500, None, -1, len(stream), 1 << 62]), "position long")
+    assert sorted(map(tuple, read_tokens(wanted, folder).collect())) == [(at, stream[at]) for at in inside]
+
+
 def test_an_empty_table_gives_an_empty_store_that_is_not_overwritten(spark, tmp_path):
     write_tokens(documents(spark, []), folder := str(tmp_path / "store"), tokenizer_file())
     assert read_documents(spark, folder).collect() == []
+    assert read_tokens(rows_of(spark, [(0,)], "position long"), folder).collect() == []
     with pytest.raises(FileExistsError):
         write_tokens(documents(spark, ["text"]), folder, tokenizer_file())
 
