@@ -14,6 +14,7 @@ count, and share their copies evenly. Draws are hashes, so reruns agree however
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -44,6 +45,15 @@ class Recipe:
     seed: int = DEFAULT_SEED
     fan_in: int = 128
 
+    def __post_init__(self):
+        weights = list(self.weights.values() if isinstance(self.weights, Mapping) else self.weights)
+        if not all(0 <= number < math.inf for number in (*weights, self.total_share, self.max_copies)):
+            raise ValueError("weights, total_share and max_copies must be finite and not negative")
+        if not any(weights):
+            raise ValueError("at least one weight must be above 0")
+        if self.fan_in < 2:
+            raise ValueError("fan_in must be at least 2")
+
 
 def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """``(doc_id, source, size, source_size, target, copies)`` for each row. No text is shuffled."""

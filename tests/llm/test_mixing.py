@@ -58,6 +58,23 @@ def test_the_mix_carries_out_the_plan_on_odd_and_much_repeated_rows(spark, no_br
     assert Counter(row.doc_id for row in mixed.collect()) == Counter(r.doc_id for r in plan for _ in range(r.copies))
 
 
+@pytest.mark.parametrize(
+    "settings",
+    [
+        {"weights": ()},
+        {"weights": {"a": 0}},
+        {"weights": (1, -1)},
+        {"weights": {"a": float("nan")}},
+        {"total_share": float("inf")},
+        {"max_copies": -1},
+        {"fan_in": 1},
+    ],
+)
+def test_a_recipe_that_cannot_be_carried_out_is_refused(settings):
+    with pytest.raises(ValueError):
+        Recipe(**settings)
+
+
 def test_tables_without_rows_or_words(spark):
     assert mix(documents(spark, [])).collect() == []
     assert list(map(tuple, plan_mix(documents(spark, [None])).collect())) == [(0, "web", 0, 0, 0.0, 0)]
