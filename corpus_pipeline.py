@@ -3,15 +3,27 @@
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with ``documents``,
 ``labels`` and ``benchmark``. All stages but the last return rows of ``docs`` with the columns they came with.
 The operators' docstrings say what becomes of nulls, empty texts and repeated rows.
+
+As a script, it calls ``build``, which keeps its results in a folder of your choice and resumes after a stop.
 """
 
 from __future__ import annotations
 
+import argparse
+import hashlib
+import logging
+import uuid
+from collections.abc import Callable, Sequence
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
-from plaudit.llm import decontamination, mixing, near_duplicates, quality
+from plaudit.llm import decontamination, mixing, near_duplicates, quality, token_store
 from plaudit.llm.queries import read_table, training_labels, write_and_verify_tokens
-from plaudit.session import store
+from plaudit.session import build_session, store
+from plaudit.sources.files import Location
+
+log = logging.getLogger("plaudit.corpus_pipeline")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,3 +67,50 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def build(spark: SparkSession, data_dir: str, output: str, tokenizer_file: str) -> str:
+    """Apply all stages, keep each result in a folder below ``output``, and return that of the token store.
+
+    Stages that are already finished for this ``data_dir`` are not run again, so a stopped run loses one stage
+    at most, and another tokenizer costs only the last. The tables must therefore not change between runs.
+    """
+    tokenizer, source = Path(tokenizer_file).read_bytes(), Location(spark, data_dir).uri.encode()
+    docs = read_table(spark, data_dir, "documents")
+    *selecting, (encoding, _) = STAGES
+    for name, stage in selecting:
+        folder = _write_once(spark, output, name, source, lambda path: stage(spark, docs, data_dir).write.parquet(path))
+        docs = spark.read.schema(docs.schema).parquet(folder)
+        log.info("%s: %d documents in %s", name, docs.count(), folder)
+    return _write_once(
+        spark, output, encoding, source + tokenizer, lambda path: token_store.write_tokens(docs, path, tokenizer_file)
+    )
+
+
+def _write_once(spark: SparkSession, output: str, stage: str, inputs: bytes, write: Callable[[str], None]) -> str:
+    """The folder with a stage's result for these inputs. Each attempt has its own, which counts once it is marked."""
+    prefix = f"{stage}-{hashlib.sha256(inputs).hexdigest()[:12]}-"
+    for name in Location(spark, f"{output}/_finished").children():
+        if name.startswith(prefix):
+            return f"{output}/{name}"
+    name = prefix + uuid.uuid4().hex[:12]
+    write(f"{output}/{name}")
+    Location(spark, f"{output}/_finished/{name}").create()
+    return f"{output}/{name}"
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Build a corpus from the command line, and print the folder of its token store."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("--tokenizer", required=True, help="a JSON file of the tokenizers library")
+    parser.add_argument("--output", required=True, help="a new folder, or that of a run to resume")
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("plaudit").setLevel(logging.INFO)
+    with build_session("plaudit corpus") as spark:
+        print(build(spark, args.data, args.output, args.tokenizer))
+
+
+if __name__ == "__main__":
+    main()

@@ -1,11 +1,16 @@
 from __future__ import annotations
 
+import os
 from collections import Counter
 from random import Random
 
+import pytest
+
 import corpus_pipeline
+from plaudit.llm.token_store import read_documents
 from plaudit.session import store
 from plaudit.sources.tables import table_path
+from tests.failures import Crash, crash_before_marker
 from tests.llm.corpora import ODD_TEXTS, edited, prose, rows_of
 
 
@@ -51,3 +56,32 @@ def test_odd_rows_run_through(spark, tmp_path):
 
 def test_empty_tables_run_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path)).collect() == []
+
+
+def test_a_build_repeats_only_the_stages_that_are_unfinished_for_its_inputs(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def dropping(doc_id):
+        def stage(spark, docs, data_dir):
+            calls.append(doc_id)
+            return docs.where(docs.doc_id != doc_id)
+
+        return f"without_{doc_id}", stage
+
+    def build(data_dir, tokenizer="word_bpe_49k.json"):
+        tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], tokenizer)
+        return corpus_pipeline.build(spark, data_dir, str(tmp_path / "output"), tokenizer_file)
+
+    def encoded_ids(folder):
+        return sorted(row.doc_id for row in read_documents(spark, folder).collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(1), dropping(2), corpus_pipeline.STAGES[-1]])
+    data_dir = write_tables(spark, tmp_path / "data", [(number, "some text", "a") for number in range(4)])
+    with crash_before_marker(after=1), pytest.raises(Crash):
+        build(data_dir)
+    tokens = build(data_dir)
+    assert encoded_ids(tokens) == [0, 3]
+    assert build(data_dir) == tokens != build(data_dir, "byte_bpe_50k.json")
+    assert calls == [1, 2, 2]
+
+    assert encoded_ids(build(write_tables(spark, tmp_path / "other", [(2, "gone", "a"), (7, "kept", "a")]))) == [7]
