@@ -9,17 +9,16 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plaudit.functions.term_counts import bucket_counts
 from plaudit.models.batches import LinearHead
 from plaudit.models.experiments import Experiment, evaluate_held_out, run_prepared, split_examples
-from plaudit.models.fitting import fit_side_by_side
 from plaudit.models.frozen import embed
 from plaudit.models.heads import fit_linear_head, linear_head_table
 from plaudit.models.svm import Search, Setting, train_svm
 from plaudit.models.text_features import CountFeatures, Features, ReviewTokenizer, TfidfFeatures
 from plaudit.operators.cleaning import drop_incomplete, usable_for_training, with_text
-from plaudit.operators.features import term_hasher
 from plaudit.operators.sampling import undersample
-from plaudit.session import materialize, store
+from plaudit.session import materialize, side_by_side, store
 from plaudit.sources.files import Location
 from plaudit.sources.reports import metrics_table, small_table, write_report
 from plaudit.sources.tables import table_path
@@ -75,13 +74,13 @@ def train_and_report(
     spark = examples.sparkSession
     Location(spark, output).require_absent()
     is_held_out = F.col("split") != "train"
-    hashed = term_hasher(tfidf.size).transform(examples.withColumn("text", F.when(is_held_out, F.col("text"))))
-    prepared = store(hashed, "examples", ["split"])
+    hashed = examples.withColumn("term_counts", bucket_counts("tokens", tfidf.size))
+    prepared = store(hashed.withColumn("text", F.when(is_held_out, F.col("text"))), "examples", ["split"])
 
     def run(features: Features) -> Experiment:
         return run_prepared(prepared, features, balance=features is tfidf, search=search)
 
-    branches = dict(zip(("cv", "tfidf"), fit_side_by_side(run, (counts, tfidf), spark, prepared.count())))
+    branches = dict(zip(("cv", "tfidf"), side_by_side(run, (counts, tfidf), spark, at_a_time=2)))
 
     columns, held_out = {"cv": "count_prediction", "tfidf": "tfidf_prediction"}, prepared.where(is_held_out)
     for branch, experiment in branches.items():

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable
+from contextvars import ContextVar
+from statistics import median_low
 
 from pyspark.sql import SparkSession
 
@@ -13,11 +15,40 @@ from plaudit.session import Item, Result, side_by_side
 MIN_ROWS_PER_TASK = 200_000
 MAX_ROWS_PER_TASK = 2_000_000
 
+# Up to this many tasks per core, a last wave that leaves most cores idle is a large part of each step.
+FEW_WAVES = 8
+
+# A fit leaves the cores idle while it merges one step and starts the next. This many fill each other's gaps.
+OVERLAPPING_FITS = 6
+
+# Fits that overlap need only so many tasks between them to keep a core busy.
+TASKS_PER_CORE = 2.5
+
+# MLlib caches 12 bytes for each distinct term of a review.
+CACHED_BYTES_PER_ROW = 400
+
+_fits_at_a_time = ContextVar("fits_at_a_time", default=1)
+
 
 def fit_partitions(spark: SparkSession, n_rows: int) -> int:
-    """How many partitions a fit on this many rows should have: one per core, within the limits above."""
+    """How many partitions a fit on this many rows should have: one per core, within the limits above.
+
+    Within ``fit_side_by_side`` a fit shares the cores, and so gets fewer and larger partitions.
+    """
     cores = spark.sparkContext.defaultParallelism
-    return max(1, min(cores, n_rows // MIN_ROWS_PER_TASK), math.ceil(n_rows / MAX_ROWS_PER_TASK))
+    waves = math.ceil(n_rows / (cores * MAX_ROWS_PER_TASK))
+    if 1 < waves <= FEW_WAVES:
+        return waves * cores
+    share = math.ceil(TASKS_PER_CORE * cores / _fits_at_a_time.get())
+    return max(1, min(cores, share, n_rows // MIN_ROWS_PER_TASK), math.ceil(n_rows / MAX_ROWS_PER_TASK))
+
+
+def cacheable_rows(spark: SparkSession) -> int:
+    """About how many training rows the executors can hold in memory together."""
+    processes = spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()
+    sizes = [process.totalOnHeapStorageMemory() for process in processes]
+    # The list includes this process, which caches rows only in a local session.
+    return median_low(sizes or [0]) * max(1, len(sizes) - 1) // CACHED_BYTES_PER_ROW
 
 
 def fit_side_by_side(
@@ -25,7 +56,15 @@ def fit_side_by_side(
 ) -> list[Result]:
     """Run independent fits on up to ``n_rows`` rows each, as many at a time as fill the cluster.
 
-    Each fit caches its own copy of its rows, so large ones run only two at a time.
+    Each fit caches its own copy of its rows and reads it at every step, so no more run than memory holds.
     """
-    at_a_time = max(2, math.ceil(spark.sparkContext.defaultParallelism / fit_partitions(spark, n_rows)))
-    return side_by_side(fit, items, spark, at_a_time)
+    items = list(items)
+    to_fill = max(OVERLAPPING_FITS, math.ceil(spark.sparkContext.defaultParallelism / fit_partitions(spark, n_rows)))
+    in_memory = cacheable_rows(spark) // max(1, n_rows)
+    at_a_time = max(1, min(len(items), to_fill, in_memory))
+
+    def fit_on_share(item: Item) -> Result:
+        _fits_at_a_time.set(at_a_time)
+        return fit(item)
+
+    return side_by_side(fit_on_share, items, spark, at_a_time)

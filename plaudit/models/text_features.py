@@ -7,11 +7,12 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.feature import IDF, CountVectorizerModel
+from pyspark.ml.feature import IDF
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 
+from plaudit.functions.term_counts import bucket_counts, vocabulary_counts
 from plaudit.functions.text import add_neighbour_pairs
 from plaudit.operators.cleaning import with_tokens
 from plaudit.operators.features import DEFAULT_BUCKETS, DEFAULT_VOCABULARY_SIZE, term_hasher
@@ -38,6 +39,23 @@ class ReviewTokenizer(Transformer, DefaultParamsReadable, DefaultParamsWritable)
         return tokenized
 
 
+class VocabularyCounter(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Adds ``features``: how often each term of the vocabulary occurs in ``tokens``."""
+
+    terms = Param(Params._dummy(), "terms", "one term per feature", TypeConverters.toListString)
+
+    def __init__(self, vocabulary: Sequence[str] = ()):
+        super().__init__()
+        self._set(terms=vocabulary)
+
+    @property
+    def vocabulary(self) -> list[str]:
+        return self.getOrDefault(self.terms)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn("features", vocabulary_counts("tokens", self.vocabulary))
+
+
 class TopTermsCounter(Estimator):
     """``CountVectorizer``, except that ties in the vocabulary go alphabetically and not by partitioning."""
 
@@ -45,11 +63,11 @@ class TopTermsCounter(Estimator):
         super().__init__()
         self._size = size
 
-    def _fit(self, dataset: DataFrame) -> CountVectorizerModel:
+    def _fit(self, dataset: DataFrame) -> VocabularyCounter:
         vocabulary = top_terms(dataset, self._size)
         if not vocabulary:
             raise ValueError("the training rows hold no tokens")
-        return CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="features")
+        return VocabularyCounter(vocabulary)
 
 
 class Features(ABC):
@@ -66,10 +84,9 @@ class Features(ABC):
     @abstractmethod
     def _estimator(self) -> Estimator: ...
 
+    @abstractmethod
     def prepare(self, tokenized: DataFrame) -> DataFrame:
-        """Apply the stages that need no fitting, whose result can be stored and shared by all splits."""
-        stages = self._fixed_stages()
-        return PipelineModel(stages).transform(tokenized).drop("tokens") if stages else tokenized
+        """The result of the stages that need no fitting, which can be stored and shared by all splits."""
 
     def fit(self, prepared: DataFrame) -> Transformer:
         """The stage that adds ``features`` to prepared rows."""
@@ -104,6 +121,9 @@ class CountFeatures(Features):
     def _estimator(self) -> Estimator:
         return TopTermsCounter(self.size)
 
+    def prepare(self, tokenized: DataFrame) -> DataFrame:
+        return tokenized
+
 
 @dataclass(frozen=True)
 class TfidfFeatures(Features):
@@ -120,3 +140,6 @@ class TfidfFeatures(Features):
 
     def _estimator(self) -> Estimator:
         return IDF(inputCol="term_counts", outputCol="features")
+
+    def prepare(self, tokenized: DataFrame) -> DataFrame:
+        return tokenized.withColumn("term_counts", bucket_counts("tokens", self.size)).drop("tokens")
