Score each batch of stream_state_sentiment once

Symptom: stream_state_sentiment scored, deduplicated and joined every batch twice, although its counts were cached.
Evidence: The scoring stage, its shuffles and the scan of businesses ran twice per batch. add_up uses the counts twice in one plan, and Spark misses the cache on the second use of an unpivot whose key columns pass straight through.
Fix: Alias the key columns of the unpivot in state_sentiment_counts, so that both uses read the cache.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1052 -> 810 s, shuffle 1.58 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 11.01 -> 4.07 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 152 -> 152 MB; at 6 GB of input CPU 2794 -> 2101 s, shuffle 9.65 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 66.21 -> 24.60 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 285 -> 138 MB; with hot keys, at 1 GB of input CPU 958 -> 827 s, shuffle 1.50 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 10.94 -> 4.02 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 152 -> 152 MB.

@@ -35,6 +35,12 @@ def _summed_tallies() -> list[Column]:
     return [F.expr(f"sum({name}) AS {name}") for name in SENTIMENTS]
 
 
+def _tallies_as_rows(tallies: DataFrame, keys: Sequence[str], classes: Sequence[str], class_column: str) -> DataFrame:
+    # Without the aliases, a plan that uses the cached result twice finds it only once and computes it again.
+    aliased = [F.col(name).alias(name) for name in keys]
+    return tallies.unpivot(aliased, list(classes), class_column, "n_reviews").where("n_reviews > 0")
+
+
 def filter_sentiment(scored: DataFrame, sentiment: str) -> DataFrame:
     """The reviews of one class. ``sentiment`` may be a class name or an annotator's array of structs."""
     return scored.where(_has_sentiment(scored, sentiment))
@@ -92,8 +98,7 @@ def state_sentiment_pivot(tallies: DataFrame, businesses: DataFrame) -> DataFram
 
 def state_sentiment_counts(tallies: DataFrame, businesses: DataFrame) -> DataFrame:
     """``(state, sentiment, n_reviews)`` for the pairs that have reviews."""
-    pivot = state_sentiment_pivot(tallies, businesses)
-    return pivot.unpivot("state", list(SENTIMENTS), "sentiment", "n_reviews").where("n_reviews > 0")
+    return _tallies_as_rows(state_sentiment_pivot(tallies, businesses), ["state"], SENTIMENTS, "sentiment")
 
 
 def category_sentiment(tallies: DataFrame, businesses: DataFrame) -> DataFrame:

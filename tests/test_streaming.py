@@ -48,6 +48,33 @@ def deliver(spark, tmp_path, set_conf):
     return feed
 
 
+@pytest.fixture
+def run_batches(spark, tmp_path, set_conf):
+    """Like ``deliver`` for any number of lists of reviews, but without failures, so that no batch is repeated."""
+    set_conf("spark.sql.shuffle.partitions", "2")
+    inbox, path = tmp_path / "inbox", str(tmp_path / "table")
+
+    def feed(start, *batches):
+        for number, rows in enumerate(batches):
+            write_json_lines(inbox / f"{number}.json", rows)
+            start(stream_records(spark, str(inbox), schemas.REVIEWS), path).awaitTermination()
+        return path
+
+    return feed
+
+
+@pytest.fixture
+def watched_model(spark, empty_dir):
+    """The toy model, and how often tasks have applied it to a text with known words."""
+    head, n_scored = linear_head(read_table(spark, empty_dir, "sentiment_head")), spark.sparkContext.accumulator(0)
+
+    def counting_head(embeddings):
+        n_scored.add(int(embeddings.any(axis=1).sum()))
+        return head(embeddings)
+
+    return FrozenModel(read_table(spark, empty_dir, "word_vectors"), counting_head), n_scored
+
+
 def test_files_are_scored_exactly_once(spark, toy_model, deliver):
     path = deliver(
         lambda stream, path: files.start_scoring(stream, toy_model, path),
@@ -100,6 +127,30 @@ def test_a_redelivered_review_counts_once_for_its_state(spark, large_model, deli
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
+def test_counting_states_scores_each_review_once(spark, watched_model, run_batches):
+    (model, n_scored), businesses = watched_model, as_frame(spark, "businesses", [business("b1")])
+    path = run_batches(
+        lambda stream, path: dashboards.start_states(stream, businesses, model, path),
+        [review("a"), review("b", BAD)],
+        [review("c")],
+    )
+    assert as_tuples(dashboards.state_table(spark, path).read()) == [("AA", "negative", 1), ("AA", "positive", 2)]
+    assert n_scored.value == 3
+
+
+def test_states_are_counted_over_odd_rows(spark, toy_model, run_batches):
+    businesses = as_frame(spark, "businesses", [business("b1"), business("b2", state=None), business("", state="")])
+    path = run_batches(
+        lambda stream, path: dashboards.start_states(stream, businesses, toy_model, path),
+        [review("text follows", None), review("business follows", business_id=None), review(None)],
+        [review("differs"), review("differs", BAD), review("", "", business_id=""), review(None)],
+        [],
+        [review("text follows"), review("business follows", business_id="b2"), review("differs", PLAIN)],
+    )
+    counts = as_tuples(dashboards.state_table(spark, path).read())
+    assert counts == [("", "neutral", 1), ("AA", "negative", 1), ("AA", "positive", 2), (None, "positive", 1)]
+
+
 def test_leaders_change_as_reviews_arrive(spark, large_model, deliver):
     businesses = as_frame(spark, "businesses", [business("b1"), business("b2")])
     path = deliver(
