Drop redelivered reviews with one shuffle in stream_negative_bursts

Symptom: stream_negative_bursts cached each batch with all its texts, went through that cache three times, and took three shuffles to keep only the new reviews.
Evidence: Each batch filled 62 MB of cache. Nearly every id is new, so about 163,000 ids per batch were shuffled a second time to filter about 44,000 complaints.
Fix: Score in the first pass, cache only the narrow rows, and anti-join the redelivered ids, which are broadcast up to a measured 8 MiB and shuffled beyond it. stream_state_sentiment shares this step. A condense function must now keep the SEEN_BEFORE column and its rows.
Effect: at 1 GB of input CPU 1083 -> 1055 s, shuffle 0.57 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 7.60 -> 3.94 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 2900 -> 2039 s, shuffle 4.10 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 45.84 -> 23.97 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 195 -> 195 MB; with hot keys, at 1 GB of input CPU 1198 -> 741 s, shuffle 0.54 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 7.53 -> 3.87 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -16,7 +16,7 @@ from plaudit.models.frozen import FrozenModel
 from plaudit.operators.cleaning import drop_incomplete
 from plaudit.session import cached
 from plaudit.sources.stored import DELETED, KeyedTable
-from plaudit.streaming.runner import start_writing_new_reviews
+from plaudit.streaming.runner import SEEN_BEFORE, start_writing_new_reviews
 
 MAX_GAP_HOURS = 24
 
@@ -40,7 +40,8 @@ def start_tracking(
     needed = ["text", "business_id", "posted_at"]
 
     def complaints(batch: DataFrame) -> DataFrame:
-        return model.score(batch).where("sentiment = 'negative'").select("review_id", "business_id", "posted_at")
+        kept = model.score(batch).where(f"sentiment = 'negative' OR {SEEN_BEFORE}")
+        return kept.select("review_id", "business_id", "posted_at", SEEN_BEFORE)
 
     def write_batch(batch: DataFrame, number: int) -> None:
         with cached(_daily_spans(batch)) as days:

@@ -16,7 +16,7 @@ from plaudit.operators.cleaning import labelled, with_text
 from plaudit.operators.rollups import business_tallies, polarity_counts, rank_leaders, state_sentiment_counts
 from plaudit.session import cached
 from plaudit.sources.stored import KeyedTable
-from plaudit.streaming.runner import add_up, start_writing, start_writing_new_reviews
+from plaudit.streaming.runner import SEEN_BEFORE, add_up, start_writing, start_writing_new_reviews
 
 LATE_AFTER_HOURS = 24
 
@@ -87,7 +87,7 @@ def start_states(
     table = state_table(reviews.sparkSession, path)
 
     def sentiments(batch: DataFrame) -> DataFrame:
-        return model.score(batch).select("review_id", "business_id", "sentiment")
+        return model.score(batch).select("review_id", "business_id", "sentiment", SEEN_BEFORE)
 
     def write_batch(batch: DataFrame, number: int) -> None:
         with cached(state_sentiment_counts(business_tallies(batch), businesses)) as counts:

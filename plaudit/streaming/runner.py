@@ -8,11 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from plaudit.operators.joins import measure_bytes
 from plaudit.session import cached
 from plaudit.sources.stored import KeyedTable, StoredTable
 
 WriteBatch = Callable[[DataFrame, int], None]
 
+# Marks the extra rows of a batch that hold only the id of a review that an earlier batch has delivered.
+SEEN_BEFORE = "_seen_before"
+
+# A batch's redelivered ids are broadcast up to this size, about 200,000 of them, and joined by a shuffle beyond it.
+MAX_SEEN_BROADCAST_BYTES = 8 << 20
+
 # Every review id that was ever seen is remembered, which would outgrow the default store on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -55,19 +62,24 @@ def start_writing_new_reviews(
     """Like ``start_writing``, but each review reaches ``write_batch`` once, however late its copies come.
 
     ``condense`` turns a batch of reviews into narrow rows that keep ``review_id``. Only the ids pass through
-    Spark's state, and they reach the batch as extra rows, so no text is shuffled or remembered. The state
-    lies in RocksDB unless the session names another store.
+    Spark's state, so no text is shuffled or remembered. Those that it knows already reach the batch as extra
+    rows, true in ``SEEN_BEFORE``; ``condense`` must keep that column and those rows. The state lies in RocksDB
+    unless the session names another store. Reviews without an id are left out.
     """
 
     def write_new(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            # The state is committed only if the whole batch is computed.
-            batch.count()
-            rows, new_ids = condense(batch.where("NOT _is_new_id")).distinct(), batch.where("_is_new_id")
-            write_batch(rows.join(new_ids.select("review_id"), "review_id", "left_semi"), number)
-
-    ids = _first_deliveries(reviews.select("review_id")).withColumn("_is_new_id", F.lit(True))
-    both = reviews.withColumn("_is_new_id", F.lit(False)).unionByName(ids, allowMissingColumns=True)
+        with cached(condense(batch)) as narrow:
+            rows = narrow.where(f"NOT {SEEN_BEFORE}").drop(SEEN_BEFORE).distinct()
+            seen = narrow.where(SEEN_BEFORE).select("review_id")
+            # Measuring also computes the whole batch, without which the state is not committed.
+            if measure_bytes(seen) <= MAX_SEEN_BROADCAST_BYTES:
+                seen = F.broadcast(seen)
+            write_batch(rows.join(seen, "review_id", "left_anti"), number)
+
+    identified = reviews.where("review_id IS NOT NULL")
+    redelivered = _first_deliveries(identified.select("review_id")).where("NOT _is_new")
+    ids = redelivered.select("review_id", F.lit(True).alias(SEEN_BEFORE))
+    both = identified.withColumn(SEEN_BEFORE, F.lit(False)).unionByName(ids, allowMissingColumns=True)
     # A query copies the session's settings when it starts.
     conf = reviews.sparkSession.conf
     unset = [name for name in STATE_SETTINGS if conf.get(name, None) is None]
@@ -81,14 +93,14 @@ def start_writing_new_reviews(
 
 
 def _first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row in the first batch that holds it.
+    """Each distinct row of a batch, with ``_is_new`` true if this is the first batch that holds it.
 
     Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle, so a much repeated row
     does not flood one task. In a stream ``current_timestamp`` identifies the batch, also when it is repeated.
     """
     sightings = stream.withColumn("_batch", F.current_timestamp()).groupBy(stream.columns)
     is_new = (F.min("_batch") == F.max("_batch")).alias("_is_new")
-    return sightings.agg(is_new).where("_is_new").drop("_is_new")
+    return sightings.agg(is_new)
 
 
 def add_up(table: KeyedTable, amounts: DataFrame, number: int) -> DataFrame:

@@ -12,8 +12,8 @@ from plaudit.models.heads import linear_head
 from plaudit.sources import schemas
 from plaudit.sources.records import stream_lines, stream_records
 from plaudit.sources.tables import read_table
-from plaudit.streaming import bursts, dashboards, edit_counts, files
-from tests.comparison import as_tuples
+from plaudit.streaming import bursts, dashboards, edit_counts, files, runner
+from tests.comparison import as_tuples, physical_plan
 from tests.failures import crash_after_marker, crash_before_marker
 from tests.made_up import BAD, GOOD, PLAIN, START, as_frame, at, business, edit, review, write_json_lines
 
@@ -151,6 +151,16 @@ def test_states_are_counted_over_odd_rows(spark, toy_model, run_batches):
     assert counts == [("", "neutral", 1), ("AA", "negative", 1), ("AA", "positive", 2), (None, "positive", 1)]
 
 
+def test_ids_are_remembered_while_no_business_is_listed(spark, toy_model, run_batches):
+    listings = iter([[], [business("b1")]])
+
+    def start(stream, path):
+        return dashboards.start_states(stream, as_frame(spark, "businesses", next(listings)), toy_model, path)
+
+    path = run_batches(start, [review("a")], [review("a"), review("b", BAD)])
+    assert as_tuples(dashboards.state_table(spark, path).read()) == [("AA", "negative", 1)]
+
+
 def test_leaders_change_as_reviews_arrive(spark, large_model, deliver):
     businesses = as_frame(spark, "businesses", [business("b1"), business("b2")])
     path = deliver(
@@ -183,6 +193,37 @@ def test_late_complaints_join_and_extend_runs(spark, large_model, deliver):
     assert as_tuples(found) == [("b1", -14.0, 62.0, 8), ("b1", 200.0, 201.0, 3)]
 
 
+@pytest.mark.parametrize("limit", [runner.MAX_SEEN_BROADCAST_BYTES, -1])
+def test_runs_are_tracked_over_odd_rows_at_any_size(spark, toy_model, run_batches, set_conf, monkeypatch, limit):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(runner, "MAX_SEEN_BROADCAST_BYTES", limit)
+    copied, unusable = review("copied", BAD), [review(None, BAD), review("no business", BAD, business_id=None)]
+    path = run_batches(
+        lambda stream, path: bursts.start_tracking(stream, toy_model, path),
+        [copied, copied, review("sours", ""), review("text follows", None), review("undated", BAD, posted_at=None)],
+        unusable,
+        [copied, review("sours", BAD), review("text follows", BAD), *unusable],
+        [review("differs", BAD), review("differs", BAD, business_id="")],
+    )
+    runs = bursts.read_bursts(spark, path, min_reviews=1).select("business_id", "n_reviews")
+    assert as_tuples(runs) == [("", 1), ("b1", 3)]
+
+
+def test_new_complaints_are_cached_without_text_and_shuffled_once(toy_model, run_batches, set_conf, monkeypatch):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    daily_spans, plans = bursts._daily_spans, []
+
+    def watched_spans(complaints):
+        plans.append(physical_plan(complaints))
+        return daily_spans(complaints)
+
+    monkeypatch.setattr(bursts, "_daily_spans", watched_spans)
+    run_batches(lambda stream, path: bursts.start_tracking(stream, toy_model, path), [review("a", BAD)])
+    (plan,) = plans
+    assert not any("InMemoryRelation" in line and "text#" in line for line in plan.splitlines())
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_edits_take_back_what_they_replace(spark, toy_model, deliver):
     path = deliver(
         lambda stream, path: edit_counts.start_counting(stream, toy_model, path),
