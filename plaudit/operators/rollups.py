Read and score each batch of stream_top_businesses once

Symptom: stream_top_businesses read and scored every batch three times and looked up its stored counts twice, although both results were cached.
Evidence: Three scan and scoring stages of about 166,000 rows ran per batch. Spark missed the cache wherever a plan used the unpivoted counts a second time.
Fix: Unpivot with aliased key columns in polarity_counts too, so that every use reads the cache.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 702 -> 645 s, shuffle 0.30 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 2.85 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 141 -> 118 MB; at 6 GB of input CPU 1916 -> 1345 s, shuffle 2.55 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 25.46 -> 17.13 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 168 -> 155 MB; with hot keys, at 1 GB of input CPU 537 -> 506 s, shuffle 0.27 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 2.81 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 141 -> 118 MB.

@@ -58,7 +58,7 @@ def business_tallies(scored: DataFrame, *extra: Column) -> DataFrame:
 def polarity_counts(tallies: DataFrame) -> DataFrame:
     """Tallies as one ``(polarity, n_reviews)`` row for positive and one for negative, where there are any."""
     others = [name for name in tallies.columns if name not in SENTIMENTS]
-    return tallies.unpivot(others, list(POLARITIES), "polarity", "n_reviews").where("n_reviews > 0")
+    return _tallies_as_rows(tallies, others, POLARITIES, "polarity")
 
 
 def rank_leaders(counts: DataFrame, k: int = 10) -> DataFrame:

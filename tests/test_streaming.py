@@ -178,6 +178,20 @@ def test_leaders_change_as_reviews_arrive(spark, large_model, deliver):
     ]
 
 
+def test_ranking_leaders_scores_each_review_once_among_odd_rows(spark, watched_model, run_batches):
+    model, n_scored = watched_model
+    businesses = as_frame(spark, "businesses", [business("b1"), business("", name=None)])
+    path = run_batches(
+        lambda stream, path: dashboards.start_leaders(stream, businesses, model, path),
+        [review("a"), review("a"), review("b", None), review("c", ""), review("d", BAD, business_id=None)],
+        [],
+        [review("a"), review(None), review("e", BAD, business_id=""), review("f", business_id="unlisted")],
+    )
+    leaders = as_tuples(dashboards.read_leaders(spark, path))
+    assert leaders == [("negative", 2, "", None, 1), ("positive", 1, "b1", "Name of b1", 4)]
+    assert n_scored.value == 7
+
+
 def test_late_complaints_join_and_extend_runs(spark, large_model, deliver):
     def complaints(business_id, *hours):
         return [review(f"{business_id} {hour}", BAD, business_id=business_id, posted_at=at(hour)) for hour in hours]
