Rank the leaders of stream_top_businesses once per batch

Symptom: stream_top_businesses ranked all changed counts twice, once to find the leaders' names and once to publish the lists.
Evidence: The last batch ran two equal pairs of stages, each shuffling 29,931 counts to keep 20 rows.
Fix: Fetch the ranked rows, twenty at most, and use them in both joins.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 702 -> 645 s, shuffle 0.30 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 2.85 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 141 -> 118 MB; at 6 GB of input CPU 1916 -> 1345 s, shuffle 2.55 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 25.46 -> 17.13 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 168 -> 155 MB; with hot keys, at 1 GB of input CPU 537 -> 506 s, shuffle 0.27 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 2.81 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 141 -> 118 MB.

@@ -125,6 +125,8 @@ def start_leaders(
                 counts.merge(number, changed)
                 contenders = changed.union(leaders.read().select(changed.columns))
                 ranked = rank_leaders(contenders.groupBy(key).agg(F.max("n_reviews").alias("n_reviews")))
+                # Both joins need these rows, twenty at most. Fetching them saves ranking twice.
+                ranked = spark.createDataFrame(ranked.toArrow(), ranked.schema).coalesce(1)
                 names = listings.join(F.broadcast(ranked), "business_id", "left_semi")
                 named = ranked.join(F.broadcast(names), "business_id", "left")
                 leaders.replace(number, named.fillna(False, "is_listed"))

@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,6 +12,7 @@ from plaudit.models.frozen import FrozenModel
 from plaudit.models.heads import linear_head
 from plaudit.sources import schemas
 from plaudit.sources.records import stream_lines, stream_records
+from plaudit.sources.stored import KeyedTable
 from plaudit.sources.tables import read_table
 from plaudit.streaming import bursts, dashboards, edit_counts, files, runner
 from tests.comparison import as_tuples, physical_plan
@@ -192,6 +194,20 @@ def test_ranking_leaders_scores_each_review_once_among_odd_rows(spark, watched_m
     assert n_scored.value == 7
 
 
+def test_naming_the_leaders_does_not_rank_them_again(spark, toy_model, run_batches):
+    businesses = as_frame(spark, "businesses", [business("b1")])
+    with mock.patch.object(KeyedTable, "replace", autospec=True, side_effect=KeyedTable.replace) as replace:
+        path = run_batches(
+            lambda stream, path: dashboards.start_leaders(stream, businesses, toy_model, path),
+            [review("a", PLAIN)],
+            [review("b")],
+        )
+    assert as_tuples(dashboards.read_leaders(spark, path, before=1)) == []
+    assert as_tuples(dashboards.read_leaders(spark, path)) == [("positive", 1, "b1", "Name of b1", 1)]
+    published = replace.call_args.args[-1]
+    assert "business_name" in published.columns and "Window" not in physical_plan(published)
+
+
 def test_late_complaints_join_and_extend_runs(spark, large_model, deliver):
     def complaints(business_id, *hours):
         return [review(f"{business_id} {hour}", BAD, business_id=business_id, posted_at=at(hour)) for hour in hours]
